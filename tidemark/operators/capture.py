@@ -89,13 +89,15 @@ def to_json_lines(spark: SparkSession, events: DataFrame, key: str = "id") -> Da
     fields are left out, which the parser reads back as NULL.
     """
     is_delete = F.col("op") == DELETE
-    payload = F.when(is_delete, F.struct(F.col(key).alias(key))).otherwise(
-        F.struct(
-            F.col(key).alias(key),
-            F.col("name").alias("name"),
-            F.col("price").alias("price"),
-            utc_text(spark, F.col("updated_at")).alias("updated_at"),
-        )
+
+    def upsert_only(c):
+        return F.when(~is_delete, c)
+
+    payload = F.struct(
+        F.col(key).alias(key),
+        upsert_only(F.col("name")).alias("name"),
+        upsert_only(F.col("price")).alias("price"),
+        upsert_only(utc_text(spark, F.col("updated_at"))).alias("updated_at"),
     )
     meta = F.struct(F.col("op").alias("change_type"), F.col("seq").alias("seq"))
     line = F.to_json(F.struct(meta.alias("source_metadata"), payload.alias("payload")))

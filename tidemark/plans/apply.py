@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import envelope as E
 from tidemark.operators import merge as M
 from tidemark.operators import stateful as S
-from tidemark.plans.parsing import parse_change_events
+from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events
 from tidemark.schemas import CATEGORIES, PRODUCTS, TARGET_COLUMNS, Feed
 from tidemark.session import scratch_dir
 from tidemark.sinks.partitioned import PartitionedTarget
@@ -134,3 +134,70 @@ def partitioned_apply_changes(
     target.create(_mirror(spark, tables_dir))
     target.apply(parse_change_events(spark, tables_dir))
     return target.read()
+
+
+# SQL (DuckDB dialect, tables as views under their names) restating each job's result;
+# tests compare the jobs with it.
+_WINNERS = r"""
+, winners AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST, file_path DESC, line_no DESC) AS rn
+        FROM valid
+    ) WHERE rn = 1
+)
+"""
+_MIRROR = "SELECT id, name, price, updated_at FROM mirror_products"
+
+LATEST_PER_KEY_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL}{_WINNERS} "
+    "SELECT id, seq, op, name, price, updated_at, file_path, line_no FROM winners"
+)
+
+DISTINCT_KEYS_SQL = f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} SELECT DISTINCT id FROM valid"
+
+APPLY_CHANGES_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL}{_WINNERS} "
+    f"{_MIRROR} WHERE id IS NULL OR id NOT IN (SELECT id FROM winners) "
+    "UNION ALL SELECT id, name, price, updated_at FROM winners WHERE op <> 'DELETE'"
+)
+
+ANTI_JOIN_KEYS_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    f"{_MIRROR} WHERE id IS NULL OR id NOT IN (SELECT id FROM valid)"
+)
+
+DELETE_BY_KEYS_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    f"{_MIRROR} WHERE id IS NULL OR id NOT IN (SELECT id FROM valid WHERE op = 'DELETE')"
+)
+
+APPEND_ROWS_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    f"{_MIRROR} UNION ALL SELECT id, name, price, updated_at FROM valid WHERE op <> 'DELETE'"
+)
+
+LITERAL_APPLY_CHANGE_LOG_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    f"{_MIRROR} WHERE id IS NULL OR id NOT IN (SELECT id FROM valid WHERE id <> 0) "
+    "UNION ALL SELECT id, name, price, updated_at FROM valid WHERE op <> 'DELETE' AND id <> 0"
+)
+
+BATCH_COUNTS_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    "SELECT file_path, count(*) AS n_queued, count(*) FILTER (WHERE op <> 'DELETE') AS n_upserts, "
+    "count(DISTINCT id) AS n_keys FROM valid GROUP BY file_path"
+)
+
+SKIP_EMPTY_BATCH_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    "SELECT file_path, bool_or(reject_reason IS NULL) AS commits FROM classified GROUP BY file_path"
+)
+
+BATCH_APPLY_CHANGE_LOG_SQL = APPLY_CHANGES_SQL
+
+PARTITIONED_APPLY_CHANGES_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL}{_WINNERS}, applied AS ("
+    f"{_MIRROR} WHERE id IS NULL OR id NOT IN (SELECT id FROM winners) "
+    "UNION ALL SELECT id, name, price, updated_at FROM winners WHERE op <> 'DELETE') "
+    "SELECT CAST(floor(id / 1000000) AS BIGINT) AS bucket, id, name, price, updated_at FROM applied"
+)

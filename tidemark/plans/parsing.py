@@ -66,3 +66,96 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_changes_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged line with the captured table whose folder holds it."""
     return E.source_tables(_lines(spark, tables_dir), STAGING_MARKER)
+
+
+# SQL (DuckDB dialect, tables as views under their names) restating the product
+# line rules independently of the Spark code; tests compare the jobs with it.
+CLASSIFIED_PRODUCT_LINES_SQL = r"""
+product_lines AS (
+    SELECT file_path, line_no, line FROM change_lines
+    WHERE suffix(file_path, '.jsonl') AND contains(file_path, '/cdc-staging/')
+      AND contains(file_path, '/public_products/')
+),
+objects AS (
+    SELECT *, coalesce(json_valid(line), false) AND json_type(line) = 'OBJECT' AS is_object
+    FROM product_lines
+),
+fields AS (
+    SELECT file_path, line_no, line, is_object,
+        CASE WHEN is_object THEN json_extract_string(line, '$.source_metadata.change_type') END AS ct,
+        CASE WHEN is_object THEN json_type(line, '$.source_metadata.seq') END AS seq_t,
+        CASE WHEN is_object THEN json_extract_string(line, '$.source_metadata.seq') END AS seq_s,
+        CASE WHEN is_object THEN json_type(line, '$.payload.id') END AS id_t,
+        CASE WHEN is_object THEN json_extract_string(line, '$.payload.id') END AS id_s,
+        CASE WHEN is_object THEN json_type(line, '$.payload.name') END AS name_t,
+        CASE WHEN is_object THEN json_extract_string(line, '$.payload.name') END AS name_s,
+        CASE WHEN is_object THEN json_type(line, '$.payload.price') END AS price_t,
+        CASE WHEN is_object THEN json_extract_string(line, '$.payload.price') END AS price_s,
+        CASE WHEN is_object THEN json_type(line, '$.payload.updated_at') END AS ts_t,
+        CASE WHEN is_object THEN json_extract_string(line, '$.payload.updated_at') END AS ts_s
+    FROM objects
+),
+typed AS (
+    SELECT *,
+        CASE WHEN seq_t IN ('BIGINT', 'UBIGINT') THEN try_cast(seq_s AS BIGINT) END AS seq,
+        CASE WHEN id_t IN ('BIGINT', 'UBIGINT') THEN try_cast(id_s AS BIGINT)
+             WHEN id_t = 'VARCHAR' AND regexp_full_match(id_s, '-?[0-9]+') THEN try_cast(id_s AS BIGINT) END AS id,
+        CASE WHEN price_t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN try_cast(price_s AS DOUBLE)
+             WHEN price_t = 'VARCHAR' AND regexp_full_match(price_s, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                THEN try_cast(price_s AS DOUBLE) END AS price_v,
+        CASE WHEN ts_t = 'VARCHAR' AND regexp_full_match(ts_s,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+             THEN try_cast(CASE WHEN regexp_matches(ts_s, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN ts_s ELSE ts_s || 'Z' END
+                           AS TIMESTAMPTZ) END AS ts_v,
+        CASE WHEN name_t IS NOT NULL AND name_t <> 'NULL' THEN name_s END AS name_v,
+        price_t IS NOT NULL AND price_t <> 'NULL' AS price_present,
+        ts_t IS NOT NULL AND ts_t <> 'NULL' AS ts_present
+    FROM fields
+),
+classified AS (
+    SELECT file_path, line_no, line, seq, ct AS op, id,
+        CASE WHEN ct <> 'DELETE' THEN name_v END AS name,
+        CASE WHEN ct <> 'DELETE' THEN price_v END AS price,
+        CASE WHEN ct <> 'DELETE' THEN ts_v END AS updated_at,
+        CASE WHEN NOT is_object THEN 'malformed_json'
+             WHEN id_t IS NULL OR id_t = 'NULL' THEN 'missing_key'
+             WHEN ct IS NULL OR ct NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'unknown_op'
+             WHEN id IS NULL THEN 'bad_key'
+             WHEN ct <> 'DELETE' AND ((price_present AND price_v IS NULL) OR (ts_present AND ts_v IS NULL))
+                THEN 'bad_value'
+        END AS reject_reason
+    FROM typed
+),
+valid AS (
+    SELECT file_path, line_no, seq, op, id, name, price, updated_at FROM classified WHERE reject_reason IS NULL
+)
+"""
+
+PARSE_CHANGE_EVENTS_SQL = f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} SELECT * FROM valid"
+
+REJECT_BAD_RECORDS_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    "SELECT file_path, line_no, line, reject_reason FROM classified WHERE reject_reason IS NOT NULL"
+)
+
+REJECT_SUMMARY_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    "SELECT file_path, reject_reason, count(*) AS n_lines FROM classified "
+    "WHERE reject_reason IS NOT NULL GROUP BY file_path, reject_reason"
+)
+
+ROUTE_CHANGE_TYPE_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    "SELECT file_path, line_no, id, op, CASE WHEN op = 'DELETE' THEN 'delete' ELSE 'upsert' END AS route, "
+    "true AS queues_key FROM valid"
+)
+
+CONFORM_SCHEMA_SQL = (
+    f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} "
+    "SELECT file_path, line_no, id, name, price, updated_at FROM valid WHERE op <> 'DELETE'"
+)
+
+ROUTE_CHANGES_BY_TABLE_SQL = r"""
+SELECT file_path, line_no, regexp_extract(file_path, '.*/cdc-staging/([^/]*)', 1) AS source_table
+FROM change_lines WHERE contains(file_path, '/cdc-staging/')
+"""

@@ -102,3 +102,16 @@ def change_file_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
     return _numbered(files)
+
+
+def rebase_paths(lines: DataFrame, local_root: str, uri_root: str) -> DataFrame:
+    """Rewrite ``file_path`` from a copy of a bucket (``local_root``) to the bucket's URIs.
+
+    For files read from a mounted or copied bucket, so that paths match the object
+    URIs that notifications and listings use.
+    """
+    path = F.col("file_path")
+    rebased = F.when(
+        path.startswith(local_root), F.concat(F.lit(uri_root), F.expr(f"substring(file_path, {len(local_root) + 1})"))
+    ).otherwise(path)
+    return lines.withColumn("file_path", rebased)
