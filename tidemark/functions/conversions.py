@@ -37,14 +37,14 @@ def numeric_text_to_double(text: Column) -> Column:
 
 def json_to_double(x: Column, t: Column) -> Column:
     """A JSON number, or numeric text, as DOUBLE; NULL for anything else."""
-    return F.when(J.is_number_type(t), F.variant_get(x, "$", "double")).when(
-        t == "STRING", numeric_text_to_double(F.variant_get(x, "$", "string"))
+    return F.when(J.is_number_type(t), F.try_variant_get(x, "$", "double")).when(
+        t == "STRING", numeric_text_to_double(F.try_variant_get(x, "$", "string"))
     )
 
 
 def json_to_instant(x: Column, t: Column) -> Column:
     """ISO-8601 JSON text as a TIMESTAMP instant; NULL for anything else."""
-    return F.when(t == "STRING", iso_to_instant(F.variant_get(x, "$", "string")))
+    return F.when(t == "STRING", iso_to_instant(F.try_variant_get(x, "$", "string")))
 
 
 def decode_utf8(data: Column) -> Column:

@@ -70,20 +70,20 @@ def as_text(x: Column, t: Column) -> Column:
         fractional = fractional | t.startswith(prefix)
     return (
         F.when(~is_present(x), F.lit(None).cast("string"))
-        .when(fractional, F.variant_get(x, "$", "double").cast("string"))
-        .otherwise(F.variant_get(x, "$", "string"))
+        .when(fractional, F.try_variant_get(x, "$", "double").cast("string"))
+        .otherwise(F.try_variant_get(x, "$", "string"))
     )
 
 
 def as_integer(x: Column, t: Column) -> Column:
     """A JSON integer, or base-10 integer text, as BIGINT; NULL for anything else."""
-    text = F.variant_get(x, "$", "string")
+    text = F.try_variant_get(x, "$", "string")
     return (
-        F.when(is_integer_type(t), F.variant_get(x, "$", "bigint"))
+        F.when(is_integer_type(t), F.try_variant_get(x, "$", "bigint"))
         .when((t == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
     )
 
 
 def as_string(x: Column, t: Column) -> Column:
     """A JSON string's value; NULL for any other type."""
-    return F.when(t == "STRING", F.variant_get(x, "$", "string"))
+    return F.when(t == "STRING", F.try_variant_get(x, "$", "string"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import conversions as C
 from tidemark.functions import jsonfields as J
 from tidemark.functions import paths as P
+from tidemark.functions.evaluation import evaluate_once
 from tidemark.schemas import DELETE, INSERT, TARGET_SCHEMA, UPDATE
 
 EVENT_COLUMNS = ["op", "seq", "id", "name", "price", "updated_at"]
@@ -154,7 +155,9 @@ def capture_latency(lines: DataFrame, objects: DataFrame) -> DataFrame:
     v = J.parse_object(F.col("line"))
     x = J.get(v, "$.source_timestamp")
     stamp = C.iso_to_instant(J.as_string(x, J.json_type(x)), C.ISO_INSTANT_WITH_ZONE)
-    stamped = lines.select("file_path", stamp.alias("source_ts")).filter(F.col("source_ts").isNotNull())
+    stamped = evaluate_once(lines.select("file_path", stamp.alias("source_ts"))).filter(
+        F.col("source_ts").isNotNull()
+    )
     listed = objects.select(F.col("path").alias("file_path"), "modification_time")
     lag = (F.unix_micros("modification_time") - F.unix_micros("source_ts")) / F.lit(1_000_000.0)
     return (

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import conversions as C
+from tidemark.functions.evaluation import evaluate_once
 from tidemark.functions import jsonfields as J
 from tidemark.functions import paths as P
 from tidemark.schemas import (
@@ -87,8 +88,8 @@ def envelope(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
         F.col(_V).isNotNull().alias("__is_object"),
         *[J.get(F.col(_V), path).alias(_x(name)) for name, path in paths.items()],
     )
-    return with_fields.select(
-        "*", *[J.json_type(F.col(_x(name))).alias(_t(name)) for name in paths]
+    return evaluate_once(
+        with_fields.select("*", *[J.json_type(F.col(_x(name))).alias(_t(name)) for name in paths])
     )
 
 
@@ -126,7 +127,7 @@ def classify(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
     typed = env.select(
         *lines.columns,
         "__is_object",
-        F.when(J.is_integer_type(seq_t), F.variant_get(seq_x, "$", "bigint")).alias("seq"),
+        F.when(J.is_integer_type(seq_t), F.try_variant_get(seq_x, "$", "bigint")).alias("seq"),
         op.alias("op"),
         key.alias(feed.key),
         *[values[name].alias(name) for name in values],
@@ -145,13 +146,15 @@ def classify(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
         .when((op_c != DELETE) & bad_value, F.lit(BAD_VALUE))
     )
     is_delete = op_c == DELETE
-    return typed.select(
-        *lines.columns,
-        "seq",
-        "op",
-        feed.key,
-        *[F.when(~is_delete, F.col(name)).alias(name) for name in feed.field_names],
-        reason.alias("reject_reason"),
+    return evaluate_once(
+        typed.select(
+            *lines.columns,
+            "seq",
+            "op",
+            feed.key,
+            *[F.when(~is_delete, F.col(name)).alias(name) for name in feed.field_names],
+            reason.alias("reject_reason"),
+        )
     )
 
 
@@ -193,7 +196,7 @@ def extract_fields(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
         "file_path",
         "line_no",
         J.as_text(ct_x, ct_t).alias("change_type"),
-        F.when(J.is_integer_type(seq_t), F.variant_get(seq_x, "$", "bigint")).alias("seq"),
+        F.when(J.is_integer_type(seq_t), F.try_variant_get(seq_x, "$", "bigint")).alias("seq"),
         *[J.as_text(*_field(name)).alias(f"{name}_raw") for name in raws],
     )
 
@@ -209,7 +212,7 @@ def keyed_lines(lines: DataFrame, feed: Feed = PRODUCTS, literal: bool = False)
     x, t = _field(feed.key)
     keep = F.col("__is_object") & J.is_present(x)
     if literal:
-        zero_number = J.is_number_type(t) & (F.variant_get(x, "$", "double") == 0)
+        zero_number = J.is_number_type(t) & (F.try_variant_get(x, "$", "double") == 0)
         keep = keep & ~zero_number
     return env.filter(keep).select("file_path", "line_no", J.as_text(x, t).alias(f"{feed.key}_raw"))
 

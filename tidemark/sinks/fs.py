@@ -34,3 +34,21 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
         return []
     statuses = _fs(spark, path).listStatus(_path(spark, path))
     return [str(s.getPath().toString()) for s in statuses]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one piece (callers rename it into place to publish it)."""
+    out = _fs(spark, path).create(_path(spark, path), True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

@@ -6,9 +6,10 @@ atomically:
 - version ``n`` is written by one Spark write to ``<root>/data/v=<n>``; a failed or
   interrupted write leaves a folder that no log entry names, and the retry of
   version ``n`` overwrites it;
-- it becomes visible only when its commit record, a one-row JSON file, is written
-  to ``<root>/log/v=<n>``. Readers take the highest logged version, so they see
-  either the old or the new version, never a half-written one;
+- it becomes visible only when its commit record, a small JSON file, is renamed
+  into place as ``<root>/log/v=<n>.json`` (written under a ``_``-prefixed name
+  first). Readers take the highest logged version, so they see either the old or
+  the new version, never a half-written one;
 - a version lists the data folders that make it up: a copy-on-write commit lists its
   own folder, an append lists the previous folders plus the new one;
 - the commit record carries the micro-batch id that produced it, so a replayed
@@ -20,6 +21,10 @@ Old versions stay readable until :meth:`SnapshotStore.prune` removes them.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,36 +50,39 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._log_cache: list[dict] | None = None
+        self._log_cache: list[dict] = []
+        self._stale = True
 
     # -- layout ---------------------------------------------------------------
     def _data_path(self, version: int) -> str:
         return f"{self.root}/data/v={version:08d}"
 
     def _log_path(self, version: int) -> str:
-        return f"{self.root}/log/v={version:08d}"
+        return f"{self.root}/log/v={version:08d}.json"
 
     # -- reading --------------------------------------------------------------
     def _log(self) -> list[dict]:
-        """Commit records, oldest first (small: one row per version)."""
-        if self._log_cache is None:
-            log_root = f"{self.root}/log"
-            if not fs.exists(self.spark, log_root):
-                self._log_cache = []
-            else:
-                rows = (
-                    self.spark.read.schema(LOG_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .json(log_root)
-                    .orderBy("version")
-                    .collect()
-                )
-                self._log_cache = [r.asDict() for r in rows]
+        """Commit records, oldest first: one small file per version, each read once.
+
+        The log folder is listed again only after :meth:`refresh`.
+        """
+        if self._stale:
+            listed = {}
+            for path in fs.list_dir(self.spark, f"{self.root}/log"):
+                name = path.rsplit("/", 1)[-1]
+                if name.startswith("v=") and name.endswith(".json"):
+                    listed[int(name[2:-5])] = path
+            cached = {r["version"]: r for r in self._log_cache if r["version"] in listed}
+            for version, path in listed.items():
+                if version not in cached:
+                    cached[version] = json.loads(fs.read_text(self.spark, path))
+            self._log_cache = [cached[v] for v in sorted(cached)]
+            self._stale = False
         return self._log_cache
 
     def refresh(self) -> SnapshotStore:
-        """Forget cached commit records so that the next read sees other writers' commits."""
-        self._log_cache = None
+        """Look for commit records written since the last look (by this or another process)."""
+        self._stale = True
         return self
 
     def latest_version(self) -> int:
@@ -87,7 +95,10 @@ class SnapshotStore:
 
     def versions(self) -> DataFrame:
         """``version, batch_id, source, n_rows, committed_at`` of every retained version."""
-        rows = [(r["version"], r["batch_id"], r["source"], r["n_rows"], r["committed_at"]) for r in self._log()]
+        rows = [
+            (r["version"], r["batch_id"], r["source"], r["n_rows"], dt.datetime.fromisoformat(r["committed_at"]))
+            for r in self._log()
+        ]
         schema = T.StructType([f for f in LOG_SCHEMA.fields if f.name != "parts"])
         return self.spark.createDataFrame(rows, schema)
 
@@ -125,7 +136,7 @@ class SnapshotStore:
         version = (log[-1]["version"] if log else 0) + 1
         path = self._data_path(version)
         counted = F.count_if(F.expr(count_where)) if count_where else F.count(F.lit(1))
-        obs = Observation(f"commit_{version}")
+        obs = Observation(f"commit_{version}_{uuid.uuid4().hex[:8]}")
         observed = rows.select(*self.schema.fieldNames()).observe(obs, counted.alias("n"))
         observed.write.mode("overwrite").parquet(path)
         n_new = obs.get["n"]
@@ -141,13 +152,12 @@ class SnapshotStore:
             "source": source,
             "n_rows": n_rows,
             "parts": parts,
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
-        entry = self.spark.createDataFrame(
-            [(version, batch_id, source, n_rows, parts)],
-            T.StructType(LOG_SCHEMA.fields[:-1]),
-        ).withColumn("committed_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("overwrite").json(self._log_path(version))
-        record["committed_at"] = None
+        pending = f"{self.root}/log/_v={version:08d}.json.pending"
+        fs.write_text(self.spark, pending, json.dumps(record))
+        if not fs.rename(self.spark, pending, self._log_path(version)):
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         log.append(record)
         return version
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tidemark.functions import conversions as C
 from tidemark.functions import jsonfields as J
 from tidemark.functions import paths as P
+from tidemark.functions.evaluation import evaluate_once
 from tidemark.schemas import CHANGE_SUFFIX, STAGING_MARKER, URI_SCHEME
 
 NOTIFICATION_SCHEMA = T.StructType(
@@ -65,12 +66,15 @@ def parsed(notifications: DataFrame) -> DataFrame:
         "publish_time",
         F.col("attributes.eventType").alias("event_type"),
         v.alias("__v"),
-    ).filter(F.col("__v").isNotNull())
-    fields = {}
+    )
+    fields = []
     for name in ("bucket", "name"):
         x = J.get(F.col("__v"), f"$.{name}")
-        fields[name] = J.as_string(x, J.json_type(x)).alias(name)
-    return with_v.select("message_id", "publish_time", "event_type", *fields.values())
+        fields.append(J.as_string(x, J.json_type(x)).alias(name))
+    parsed_rows = evaluate_once(
+        with_v.select("message_id", "publish_time", "event_type", F.col("__v").isNotNull().alias("__ok"), *fields)
+    )
+    return parsed_rows.filter(F.col("__ok")).drop("__ok")
 
 
 def staged_file_messages(
