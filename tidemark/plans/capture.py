@@ -9,7 +9,7 @@ from tidemark.functions import paths as P
 from tidemark.operators import capture as X
 from tidemark.operators import envelope as E
 from tidemark.operators import stateful as S
-from tidemark.plans.apply import apply_changes, catch_up
+from tidemark.plans.apply import APPLY_CHANGES_SQL, apply_changes, catch_up
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sinks import changelog
@@ -113,3 +113,60 @@ def capture_round_trip(
     report.write.parquet(f"{work}/report")
     return spark.read.parquet(f"{work}/report")
 
+
+
+# SQL (DuckDB dialect, tables as views under their names) restating each job's result;
+# tests compare the jobs with it.
+def _as_target_sql(table: str) -> str:
+    return (
+        f"SELECT id, name, CAST(price AS DOUBLE) AS price, timezone('UTC', updated_at) AS updated_at FROM {table}"
+    )
+
+
+def _reconcile_sql(source: str, target: str) -> str:
+    """Key-by-key status of ``target`` against ``source`` (both SELECTs in target types)."""
+    return f"""
+    WITH s AS ({source}), t AS ({target}),
+    sa AS (SELECT id, count(*) AS n, first(name) AS name, first(price) AS price, first(updated_at) AS ts
+           FROM s GROUP BY id),
+    ta AS (SELECT id, count(*) AS n, first(name) AS name, first(price) AS price, first(updated_at) AS ts
+           FROM t GROUP BY id),
+    j AS (SELECT coalesce(sa.id, ta.id) AS id, coalesce(sa.n, 0) AS n_source, coalesce(ta.n, 0) AS n_target,
+                 sa.name IS DISTINCT FROM ta.name OR sa.price IS DISTINCT FROM ta.price
+                 OR sa.ts IS DISTINCT FROM ta.ts AS differs
+          FROM sa FULL OUTER JOIN ta ON sa.id IS NOT DISTINCT FROM ta.id)
+    SELECT id, n_source, n_target,
+        CASE WHEN n_target > 1 THEN 'duplicate' WHEN n_target = 0 THEN 'missing' WHEN n_source = 0 THEN 'extra'
+             WHEN differs THEN 'different' ELSE 'equal' END AS status
+    FROM j
+    """
+
+
+_SNAPSHOT_CHANGES = f"""
+    WITH o AS ({_as_target_sql("products_src_prev")}), n AS ({_as_target_sql("products_src")})
+    SELECT CASE WHEN o.id IS NULL THEN 'INSERT' WHEN n.id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS op,
+           CAST(1 AS BIGINT) AS seq, coalesce(n.id, o.id) AS id, n.name, n.price, n.updated_at
+    FROM o FULL OUTER JOIN n ON o.id = n.id
+    WHERE o.id IS NULL OR n.id IS NULL OR o.name IS DISTINCT FROM n.name OR o.price IS DISTINCT FROM n.price
+          OR o.updated_at IS DISTINCT FROM n.updated_at
+"""
+
+BACKFILL_EVENTS_SQL = (
+    "SELECT 'INSERT' AS op, CAST(0 AS BIGINT) AS seq, * FROM (" + _as_target_sql("products_src") + ")"
+)
+SNAPSHOT_CHANGE_EVENTS_SQL = _SNAPSHOT_CHANGES
+WRITE_CHANGE_LOG_SQL = f"SELECT 'public_products/2026/03/30' AS folder, * FROM ({_SNAPSHOT_CHANGES})"
+RECONCILE_TABLES_SQL = _reconcile_sql(
+    _as_target_sql("products_src_prev"), "SELECT id, name, price, updated_at FROM mirror_products"
+)
+RECONCILE_AFTER_APPLY_SQL = _reconcile_sql(
+    _as_target_sql("products_src"), f"SELECT * FROM ({APPLY_CHANGES_SQL})"
+)
+BACKFILL_TARGET_TABLE_SQL = (
+    _as_target_sql("products_src")
+    + " UNION ALL SELECT id, name, price, updated_at FROM mirror_products "
+    "WHERE id IS NULL OR id NOT IN (SELECT id FROM products_src)"
+)
+CAPTURE_ROUND_TRIP_SQL = (
+    "SELECT id, CAST(1 AS BIGINT) AS n_source, CAST(1 AS BIGINT) AS n_target, 'equal' AS status FROM products_src"
+)

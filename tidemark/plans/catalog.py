@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import ranking
+from tidemark.operators import dml, ranking
 from tidemark.schemas import TARGET_COLUMNS, TARGET_SCHEMA
 from tidemark.session import scratch_dir
 from tidemark.sinks import catalog as K
@@ -123,3 +123,72 @@ def order_by_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = [F.col("updated_at").desc_nulls_last(), F.col("id").asc_nulls_last()]
     ranked = ranking.rank_rows(_mirror(spark, tables_dir), ["updated_at", "id"], order, "pos")
     return ranked.select("pos", *TARGET_COLUMNS)
+
+
+def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "products_src")
+
+
+def _clock_wall_time(clock_iso_utc: str):
+    """The clock as a UTC wall-clock reading, for the source table's TIMESTAMP_NTZ column."""
+    return F.to_timestamp_ntz(F.lit(clock_iso_utc[:19].replace("T", " ")))
+
+
+def update_where(
+    spark: SparkSession, tables_dir: str, key: int = 4100, price: float = 88.8, clock_iso_utc: str = CLOCK
+) -> DataFrame:
+    """The source table after ``UPDATE ... SET price = <price>, updated_at = now WHERE id = <key>``."""
+    return dml.update_where(
+        _source(spark, tables_dir),
+        F.col("id") == F.lit(key),
+        {"price": F.lit(price), "updated_at": _clock_wall_time(clock_iso_utc)},
+    )
+
+
+def delete_where(spark: SparkSession, tables_dir: str, price_above: float = 1000) -> DataFrame:
+    """The source table after ``DELETE ... WHERE price > <price_above>`` (NULL prices stay)."""
+    return dml.delete_where(_source(spark, tables_dir), F.col("price") > F.lit(price_above))
+
+
+def insert_values(spark: SparkSession, tables_dir: str, clock_iso_utc: str = CLOCK) -> DataFrame:
+    """The source table after inserting ``(888, 'Dataflow_Ready_Test', 99.9)``; the time defaults to now."""
+    return dml.insert_values(
+        spark,
+        _source(spark, tables_dir),
+        [(888, "Dataflow_Ready_Test", "99.9")],
+        ["id", "name", "price"],
+        {"updated_at": _clock_wall_time(clock_iso_utc)},
+    )
+
+
+# SQL (DuckDB dialect, tables as views under their names) restating each job's result;
+# tests compare the jobs with it.
+_MIRROR_SQL = "SELECT id, name, price, updated_at FROM mirror_products"
+CREATE_NAMESPACE_SQL = "SELECT 'iceberg_dataset' AS namespace"
+CREATE_TABLE_SQL = (
+    "SELECT * FROM (VALUES (1, 'id', 'bigint', true), (2, 'name', 'string', true), "
+    "(3, 'price', 'double', true), (4, 'updated_at', 'timestamp', true)) "
+    "AS t(pos, col_name, data_type, nullable)"
+)
+INITIALIZE_TARGET_TABLE_SQL = (
+    f"{_MIRROR_SQL} UNION ALL SELECT 1, 'pyspark_test_item', 99.9, TIMESTAMPTZ '2026-03-30 00:00:00+00'"
+)
+APPEND_SEED_ROW_SQL = (
+    f"{_MIRROR_SQL} UNION ALL SELECT 2, 'metadata_test_item', 150.0, TIMESTAMPTZ '2026-03-30 00:00:00+00'"
+)
+TABLE_SCAN_SQL = _MIRROR_SQL
+LOOKUP_BY_KEY_SQL = f"{_MIRROR_SQL} WHERE id = 4100"
+LOOKUP_BY_KEYS_SQL = f"{_MIRROR_SQL} WHERE id IN (0, 1, 2, 4100, 5000, 6000)"
+ORDER_BY_RECENCY_SQL = (
+    "SELECT rank() OVER (ORDER BY updated_at DESC NULLS LAST, id ASC NULLS LAST) AS pos, "
+    "id, name, price, updated_at FROM mirror_products"
+)
+UPDATE_WHERE_SQL = (
+    "SELECT id, name, CASE WHEN id = 4100 THEN CAST(88.8 AS DECIMAL(10, 2)) ELSE price END AS price, "
+    "CASE WHEN id = 4100 THEN TIMESTAMP '2026-03-30 00:00:00' ELSE updated_at END AS updated_at FROM products_src"
+)
+DELETE_WHERE_SQL = "SELECT * FROM products_src WHERE NOT coalesce(price > 1000, false)"
+INSERT_VALUES_SQL = (
+    "SELECT id, name, price, updated_at FROM products_src UNION ALL "
+    "SELECT 888, 'Dataflow_Ready_Test', CAST(99.9 AS DECIMAL(10, 2)), TIMESTAMP '2026-03-30 00:00:00'"
+)

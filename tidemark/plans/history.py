@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
 from tidemark.operators import stateful as S
-from tidemark.plans.parsing import parse_change_events
+from tidemark.plans.apply import APPLY_CHANGES_SQL
+from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sinks.snapshots import SnapshotStore
@@ -136,3 +137,56 @@ def tombstone_compaction(
     store.commit(state, source="all changes", count_where="NOT deleted")
     store.commit(S.compact_tombstones(store.read(), seq_below), source="compaction", count_where="NOT deleted")
     return store.read().select(*TARGET_COLUMNS, "seq", "deleted")
+
+
+# SQL (DuckDB dialect, tables as views under their names) restating each job's result;
+# tests compare the jobs with it. Applying files one at a time with remembered seqs
+# ends where applying them all at once does.
+IGNORE_STALE_EVENTS_SQL = APPLY_CHANGES_SQL
+REPLAY_FAILED_BATCH_SQL = APPLY_CHANGES_SQL
+
+_RANKED_VALID = (
+    "WITH "
+    + CLASSIFIED_PRODUCT_LINES_SQL
+    + """, ranked AS (
+    SELECT v.*, o.rk FROM valid v
+    JOIN (SELECT path, row_number() OVER (ORDER BY modification_time, path) AS rk FROM staged_objects) o
+      ON v.file_path = o.path
+)"""
+)
+
+LITERAL_BATCHES_APPLY_SQL = (
+    _RANKED_VALID
+    + """, kept AS (SELECT * FROM ranked WHERE id <> 0),
+last AS (SELECT id, max(rk) AS last_rk FROM kept GROUP BY id)
+SELECT id, name, price, updated_at FROM mirror_products WHERE id IS NULL OR id NOT IN (SELECT id FROM last)
+UNION ALL
+SELECT k.id, k.name, k.price, k.updated_at FROM kept k JOIN last l ON k.id = l.id AND k.rk = l.last_rk
+WHERE k.op <> 'DELETE'
+"""
+)
+
+TIME_TRAVEL_READ_SQL = (
+    _RANKED_VALID
+    + """, first_file AS (SELECT * FROM ranked WHERE rk = (SELECT min(rk) FROM ranked)),
+winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST,
+            file_path DESC, line_no DESC) AS rn FROM first_file) WHERE rn = 1)
+SELECT id, name, price, updated_at FROM mirror_products WHERE id IS NULL OR id NOT IN (SELECT id FROM winners)
+UNION ALL SELECT id, name, price, updated_at FROM winners WHERE op <> 'DELETE'
+"""
+)
+
+TOMBSTONE_COMPACTION_SQL = (
+    "WITH "
+    + CLASSIFIED_PRODUCT_LINES_SQL
+    + """, winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST,
+            file_path DESC, line_no DESC) AS rn FROM valid) WHERE rn = 1),
+state AS (
+    SELECT id, name, price, updated_at, CAST(NULL AS BIGINT) AS seq, false AS deleted FROM mirror_products
+    WHERE id IS NULL OR id NOT IN (SELECT id FROM winners)
+    UNION ALL
+    SELECT id, name, price, updated_at, seq, op = 'DELETE' AS deleted FROM winners
+)
+SELECT * FROM state WHERE NOT (deleted AND (seq IS NULL OR seq < 227023257600000000))
+"""
+)

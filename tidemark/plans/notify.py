@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import stateful as S
+from tidemark.plans.parsing import classified_product_lines_sql
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sinks.snapshots import SnapshotStore
@@ -102,3 +103,54 @@ def stream_apply_notified_files(
     )
     run_to_end(stream, apply, f"{work}/checkpoint")
     return S.visible(store.refresh().read())
+
+
+# SQL (DuckDB dialect, tables as views under their names) restating each job's result;
+# tests compare the jobs with it.
+_PARSED_NOTIFICATIONS = r"""
+decoded AS (
+    SELECT message_id, publish_time, attributes.eventType AS event_type, try(decode(data)) AS text
+    FROM notifications
+),
+message_json AS (
+    SELECT *, CASE WHEN coalesce(json_valid(text), false) THEN text END AS j FROM decoded
+),
+parsed AS (
+    SELECT message_id, publish_time, event_type,
+        CASE WHEN json_type(j, '$.bucket') = 'VARCHAR' THEN json_extract_string(j, '$.bucket') END AS bucket,
+        CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name
+    FROM message_json WHERE coalesce(json_type(j) = 'OBJECT', false)
+),
+staged AS (
+    SELECT * FROM parsed WHERE suffix(name, '.jsonl') AND contains(name, '/cdc-staging/')
+),
+uris AS (
+    SELECT message_id, 'gs://' || bucket || '/' || name AS uri, name FROM staged
+)
+"""
+
+NOTIFICATION_STREAM_SQL = (
+    "SELECT message_id, publish_time, data, attributes.eventType AS event_type FROM notifications"
+)
+DECODE_UTF8_SQL = "SELECT message_id, try(decode(data)) AS text FROM notifications"
+PARSE_NOTIFICATION_SQL = f"WITH {_PARSED_NOTIFICATIONS} SELECT * FROM parsed"
+FILTER_STAGED_FILES_SQL = f"WITH {_PARSED_NOTIFICATIONS} SELECT * FROM staged"
+BUILD_FILE_URI_SQL = f"WITH {_PARSED_NOTIFICATIONS} SELECT message_id, uri FROM uris"
+READ_ANNOUNCED_FILES_SQL = (
+    f"WITH {_PARSED_NOTIFICATIONS} SELECT file_path, line_no, line FROM change_lines "
+    "WHERE file_path IN (SELECT uri FROM uris WHERE uri IS NOT NULL)"
+)
+UNANNOUNCED_FILES_SQL = (
+    f"WITH {_PARSED_NOTIFICATIONS} SELECT path, modification_time, length FROM staged_objects "
+    "WHERE suffix(path, '.jsonl') AND contains(path, '/cdc-staging/') AND contains(path, '/public_products/') "
+    "AND path NOT IN (SELECT uri FROM uris WHERE uri IS NOT NULL)"
+)
+STREAM_APPLY_NOTIFIED_FILES_SQL = (
+    f"WITH {_PARSED_NOTIFICATIONS}, announced_lines AS (SELECT * FROM change_lines WHERE file_path IN "
+    "(SELECT uri FROM uris WHERE uri IS NOT NULL AND contains(name, '/public_products/'))), "
+    + classified_product_lines_sql("announced_lines")
+    + ", winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST, "
+    "file_path DESC, line_no DESC) AS rn FROM valid) WHERE rn = 1) "
+    "SELECT id, name, price, updated_at FROM mirror_products WHERE id IS NULL OR id NOT IN (SELECT id FROM winners) "
+    "UNION ALL SELECT id, name, price, updated_at FROM winners WHERE op <> 'DELETE'"
+)

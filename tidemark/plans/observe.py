@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import capture as X
 from tidemark.operators import envelope as E
-from tidemark.plans.parsing import parse_change_events
+from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events
 from tidemark.schemas import PRODUCTS, STAGING_MARKER, URI_SCHEME
 from tidemark.sources import staging, tables
 
@@ -53,3 +53,55 @@ def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_keys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct changed products per staging day (within about 1% per day)."""
     return X.approx_keys_per_day(parse_change_events(spark, tables_dir), PRODUCTS.folder)
+
+
+# SQL (DuckDB dialect, tables as views under their names) restating each job's result;
+# tests compare the jobs with it.
+STAGED_FILE_LISTING_SQL = (
+    "SELECT path, modification_time, length, suffix(path, '.jsonl') AS is_change_file FROM staged_objects "
+    "WHERE regexp_matches(path, '^gs://[^/]+/cdc-staging/')"
+)
+
+NEWEST_FILES_SQL = (
+    "SELECT pos, path, modification_time, length FROM (SELECT CAST(row_number() OVER "
+    "(ORDER BY modification_time DESC, path) AS INTEGER) AS pos, * FROM staged_objects "
+    "WHERE suffix(path, '.jsonl') AND contains(path, '/cdc-staging/')) WHERE pos <= 5"
+)
+
+CAPTURE_LATENCY_SQL = r"""
+WITH product_json AS (
+    SELECT file_path, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM change_lines
+    WHERE suffix(file_path, '.jsonl') AND contains(file_path, '/cdc-staging/')
+      AND contains(file_path, '/public_products/')
+), stamped AS (
+    SELECT file_path, json_extract_string(j, '$.source_timestamp') AS s FROM product_json
+    WHERE coalesce(json_type(j) = 'OBJECT', false) AND json_type(j, '$.source_timestamp') = 'VARCHAR'
+), lags AS (
+    SELECT file_path,
+        (epoch_us(o.modification_time) - epoch_us(try_cast(s AS TIMESTAMPTZ))) / 1000000.0 AS lag_s
+    FROM stamped JOIN staged_objects o ON o.path = stamped.file_path
+    WHERE regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+      AND try_cast(s AS TIMESTAMPTZ) IS NOT NULL
+)
+SELECT file_path, count(*) AS n_lines, min(lag_s) AS min_lag_s, max(lag_s) AS max_lag_s FROM lags GROUP BY file_path
+"""
+
+LATE_CHANGES_SQL = (
+    "WITH "
+    + CLASSIFIED_PRODUCT_LINES_SQL
+    + r""", ranked AS (
+    SELECT v.*, o.rk FROM valid v
+    JOIN (SELECT path, row_number() OVER (ORDER BY modification_time, path) AS rk FROM staged_objects) o
+      ON v.file_path = o.path
+    WHERE v.seq IS NOT NULL
+), per_file AS (
+    SELECT id, rk, max(seq) AS m FROM ranked GROUP BY id, rk
+), horizon AS (
+    SELECT id, rk, max(m) OVER (PARTITION BY id ORDER BY rk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS newer_seq
+    FROM per_file
+)
+SELECT r.file_path, r.line_no, r.id, r.seq, h.newer_seq FROM ranked r JOIN horizon h USING (id, rk)
+WHERE r.seq < h.newer_seq
+"""
+)

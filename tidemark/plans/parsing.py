@@ -70,29 +70,31 @@ def route_changes_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # SQL (DuckDB dialect, tables as views under their names) restating the product
 # line rules independently of the Spark code; tests compare the jobs with it.
-CLASSIFIED_PRODUCT_LINES_SQL = r"""
+_CLASSIFIED_PRODUCT_LINES = r"""
 product_lines AS (
-    SELECT file_path, line_no, line FROM change_lines
+    SELECT file_path, line_no, line FROM __source__
     WHERE suffix(file_path, '.jsonl') AND contains(file_path, '/cdc-staging/')
       AND contains(file_path, '/public_products/')
 ),
+valid_json AS (
+    SELECT *, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM product_lines
+),
 objects AS (
-    SELECT *, coalesce(json_valid(line), false) AND json_type(line) = 'OBJECT' AS is_object
-    FROM product_lines
+    SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object FROM valid_json
 ),
 fields AS (
     SELECT file_path, line_no, line, is_object,
-        CASE WHEN is_object THEN json_extract_string(line, '$.source_metadata.change_type') END AS ct,
-        CASE WHEN is_object THEN json_type(line, '$.source_metadata.seq') END AS seq_t,
-        CASE WHEN is_object THEN json_extract_string(line, '$.source_metadata.seq') END AS seq_s,
-        CASE WHEN is_object THEN json_type(line, '$.payload.id') END AS id_t,
-        CASE WHEN is_object THEN json_extract_string(line, '$.payload.id') END AS id_s,
-        CASE WHEN is_object THEN json_type(line, '$.payload.name') END AS name_t,
-        CASE WHEN is_object THEN json_extract_string(line, '$.payload.name') END AS name_s,
-        CASE WHEN is_object THEN json_type(line, '$.payload.price') END AS price_t,
-        CASE WHEN is_object THEN json_extract_string(line, '$.payload.price') END AS price_s,
-        CASE WHEN is_object THEN json_type(line, '$.payload.updated_at') END AS ts_t,
-        CASE WHEN is_object THEN json_extract_string(line, '$.payload.updated_at') END AS ts_s
+        CASE WHEN is_object THEN json_extract_string(j, '$.source_metadata.change_type') END AS ct,
+        CASE WHEN is_object THEN json_type(j, '$.source_metadata.seq') END AS seq_t,
+        CASE WHEN is_object THEN json_extract_string(j, '$.source_metadata.seq') END AS seq_s,
+        CASE WHEN is_object THEN json_type(j, '$.payload.id') END AS id_t,
+        CASE WHEN is_object THEN json_extract_string(j, '$.payload.id') END AS id_s,
+        CASE WHEN is_object THEN json_type(j, '$.payload.name') END AS name_t,
+        CASE WHEN is_object THEN json_extract_string(j, '$.payload.name') END AS name_s,
+        CASE WHEN is_object THEN json_type(j, '$.payload.price') END AS price_t,
+        CASE WHEN is_object THEN json_extract_string(j, '$.payload.price') END AS price_s,
+        CASE WHEN is_object THEN json_type(j, '$.payload.updated_at') END AS ts_t,
+        CASE WHEN is_object THEN json_extract_string(j, '$.payload.updated_at') END AS ts_s
     FROM objects
 ),
 typed AS (
@@ -131,6 +133,15 @@ valid AS (
 )
 """
 
+
+
+def classified_product_lines_sql(source: str = "change_lines") -> str:
+    """CTEs ``classified`` (every product line with its reason) and ``valid``, read from ``source``."""
+    return _CLASSIFIED_PRODUCT_LINES.replace("__source__", source)
+
+
+CLASSIFIED_PRODUCT_LINES_SQL = classified_product_lines_sql()
+
 PARSE_CHANGE_EVENTS_SQL = f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} SELECT * FROM valid"
 
 REJECT_BAD_RECORDS_SQL = (
@@ -159,3 +170,51 @@ ROUTE_CHANGES_BY_TABLE_SQL = r"""
 SELECT file_path, line_no, regexp_extract(file_path, '.*/cdc-staging/([^/]*)', 1) AS source_table
 FROM change_lines WHERE contains(file_path, '/cdc-staging/')
 """
+
+_PRODUCT_OBJECTS = r"""
+product_json AS (
+    SELECT file_path, line_no, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM change_lines
+    WHERE suffix(file_path, '.jsonl') AND contains(file_path, '/cdc-staging/')
+      AND contains(file_path, '/public_products/')
+),
+product_objects AS (
+    SELECT file_path, line_no, j AS line FROM product_json WHERE coalesce(json_type(j) = 'OBJECT', false)
+)
+"""
+
+JSON_EXTRACT_SQL = (
+    f"WITH {_PRODUCT_OBJECTS} "
+    "SELECT file_path, line_no, json_extract_string(line, '$.source_metadata.change_type') AS change_type, "
+    "CASE WHEN json_type(line, '$.source_metadata.seq') IN ('BIGINT', 'UBIGINT') "
+    "THEN try_cast(json_extract_string(line, '$.source_metadata.seq') AS BIGINT) END AS seq, "
+    "json_extract_string(line, '$.payload.id') AS id_raw, "
+    "json_extract_string(line, '$.payload.price') AS price_raw, "
+    "json_extract_string(line, '$.payload.updated_at') AS updated_at_raw FROM product_objects"
+)
+
+DROP_KEYLESS_SQL = (
+    f"WITH {_PRODUCT_OBJECTS} "
+    "SELECT file_path, line_no, json_extract_string(line, '$.payload.id') AS id_raw FROM product_objects "
+    "WHERE json_type(line, '$.payload.id') IS NOT NULL AND json_type(line, '$.payload.id') <> 'NULL'"
+)
+
+TO_DOUBLE_SQL = (
+    f"WITH {_PRODUCT_OBJECTS} "
+    "SELECT file_path, line_no, json_extract_string(line, '$.payload.price') AS price_raw, "
+    "CASE WHEN json_type(line, '$.payload.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+    "THEN try_cast(json_extract_string(line, '$.payload.price') AS DOUBLE) "
+    "WHEN json_type(line, '$.payload.price') = 'VARCHAR' AND regexp_full_match("
+    "json_extract_string(line, '$.payload.price'), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+    "THEN try_cast(json_extract_string(line, '$.payload.price') AS DOUBLE) END AS price "
+    "FROM product_objects WHERE json_type(line, '$.payload.price') IS NOT NULL"
+)
+
+TO_UTC_TIMESTAMP_SQL = (
+    f"WITH {_PRODUCT_OBJECTS}, raw AS (SELECT file_path, line_no, "
+    "json_type(line, '$.payload.updated_at') AS t, json_extract_string(line, '$.payload.updated_at') AS s "
+    "FROM product_objects WHERE json_type(line, '$.payload.updated_at') IS NOT NULL) "
+    "SELECT file_path, line_no, s AS updated_at_raw, "
+    "CASE WHEN t = 'VARCHAR' AND regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
+    "(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?') THEN try_cast(CASE WHEN regexp_matches(s, "
+    "'(Z|[+-][0-9]{2}:[0-9]{2})$') THEN s ELSE s || 'Z' END AS TIMESTAMPTZ) END AS updated_at FROM raw"
+)
