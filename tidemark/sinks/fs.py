@@ -52,3 +52,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    return int(_fs(spark, path).getFileStatus(_path(spark, path)).getLen())

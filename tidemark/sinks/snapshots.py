@@ -172,11 +172,12 @@ class SnapshotStore:
             raise ValueError("keep must be at least 1")
         dropped, kept = log[:-keep], log[-keep:]
         still_used = {p for r in kept for p in r["parts"]}
+        own_data = f"{self.root}/data/"
+        candidates = {p for r in dropped for p in [*r["parts"], self._data_path(r["version"])]}
         for r in dropped:
             fs.delete(self.spark, self._log_path(r["version"]))
-        for r in dropped:
-            own = self._data_path(r["version"])
-            if own not in still_used:
-                fs.delete(self.spark, own)
+        for path in sorted(candidates - still_used):
+            if path.startswith(own_data):
+                fs.delete(self.spark, path)
         self._log_cache = kept
         return [r["version"] for r in dropped]

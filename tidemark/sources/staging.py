@@ -64,14 +64,14 @@ def arrival_order(objects: DataFrame, files: DataFrame | None = None) -> DataFra
 
 def _numbered(files: DataFrame) -> DataFrame:
     """Whole-file rows (``file_path``, ``value``) split into numbered lines."""
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = F.split(body, "\n")
     return files.select(
         "file_path", F.posexplode(lines).alias("pos", "line")
     ).select(
         "file_path",
         (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace(F.col("line"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"),
     )
 
 
