@@ -205,3 +205,25 @@ def approx_keys_per_day(changes: DataFrame, folder: str, rsd: float = 0.01, key:
         .groupBy("day")
         .agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_keys"))
     )
+
+
+def hot_keys(changes: DataFrame, k: int = 10, key: str = "id") -> DataFrame:
+    """The ``k`` keys with the most valid changes: ``rank, id, n_changes, share``.
+
+    A skew report: a key holding a large share of the log is the one that needs
+    salting or a narrow partition. Counting is map-side combined; the top-k keeps
+    ``k`` rows per task before one final merge. Ties go to the smaller key. The
+    total behind ``share`` is one number, counted first.
+    """
+    total = changes.count()
+    counts = changes.groupBy(key).agg(F.count(F.lit(1)).alias("n_changes"))
+    order = [F.col("n_changes").desc(), F.col(key).asc()]
+    top = counts.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
+    share = F.col("n_changes") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return top.select(rank.alias("rank"), key, "n_changes", share.alias("share"))
+
+
+def status_counts(report: DataFrame) -> DataFrame:
+    """Keys per reconciliation status: ``status, n_keys``."""
+    return report.groupBy("status").agg(F.count(F.lit(1)).alias("n_keys"))

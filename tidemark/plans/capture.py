@@ -170,3 +170,12 @@ BACKFILL_TARGET_TABLE_SQL = (
 CAPTURE_ROUND_TRIP_SQL = (
     "SELECT id, CAST(1 AS BIGINT) AS n_source, CAST(1 AS BIGINT) AS n_target, 'equal' AS status FROM products_src"
 )
+
+
+def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many keys fall in each status after applying the whole log, against the current source."""
+    source = X.source_as_target(spark, _table(spark, tables_dir, "products_src"))
+    return X.status_counts(X.reconcile(source, apply_changes(spark, tables_dir)))
+
+
+RECONCILE_SUMMARY_SQL = f"SELECT status, count(*) AS n_keys FROM ({RECONCILE_AFTER_APPLY_SQL}) GROUP BY status"

@@ -105,3 +105,20 @@ SELECT r.file_path, r.line_no, r.id, r.seq, h.newer_seq FROM ranked r JOIN horiz
 WHERE r.seq < h.newer_seq
 """
 )
+
+
+def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The keys with the most valid changes and their share of the log (a skew report)."""
+    return X.hot_keys(parse_change_events(spark, tables_dir), k)
+
+
+HOT_KEYS_SQL = (
+    "WITH "
+    + CLASSIFIED_PRODUCT_LINES_SQL
+    + """, counts AS (SELECT id, count(*) AS n_changes FROM valid GROUP BY id)
+SELECT rank, id, n_changes, share FROM (
+    SELECT row_number() OVER (ORDER BY n_changes DESC, id) AS rank, id, n_changes,
+           n_changes / (SELECT count(*) FROM valid) AS share
+    FROM counts) WHERE rank <= 10
+"""
+)
