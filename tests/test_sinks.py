@@ -8,7 +8,7 @@ from tidemark.operators import envelope as E
 from tidemark.sinks import fs
 from tidemark.sinks.changelog import write_change_log
 from tidemark.sinks.partitioned import PartitionedTarget
-from tidemark.sinks.snapshots import SnapshotStore
+from tidemark.sinks.snapshots import BucketedStore, SnapshotStore
 from tidemark.schemas import TARGET_COLUMNS, TARGET_SCHEMA
 from tidemark.sources import staging
 
@@ -88,3 +88,21 @@ def test_change_log_files_round_trip_exactly(spark, work_dir):
     parsed = E.parse_changes(staging.read_change_files(spark, root))
     got = sorted(tuple(r) for r in parsed.select(*X.EVENT_COLUMNS).collect())
     assert got == sorted(tuple(r) for r in events.collect())
+
+
+def test_bucketed_store_rewrites_only_touched_buckets(spark, work_dir):
+    store = BucketedStore(spark, f"{work_dir}/b", TARGET_SCHEMA, "id", width=10)
+    store.commit(frame(spark, [(1, "a", 1.0, T0), (15, "b", 1.0, T0), (27, "c", 1.0, T0), (None, "n", 1.0, T0)]))
+    first = set(store._log()[-1]["parts"])
+    store.commit_buckets(frame(spark, [(12, "x", 2.0, T0)]), [1, 2])
+    parts = set(store._log()[-1]["parts"])
+    kept = first & parts
+    assert {p.rsplit("=", 1)[-1] for p in kept} == {"0", "__HIVE_DEFAULT_PARTITION__"}
+    assert {p.rsplit("=", 1)[-1] for p in parts - kept} == {"1"}
+    got = sorted((r["id"] if r["id"] is not None else -1, r["name"]) for r in store.read().collect())
+    assert got == [(-1, "n"), (1, "a"), (12, "x")]
+    assert sorted(r["id"] or -1 for r in store.read(1).collect()) == [-1, 1, 15, 27]
+    assert [tuple(r) for r in store.versions().select("version", "n_rows").collect()] == [(1, 4), (2, 3)]
+    assert sorted(r["id"] for r in store.read_buckets([1]).collect()) == [12]
+    store.prune(keep=1)
+    assert sorted(r["id"] or -1 for r in store.read().collect()) == [-1, 1, 12]

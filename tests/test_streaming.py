@@ -67,9 +67,10 @@ def expected(spark, root):
     return brute.bag(tuple(r) for r in M.apply_changes(target, E.parse_changes(lines)).collect())
 
 
-def test_stream_of_files_equals_one_batch(spark, work_dir):
+@pytest.mark.parametrize("bucket_width", [None, 4])
+def test_stream_of_files_equals_one_batch(spark, work_dir, bucket_width):
     root = lay_out(work_dir, list(FILES))
-    mirror = StagedFilesMirror(spark, root, f"{work_dir}/job", max_files_per_trigger=1)
+    mirror = StagedFilesMirror(spark, root, f"{work_dir}/job", max_files_per_trigger=1, bucket_width=bucket_width)
     mirror.initialize(spark.createDataFrame(BASE, TARGET_SCHEMA))
     mirror.run()
     got = brute.bag(tuple(r) for r in mirror.rows().collect())
@@ -88,7 +89,7 @@ class Boom(RuntimeError):
 @pytest.mark.parametrize("hook", ["before_commit", "after_commit"])
 def test_restart_after_a_failed_batch_loses_and_repeats_nothing(spark, work_dir, hook):
     root = lay_out(work_dir, list(FILES))
-    mirror = StagedFilesMirror(spark, root, f"{work_dir}/job", max_files_per_trigger=2)
+    mirror = StagedFilesMirror(spark, root, f"{work_dir}/job", max_files_per_trigger=2, bucket_width=4)
     mirror.initialize(spark.createDataFrame(BASE, TARGET_SCHEMA))
 
     def fail(batch_id):

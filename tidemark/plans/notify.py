@@ -13,7 +13,7 @@ from tidemark.operators import stateful as S
 from tidemark.plans.parsing import classified_product_lines_sql
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
-from tidemark.sinks.snapshots import SnapshotStore
+from tidemark.sinks.snapshots import BucketedStore
 from tidemark.sources import notifications as N
 from tidemark.sources import tables
 from tidemark.streaming.apply import ApplyBatch, run_to_end
@@ -72,18 +72,23 @@ def unannounced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_apply_notified_files(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    bucket_width: int = 1_000_000,
 ) -> DataFrame:
     """Flagship streaming job: follow notifications, read announced files, keep the mirror in step.
 
-    Version 1 of the mirror is ``mirror_products``. Each micro-batch of deliveries
-    resolves to the lines of the product files it announces; the lines are
-    validated, rejects quarantined, counts reported and valid changes merged into
-    a new version. Re-announced files and repeated deliveries change nothing.
-    Returns the visible rows of the last version.
+    Version 1 of the mirror is ``mirror_products``, stored by key bucket. Each
+    micro-batch of deliveries resolves to the lines of the product files it
+    announces; the lines are validated, rejects quarantined, counts reported and
+    valid changes merged into a new version that rewrites only the touched buckets.
+    Re-announced files and repeated deliveries change nothing. Returns the visible
+    rows of the last version.
     """
     work = work_dir or scratch_dir(spark, "notified-apply")
-    store = SnapshotStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema))
+    store = BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", bucket_width)
     mirror = tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
     store.commit(S.initial_state(mirror), source="initial", count_where="NOT deleted")
     staged_lines = tables.change_lines(spark, tables_dir)

@@ -25,7 +25,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,7 +114,12 @@ class SnapshotStore:
             if not matches:
                 raise ValueError(f"version {version} of {self.root} is not readable")
             entry = matches[0]
-        return self.spark.read.schema(self.schema).parquet(*entry["parts"])
+        return self._read_parts(entry["parts"])
+
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
     # -- writing --------------------------------------------------------------
     def commit(
@@ -146,6 +151,18 @@ class SnapshotStore:
         else:
             parts = [path]
             n_rows = n_new
+        return self._publish(version, parts, n_rows, batch_id, source)
+
+    def _publish(
+        self,
+        version: int,
+        parts: list[str],
+        n_rows: int,
+        batch_id: int | None,
+        source: str | None,
+        **extra,
+    ) -> int:
+        """Make ``version`` visible by renaming its commit record into place."""
         record = {
             "version": version,
             "batch_id": batch_id,
@@ -153,12 +170,13 @@ class SnapshotStore:
             "n_rows": n_rows,
             "parts": parts,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            **extra,
         }
         pending = f"{self.root}/log/_v={version:08d}.json.pending"
         fs.write_text(self.spark, pending, json.dumps(record))
         if not fs.rename(self.spark, pending, self._log_path(version)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
-        log.append(record)
+        self._log().append(record)
         return version
 
     def prune(self, keep: int) -> list[int]:
@@ -177,7 +195,98 @@ class SnapshotStore:
         for r in dropped:
             fs.delete(self.spark, self._log_path(r["version"]))
         for path in sorted(candidates - still_used):
-            if path.startswith(own_data):
+            in_use_below = any(p.startswith(path + "/") for p in still_used)
+            if path.startswith(own_data) and not in_use_below:
                 fs.delete(self.spark, path)
         self._log_cache = kept
         return [r["version"] for r in dropped]
+
+
+class BucketedStore(SnapshotStore):
+    """A :class:`SnapshotStore` whose versions are made of one folder per key bucket.
+
+    ``bucket = floor(key / width)``. A commit of a batch rewrites only the buckets
+    its keys fall in: the new version lists the new folders of those buckets plus
+    the unchanged folders of all others, so its cost follows the touched buckets,
+    not the table, while readers still switch versions atomically through the
+    commit record. A bucket left with no row is simply no longer listed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "id", width: int = 1_000_000):
+        super().__init__(spark, root, schema)
+        self.key = key
+        self.width = width
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.floor(key / F.lit(self.width)).cast("long")
+
+    @staticmethod
+    def _bucket_name(part: str) -> str:
+        return part.rsplit("/", 1)[-1][len("bucket="):]
+
+    def _write_buckets(self, rows: DataFrame, version: int, count_where: str | None) -> dict[str, tuple[str, int]]:
+        """Write ``rows`` by bucket under version ``version``: ``{bucket: (folder, counted rows)}``."""
+        path = self._data_path(version)
+        counted = F.count_if(F.expr(count_where)) if count_where else F.count(F.lit(1))
+        (
+            rows.select(*self.schema.fieldNames(), self.bucket_of(F.col(self.key)).alias("bucket"))
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(path)
+        )
+        written = {}
+        if fs.exists(self.spark, path):
+            per_bucket = self.spark.read.parquet(path).groupBy(F.col("bucket").cast("string").alias("b")).agg(
+                counted.alias("n")
+            )
+            counts = {("__HIVE_DEFAULT_PARTITION__" if r["b"] is None else r["b"]): r["n"] for r in per_bucket.collect()}
+            for folder in fs.list_dir(self.spark, path):
+                name = folder.rsplit("/", 1)[-1]
+                if name.startswith("bucket="):
+                    bucket = name[len("bucket="):]
+                    written[bucket] = (folder, counts.get(bucket, 0))
+        return written
+
+    def commit(self, rows: DataFrame, *, batch_id=None, source=None, append=False, count_where=None) -> int:
+        """Write ``rows`` as the whole next version (``append`` is not supported)."""
+        if append:
+            raise ValueError("a bucketed store replaces buckets; it does not append")
+        log = self._log()
+        version = (log[-1]["version"] if log else 0) + 1
+        written = self._write_buckets(rows, version, count_where)
+        parts = [folder for folder, _ in written.values()]
+        counts = {b: n for b, (_, n) in written.items()}
+        return self._publish(version, parts, sum(counts.values()), batch_id, source, bucket_rows=counts)
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Rows of the latest version in the given buckets only."""
+        log = self._log()
+        if not log:
+            return self.spark.createDataFrame([], self.schema)
+        wanted = {str(b) for b in buckets}
+        return self._read_parts([p for p in log[-1]["parts"] if self._bucket_name(p) in wanted])
+
+    def commit_buckets(
+        self,
+        rows: DataFrame,
+        buckets: list[int],
+        *,
+        batch_id: int | None = None,
+        source: str | None = None,
+        count_where: str | None = None,
+    ) -> int:
+        """Publish a version where ``buckets`` hold exactly ``rows`` and every other bucket is unchanged.
+
+        ``rows`` must only hold keys of those buckets.
+        """
+        log = self._log()
+        version = (log[-1]["version"] if log else 0) + 1
+        replaced = {str(b) for b in buckets}
+        previous = log[-1] if log else {"parts": [], "bucket_rows": {}}
+        kept_parts = [p for p in previous["parts"] if self._bucket_name(p) not in replaced]
+        counts = {b: n for b, n in previous.get("bucket_rows", {}).items() if b not in replaced}
+        written = self._write_buckets(rows, version, count_where)
+        for bucket, (folder, n) in written.items():
+            kept_parts.append(folder)
+            counts[bucket] = n
+        return self._publish(version, kept_parts, sum(counts.values()), batch_id, source, bucket_rows=counts)
