@@ -201,3 +201,40 @@ PARTITIONED_APPLY_CHANGES_SQL = (
     "UNION ALL SELECT id, name, price, updated_at FROM winners WHERE op <> 'DELETE') "
     "SELECT CAST(floor(id / 1000000) AS BIGINT) AS bucket, id, name, price, updated_at FROM applied"
 )
+
+APPLY_CATEGORIES_CHANGES_SQL = r"""
+WITH category_lines AS (
+    SELECT file_path, line_no, CASE WHEN coalesce(json_valid(line), false) THEN line END AS j FROM change_lines
+    WHERE suffix(file_path, '.jsonl') AND contains(file_path, '/cdc-staging/')
+      AND contains(file_path, '/public_categories/')
+), fields AS (
+    SELECT file_path, line_no, coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+        json_extract_string(j, '$.source_metadata.change_type') AS op,
+        json_type(j, '$.source_metadata.seq') AS seq_t, json_extract_string(j, '$.source_metadata.seq') AS seq_s,
+        json_type(j, '$.payload.id') AS id_t, json_extract_string(j, '$.payload.id') AS id_s,
+        json_type(j, '$.payload.label') AS label_t, json_extract_string(j, '$.payload.label') AS label_s,
+        json_type(j, '$.payload.parent_id') AS parent_t, json_extract_string(j, '$.payload.parent_id') AS parent_s
+    FROM category_lines
+), typed AS (
+    SELECT *,
+        CASE WHEN seq_t IN ('BIGINT', 'UBIGINT') THEN try_cast(seq_s AS BIGINT) END AS seq,
+        CASE WHEN id_t IN ('BIGINT', 'UBIGINT') THEN try_cast(id_s AS BIGINT)
+             WHEN id_t = 'VARCHAR' AND regexp_full_match(id_s, '-?[0-9]+') THEN try_cast(id_s AS BIGINT) END AS id,
+        CASE WHEN label_t = 'VARCHAR' THEN label_s END AS label,
+        CASE WHEN parent_t IN ('BIGINT', 'UBIGINT') THEN try_cast(parent_s AS BIGINT)
+             WHEN parent_t = 'VARCHAR' AND regexp_full_match(parent_s, '-?[0-9]+') THEN try_cast(parent_s AS BIGINT)
+        END AS parent_id
+    FROM fields
+), valid AS (
+    SELECT * FROM typed
+    WHERE is_object AND id_t IS NOT NULL AND id_t <> 'NULL' AND op IN ('INSERT', 'UPDATE', 'DELETE')
+      AND id IS NOT NULL
+      AND (op = 'DELETE' OR (
+            (label_t IS NULL OR label_t = 'NULL' OR label IS NOT NULL)
+            AND (parent_t IS NULL OR parent_t = 'NULL' OR parent_id IS NOT NULL)))
+), winners AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST, file_path DESC,
+                                                line_no DESC) AS rn FROM valid) WHERE rn = 1
+)
+SELECT id, label, parent_id FROM winners WHERE op <> 'DELETE'
+"""

@@ -190,3 +190,43 @@ state AS (
 SELECT * FROM state WHERE NOT (deleted AND (seq IS NULL OR seq < 227023257600000000))
 """
 )
+
+# Version 1 is the mirror; version k + 1 is the state after the first k files (in
+# arrival order) that hold a valid change. Its visible rows are the mirror rows no
+# applied change touched plus one row per touched key whose newest change is an upsert.
+TABLE_VERSIONS_SQL = (
+    "WITH "
+    + CLASSIFIED_PRODUCT_LINES_SQL
+    + """, files AS (
+    SELECT DISTINCT v.file_path, o.modification_time FROM valid v JOIN staged_objects o ON o.path = v.file_path
+), ranked_files AS (
+    SELECT file_path, row_number() OVER (ORDER BY modification_time, file_path) AS fr FROM files
+), changes AS (
+    SELECT v.*, f.fr FROM valid v JOIN ranked_files f USING (file_path)
+), versions AS (
+    SELECT 0 AS fr, CAST(NULL AS VARCHAR) AS source_file
+    UNION ALL SELECT fr, file_path FROM ranked_files
+), first_touch AS (
+    SELECT id, min(fr) AS fr FROM changes GROUP BY id
+), untouched_rows AS (
+    SELECT ver.fr, count(m.id IS NULL OR ft.id IS NULL OR ft.fr > ver.fr OR NULL) AS n
+    FROM versions ver CROSS JOIN mirror_products m LEFT JOIN first_touch ft ON m.id = ft.id
+    GROUP BY ver.fr
+), winners AS (
+    SELECT ver.fr, c.id, c.op,
+        row_number() OVER (PARTITION BY ver.fr, c.id ORDER BY c.seq DESC NULLS LAST, c.file_path DESC,
+                           c.line_no DESC) AS rn
+    FROM versions ver JOIN changes c ON c.fr <= ver.fr
+), upserted AS (
+    SELECT fr, count(*) AS n FROM winners WHERE rn = 1 AND op <> 'DELETE' GROUP BY fr
+)
+SELECT CAST(ver.fr + 1 AS INTEGER) AS version, ver.source_file,
+       CAST(u.n + coalesce(w.n, 0) AS BIGINT) AS n_rows
+FROM versions ver JOIN untouched_rows u USING (fr) LEFT JOIN upserted w USING (fr)
+"""
+)
+
+PRUNE_TABLE_VERSIONS_SQL = (
+    f"WITH history AS ({TABLE_VERSIONS_SQL}) "
+    "SELECT version, n_rows FROM history WHERE version > (SELECT max(version) FROM history) - 3"
+)
