@@ -153,3 +153,18 @@ def test_notification_stream_in_several_micro_batches(spark, work_dir):
     assert brute.bag(tuple(r) for r in S.visible(store.refresh().read()).collect()) == brute.bag(
         tuple(r) for r in want.collect()
     )
+
+
+def test_notifications_drive_reads_of_the_announced_files(spark, work_dir):
+    # Deliveries made up for the test; one announces a file removed before it was read.
+    root = lay_out(work_dir, list(FILES))
+    bucket = root[: -len("/cdc-staging")]
+    names = ["cdc-staging/public_products/2026/03/02/a.jsonl", "cdc-staging/public_products/2026/03/03/c.jsonl",
+             "cdc-staging/public_products/2026/03/02/gone.jsonl", "cdc-staging/public_products/2026/03/02/a.jsonl"]
+    # The marker needs a slash before it, so the laid-out folder is announced one level up.
+    rows = [(i, T0, bytearray(json.dumps({"bucket": bucket.rsplit("/", 1)[0], "name": bucket.rsplit("/", 1)[1] + "/" + n}).encode()),
+             ("b", "OBJECT_FINALIZE", "1", "JSON_API_V1")) for i, n in enumerate(names)]
+    batch = spark.createDataFrame(rows, N.NOTIFICATION_SCHEMA)
+    resolve = N.file_reader(spark, folder="/public_products/", scheme="file://")
+    got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"]) for r in resolve(batch).collect())
+    assert got == [("a.jsonl", 1), ("a.jsonl", 2), ("a.jsonl", 3), ("c.jsonl", 1), ("c.jsonl", 2)]

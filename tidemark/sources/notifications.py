@@ -18,6 +18,8 @@ from tidemark.functions import jsonfields as J
 from tidemark.functions import paths as P
 from tidemark.functions.evaluation import evaluate_once
 from tidemark.schemas import CHANGE_SUFFIX, STAGING_MARKER, URI_SCHEME
+from tidemark.sinks import fs
+from tidemark.sources.staging import read_change_files
 
 NOTIFICATION_SCHEMA = T.StructType(
     [
@@ -137,3 +139,29 @@ def notification_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def file_reader(
+    spark: SparkSession,
+    folder: str | None = None,
+    marker: str = STAGING_MARKER,
+    suffix: str = CHANGE_SUFFIX,
+    scheme: str = URI_SCHEME,
+):
+    """A resolver from a micro-batch of deliveries to the lines of the files they announce.
+
+    The batch's distinct URIs (bounded by the trigger size, one string per file) are
+    brought to the driver, files removed since their announcement are skipped, and
+    the rest are read in one Spark read. Use it where the announced objects are
+    readable through a Hadoop file system; :func:`lines_of` serves when the lines
+    are already held in a table.
+    """
+    def resolve(batch: DataFrame) -> DataFrame:
+        uris = announced_uris(batch, marker, suffix, folder, scheme)
+        paths = [r["uri"] for r in uris.collect()]
+        present = [p for p in paths if fs.exists(spark, p)]
+        if not present:
+            return spark.createDataFrame([], "file_path string, line_no long, line string")
+        return read_change_files(spark, present, suffix)
+
+    return resolve
