@@ -39,11 +39,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df) -> str:
+    """The plan adaptive execution settled on, after running ``df``."""
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
 def test_apply_runs_without_python_or_cartesian_products(spark, data_root):
-    plan = _plan(apply.apply_changes(spark, f"{data_root}/sf0.001"))
+    plan = _final_plan(apply.apply_changes(spark, f"{data_root}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
-    assert plan.count("parseJson") == 2  # one parse per branch that reads the lines
+    # both branches need the winners; the second reuses the first one's shuffle,
+    # so each change line is parsed once
+    assert "ReusedExchange" in plan
+    assert plan.count("parseJson") == 1
 
 
 def test_parsing_parses_each_line_once(spark, data_root):

@@ -159,8 +159,12 @@ def classify(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
 
 
 def valid_changes(classified: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
-    """Valid rows of :func:`classify`: ``file_path, line_no, seq, op, <key>, <fields>``."""
-    return classified.filter(F.col("reject_reason").isNull()).select(
+    """Valid rows of :func:`classify`: ``file_path, line_no, seq, op, <key>, <fields>``.
+
+    A valid row always has its key; saying so lets later joins on the key share plans.
+    """
+    valid = F.col("reject_reason").isNull() & F.col(feed.key).isNotNull()
+    return classified.filter(valid).select(
         "file_path", "line_no", "seq", "op", *feed.target_columns
     )
 

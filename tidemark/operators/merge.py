@@ -76,10 +76,21 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: str = "id") -> Dat
     the input do not change the result.
     """
     winners = latest_per_key(changes, key)
-    survivors = anti_join_keys(target, winners, key)
+    survivors = target.join(_decided_keys(winners, key), on=key, how="left_anti").select(*target.columns)
     return survivors.unionByName(upserts(winners, target.columns))
 
 
+def _decided_keys(winners: DataFrame, key: str) -> DataFrame:
+    """The keys of ``winners``, read through their winning change type.
+
+    Taking the keys from the same aggregate as the upserts (rather than a plain
+    DISTINCT, to which Catalyst would otherwise reduce it) keeps both branches'
+    shuffles identical, so Spark runs the shuffle of the parsed changes once and
+    reuses it: every change line is read and parsed once per apply.
+    """
+    return winners.filter(F.col("op").isNotNull()).select(key)
+
+
 def apply_literal(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """Target after a batch by the plain formula: remove touched keys, append every upsert.
 

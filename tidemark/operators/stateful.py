@@ -67,7 +67,9 @@ def apply_with_state(state: DataFrame, changes: DataFrame, key: str = "id") -> D
     """State after one batch: a key changes only when the batch's winner beats its stored change."""
     columns = [c for c in state.columns if c not in STATE_COLUMNS]
     incoming = _as_state(latest_per_key(changes, key), columns)
-    touched = incoming.select(key)
+    # Keys read through a winner field, not a bare DISTINCT, so that every use of the
+    # batch shares one shuffle of the parsed changes (see merge._decided_keys).
+    touched = incoming.filter(F.col("change_file").isNotNull()).select(key)
     untouched = state.join(touched, on=key, how="left_anti")
     stored_changes = state.join(touched, on=key, how="left_semi").filter(
         F.col("change_file").isNotNull()
