@@ -20,6 +20,7 @@ from tidemark.session import scratch_dir
 from tidemark.sinks.partitioned import PartitionedTarget
 from tidemark.sinks.snapshots import SnapshotStore
 from tidemark.sources import tables
+from tidemark.streaming.apply import commit_batch
 
 
 def _mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +98,7 @@ def catch_up(
         M.batch_counts(valid, "file_path", feed.key).write.mode("overwrite").parquet(f"{work_dir}/report")
         if valid.isEmpty():
             return None
-        new_state = S.apply_with_state(store.read(), valid, feed.key)
-        return store.commit(new_state, source="catch-up", count_where="NOT deleted")
+        return commit_batch(store, valid, feed.key, source="catch-up")
     finally:
         valid.unpersist()
 

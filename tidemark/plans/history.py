@@ -22,8 +22,9 @@ from tidemark.plans.apply import APPLY_CHANGES_SQL
 from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
-from tidemark.sinks.snapshots import SnapshotStore
+from tidemark.sinks.snapshots import BucketedStore, SnapshotStore
 from tidemark.sources import staging, tables
+from tidemark.streaming.apply import commit_batch
 
 # Tombstones older than this seq (2026-03-16 00:00 UTC in the capture's clock) may be dropped.
 TOMBSTONE_SEQ_BELOW = 227023257600000000
@@ -43,8 +44,12 @@ def _parsed_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Key range per stored bucket: each per-file commit rewrites only the buckets its keys fall in.
+BUCKET_WIDTH = 1_000_000
+
+
 def _store(spark: SparkSession, work: str) -> SnapshotStore:
-    return SnapshotStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema))
+    return BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", BUCKET_WIDTH)
 
 
 def _files_in_arrival_order(changes: DataFrame, objects: DataFrame) -> list[str]:
@@ -64,8 +69,7 @@ def apply_files(
     for path in files:
         batch = changes.filter(F.col("file_path") == F.lit(path))
         for _ in range(times):
-            new_state = S.apply_with_state(store.read(), batch, PRODUCTS.key)
-            store.commit(new_state, source=path, count_where="NOT deleted")
+            commit_batch(store, batch, PRODUCTS.key, source=path)
 
 
 def build_history(spark: SparkSession, tables_dir: str, work: str) -> SnapshotStore:
@@ -133,8 +137,7 @@ def tombstone_compaction(
     work = work_dir or scratch_dir(spark, "compaction")
     store = _store(spark, work)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
-    state = S.apply_with_state(store.read(), _parsed_table(spark, tables_dir, work), PRODUCTS.key)
-    store.commit(state, source="all changes", count_where="NOT deleted")
+    commit_batch(store, _parsed_table(spark, tables_dir, work), PRODUCTS.key, source="all changes")
     store.commit(S.compact_tombstones(store.read(), seq_below), source="compaction", count_where="NOT deleted")
     return store.read().select(*TARGET_COLUMNS, "seq", "deleted")
 
