@@ -59,7 +59,7 @@ def test_classify_hand_made_cases(spark):
         assert brute.classify(line)[0] == reason, line
 
 
-def test_conversions_match_reference_instants(spark):
+def test_conversions_give_the_same_instants_and_values(spark):
     rows = [(P, i + 1, line) for i, (line, _) in enumerate(CASES)]
     valid = {r["line_no"]: r for r in E.valid_changes(E.classify(lines_frame(spark, rows))).collect()}
     assert valid[1]["price"] == 55.55 and valid[2]["price"] == 55.55

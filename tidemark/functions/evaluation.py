@@ -10,8 +10,8 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     """``df`` unchanged, with its columns computed once per row before any later filter.
 
     Catalyst pushes a filter below the projection that defines the columns it tests,
-    substituting their expressions; when those parse JSON, every reference in the
-    filter parses the line again, and the projection above parses it once more.
+    substituting their expressions; when those parse JSON, every use of a column in
+    the filter parses the line again, and the projection above parses it once more.
     Passing each row through a one-element ``inline`` (a Generate node) keeps
     predicates on these columns above it, so the expressions run exactly once.
     Filters on columns that reach the scan untouched are still pushed down.

@@ -23,7 +23,9 @@ def literal_by_file(target: DataFrame, changes: DataFrame, file_order: DataFrame
     Files missing from ``file_order`` are never applied.
     """
     ranked = changes.filter(F.col(key) != 0).join(file_order, on="file_path", how="inner")
-    last = ranked.groupBy(key).agg(F.max("file_rank").alias("last_rank"))
-    final_upserts = ranked.join(last, on=key, how="inner").filter(F.col("file_rank") == F.col("last_rank"))
+    last = ranked.groupBy(key).agg(F.max("file_rank").alias("file_rank"))
+    # Joining on (key, file) rather than the key alone spreads a hot key's changes
+    # over its files, and keeps only the rows of its last file.
+    final_upserts = ranked.join(last, on=[key, "file_rank"], how="inner")
     survivors = anti_join_keys(target, last, key)
     return survivors.unionByName(upserts(final_upserts, target.columns))

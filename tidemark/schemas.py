@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -102,10 +102,3 @@ CATEGORIES = Feed(
     key="id",
     fields=(("label", TEXT), ("parent_id", INTEGER)),
 )
-
-
-@dataclass(frozen=True)
-class Clock:
-    """A pinned 'now', so that writes stamped with the current time are reproducible."""
-
-    iso_utc: str = field(default="2026-03-30T00:00:00Z")
