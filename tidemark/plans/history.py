@@ -64,12 +64,19 @@ def apply_files(
     """Apply each file's valid changes as one batch, in the given order; one version per apply.
 
     ``times`` > 1 applies every batch again right after it, as a replay after a failed
-    acknowledgement would.
+    acknowledgement would. For a bucketed store, the buckets each file touches are
+    found once for all files (one pair per file and bucket).
     """
+    by_file: dict[str, list[int]] = {}
+    if isinstance(store, BucketedStore):
+        pairs = changes.select("file_path", store.bucket_of(F.col(PRODUCTS.key)).alias("b")).distinct()
+        for r in pairs.collect():
+            by_file.setdefault(r["file_path"], []).append(r["b"])
     for path in files:
         batch = changes.filter(F.col("file_path") == F.lit(path))
+        buckets = sorted(by_file.get(path, [])) if by_file else None
         for _ in range(times):
-            commit_batch(store, batch, PRODUCTS.key, source=path)
+            commit_batch(store, batch, PRODUCTS.key, source=path, buckets=buckets)
 
 
 def build_history(spark: SparkSession, tables_dir: str, work: str) -> SnapshotStore:

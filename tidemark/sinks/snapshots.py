@@ -224,27 +224,40 @@ class BucketedStore(SnapshotStore):
     def _bucket_name(part: str) -> str:
         return part.rsplit("/", 1)[-1][len("bucket="):]
 
-    def _write_buckets(self, rows: DataFrame, version: int, count_where: str | None) -> dict[str, tuple[str, int]]:
-        """Write ``rows`` by bucket under version ``version``: ``{bucket: (folder, counted rows)}``."""
+    def _write_buckets(
+        self, rows: DataFrame, version: int, count_where: str | None, buckets: list[int] | None = None
+    ) -> dict[str, tuple[str, int]]:
+        """Write ``rows`` by bucket under version ``version``: ``{bucket: (folder, counted rows)}``.
+
+        When the buckets are known in advance, their row counts are gathered while
+        writing (one observed metric per bucket); otherwise the written folder is
+        counted by bucket afterwards.
+        """
         path = self._data_path(version)
-        counted = F.count_if(F.expr(count_where)) if count_where else F.count(F.lit(1))
-        (
-            rows.select(*self.schema.fieldNames(), self.bucket_of(F.col(self.key)).alias("bucket"))
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
-        written = {}
-        if fs.exists(self.spark, path):
+        counted_rows = F.expr(count_where) if count_where else F.lit(True)
+        bucket = self.bucket_of(F.col(self.key))
+        out = rows.select(*self.schema.fieldNames(), bucket.alias("bucket"))
+        counts: dict[str, int] = {}
+        obs = None
+        if buckets is not None:
+            obs = Observation(f"buckets_{version}_{uuid.uuid4().hex[:8]}")
+            metrics = [F.count_if((F.col("bucket") == F.lit(b)) & counted_rows).alias(f"b{i}") for i, b in enumerate(buckets)]
+            out = out.observe(obs, *(metrics or [F.count(F.lit(1)).alias("n")]))
+        out.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        if obs is not None:
+            got = obs.get
+            counts = {str(b): got[f"b{i}"] for i, b in enumerate(buckets)}
+        elif fs.exists(self.spark, path):
             per_bucket = self.spark.read.parquet(path).groupBy(F.col("bucket").cast("string").alias("b")).agg(
-                counted.alias("n")
+                F.count_if(counted_rows).alias("n")
             )
             counts = {("__HIVE_DEFAULT_PARTITION__" if r["b"] is None else r["b"]): r["n"] for r in per_bucket.collect()}
-            for folder in fs.list_dir(self.spark, path):
-                name = folder.rsplit("/", 1)[-1]
-                if name.startswith("bucket="):
-                    bucket = name[len("bucket="):]
-                    written[bucket] = (folder, counts.get(bucket, 0))
+        written = {}
+        for folder in fs.list_dir(self.spark, path):
+            name = folder.rsplit("/", 1)[-1]
+            if name.startswith("bucket="):
+                b = name[len("bucket="):]
+                written[b] = (folder, counts.get(b, 0))
         return written
 
     def commit(self, rows: DataFrame, *, batch_id=None, source=None, append=False, count_where=None) -> int:
@@ -285,7 +298,7 @@ class BucketedStore(SnapshotStore):
         previous = log[-1] if log else {"parts": [], "bucket_rows": {}}
         kept_parts = [p for p in previous["parts"] if self._bucket_name(p) not in replaced]
         counts = {b: n for b, n in previous.get("bucket_rows", {}).items() if b not in replaced}
-        written = self._write_buckets(rows, version, count_where)
+        written = self._write_buckets(rows, version, count_where, buckets)
         for bucket, (folder, n) in written.items():
             kept_parts.append(folder)
             counts[bucket] = n
