@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tidemark.operators import capture as X
 from tidemark.operators import envelope as E

@@ -60,8 +60,3 @@ def wall_clock_as_utc(spark: SparkSession, ts_ntz: Column) -> Column:
     """
     zone = spark.conf.get("spark.sql.session.timeZone")
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts_ntz).cast("timestamp")
-
-
-def timestamp_literal(iso_utc: str) -> Column:
-    """A TIMESTAMP literal from ISO-8601 text with an offset."""
-    return F.lit(iso_utc).cast("timestamp")

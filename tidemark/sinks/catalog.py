@@ -37,10 +37,6 @@ def namespaces(spark: SparkSession, catalog: str, name: str) -> DataFrame:
     return listed.filter(listed["namespace"] == name).select("namespace")
 
 
-def table_exists(spark: SparkSession, parts: Sequence[str]) -> bool:
-    return spark.catalog.tableExists(".".join(parts))
-
-
 def create_table(
     spark: SparkSession,
     parts: Sequence[str],
