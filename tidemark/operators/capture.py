@@ -152,12 +152,12 @@ def capture_latency(lines: DataFrame, objects: DataFrame) -> DataFrame:
     ``source_timestamp`` (ISO-8601 with ``Z`` or an offset), in seconds. Lines whose
     timestamp is missing or unreadable are not counted; files with none give no row.
     """
-    v = J.parse_object(F.col("line"))
-    x = J.get(v, "$.source_timestamp")
-    stamp = C.iso_to_instant(J.as_string(x, J.json_type(x)), C.ISO_INSTANT_WITH_ZONE)
-    stamped = evaluate_once(lines.select("file_path", stamp.alias("source_ts"))).filter(
-        F.col("source_ts").isNotNull()
-    )
+    parsed = lines.select("file_path", J.parse_object(F.col("line")).alias("__v"))
+    field = parsed.select("file_path", J.get(F.col("__v"), "$.source_timestamp").alias("__x"))
+    text = field.select("file_path", J.as_string(F.col("__x"), J.json_type(F.col("__x"))).alias("__s"))
+    stamped = evaluate_once(
+        text.select("file_path", C.iso_to_instant(F.col("__s"), C.ISO_INSTANT_WITH_ZONE).alias("source_ts"))
+    ).filter(F.col("source_ts").isNotNull())
     listed = objects.select(F.col("path").alias("file_path"), "modification_time")
     lag = (F.unix_micros("modification_time") - F.unix_micros("source_ts")) / F.lit(1_000_000.0)
     return (

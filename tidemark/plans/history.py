@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import history as H
 from tidemark.operators import stateful as S
 from tidemark.plans.apply import APPLY_CHANGES_SQL
-from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events
+from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parsed_changes_table
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sinks.snapshots import BucketedStore, SnapshotStore
@@ -38,12 +38,6 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "staged_objects")
 
 
-def _parsed_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    path = f"{work}/changes"
-    parse_change_events(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # Key range per stored bucket: each per-file commit rewrites only the buckets its keys fall in.
 BUCKET_WIDTH = 1_000_000
 
@@ -83,7 +77,7 @@ def build_history(spark: SparkSession, tables_dir: str, work: str) -> SnapshotSt
     """Version 1 is the mirror; then one version per product file with a valid change, in arrival order."""
     store = _store(spark, work)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
-    changes = _parsed_table(spark, tables_dir, work)
+    changes = parsed_changes_table(spark, tables_dir, work)
     apply_files(store, changes, _files_in_arrival_order(changes, _objects(spark, tables_dir)))
     return store
 
@@ -93,7 +87,7 @@ def ignore_stale_events(spark: SparkSession, tables_dir: str, work_dir: str | No
     work = work_dir or scratch_dir(spark, "stale-safe")
     store = _store(spark, work)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
-    changes = _parsed_table(spark, tables_dir, work)
+    changes = parsed_changes_table(spark, tables_dir, work)
     files = [r["file_path"] for r in changes.select("file_path").distinct().orderBy(F.desc("file_path")).collect()]
     apply_files(store, changes, files)
     return S.visible(store.read())
@@ -104,14 +98,14 @@ def replay_failed_batch(spark: SparkSession, tables_dir: str, work_dir: str | No
     work = work_dir or scratch_dir(spark, "replay")
     store = _store(spark, work)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
-    changes = _parsed_table(spark, tables_dir, work)
+    changes = parsed_changes_table(spark, tables_dir, work)
     apply_files(store, changes, _files_in_arrival_order(changes, _objects(spark, tables_dir)), times=2)
     return S.visible(store.read())
 
 
-def literal_batches_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+def literal_batches_apply(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each product file as its own plain-formula batch in arrival order; the last commit wins."""
-    changes = parse_change_events(spark, tables_dir)
+    changes = parsed_changes_table(spark, tables_dir, work_dir or scratch_dir(spark, "literal-batches"))
     order = staging.arrival_order(_objects(spark, tables_dir))
     return H.literal_by_file(_mirror(spark, tables_dir), changes, order)
 
@@ -144,7 +138,7 @@ def tombstone_compaction(
     work = work_dir or scratch_dir(spark, "compaction")
     store = _store(spark, work)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
-    commit_batch(store, _parsed_table(spark, tables_dir, work), PRODUCTS.key, source="all changes")
+    commit_batch(store, parsed_changes_table(spark, tables_dir, work), PRODUCTS.key, source="all changes")
     store.commit(S.compact_tombstones(store.read(), seq_below), source="compaction", count_where="NOT deleted")
     return store.read().select(*TARGET_COLUMNS, "seq", "deleted")
 

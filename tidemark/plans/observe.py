@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import capture as X
 from tidemark.operators import envelope as E
-from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events
+from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events, parsed_changes_table
+from tidemark.session import scratch_dir
 from tidemark.schemas import PRODUCTS, STAGING_MARKER, URI_SCHEME
 from tidemark.sources import staging, tables
 
@@ -43,9 +44,9 @@ def capture_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.capture_latency(lines, _objects(spark, tables_dir))
 
 
-def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Valid changes staged after a newer change to the same key had landed in an earlier file."""
-    changes = parse_change_events(spark, tables_dir)
+    changes = parsed_changes_table(spark, tables_dir, work_dir or scratch_dir(spark, "late-changes"))
     order = staging.arrival_order(_objects(spark, tables_dir))
     return X.late_changes(changes, order)
 
@@ -107,9 +108,9 @@ WHERE r.seq < h.newer_seq
 )
 
 
-def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10, work_dir: str | None = None) -> DataFrame:
     """The keys with the most valid changes and their share of the log (a skew report)."""
-    return X.hot_keys(parse_change_events(spark, tables_dir), k)
+    return X.hot_keys(parsed_changes_table(spark, tables_dir, work_dir or scratch_dir(spark, "hot-keys")), k)
 
 
 HOT_KEYS_SQL = (

@@ -22,6 +22,17 @@ def parse_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.parse_changes(_lines(spark, tables_dir), PRODUCTS)
 
 
+def parsed_changes_table(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """The valid product changes, parsed once and written to ``<work_dir>/changes``, read back.
+
+    For jobs that use the changes in several branches: the lines are parsed once,
+    and the written table cuts the lineage back to the raw lines.
+    """
+    path = f"{work_dir}/changes"
+    parse_change_events(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def reject_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every product line that fails validation, with the first reason that applies."""
     return E.reject_changes(_lines(spark, tables_dir), PRODUCTS)
