@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import envelope as E
 from tidemark.schemas import PRODUCTS, STAGING_MARKER
+from tidemark.session import scratch_dir
 from tidemark.sources import tables
 
 
@@ -33,9 +34,15 @@ def parsed_changes_table(spark: SparkSession, tables_dir: str, work_dir: str) ->
     return spark.read.parquet(path)
 
 
-def reject_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every product line that fails validation, with the first reason that applies."""
-    return E.reject_changes(_lines(spark, tables_dir), PRODUCTS)
+def reject_bad_records(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every product line that fails validation, with the first reason that applies.
+
+    The lines are written to a quarantine table (``<work_dir>/quarantine``), which is
+    what is returned.
+    """
+    quarantine = f"{work_dir or scratch_dir(spark, 'rejects')}/quarantine"
+    E.reject_changes(_lines(spark, tables_dir), PRODUCTS).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def json_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +78,7 @@ def to_utc_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected product lines counted per staged file and reason."""
-    return E.reject_counts(reject_bad_records(spark, tables_dir))
+    return E.reject_counts(E.reject_changes(_lines(spark, tables_dir), PRODUCTS))
 
 
 def route_changes_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
