@@ -20,11 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above this bit
 
 
 def rank_rows(df: DataFrame, key_cols: Sequence[str], order: Sequence[Column], name: str = "pos") -> DataFrame:
     """``df`` with ``name`` = RANK() in ``order`` (which must sort by exactly ``key_cols``)."""
+    checkpoint_root(df.sparkSession)
     counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__n"))
     numbered = counts.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("__mid"), _ROW_BITS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import paths as P
+from tidemark.operators import ranking
 from tidemark.schemas import CHANGE_SUFFIX, STAGING_MARKER
 
 
@@ -52,14 +53,16 @@ def newest(objects: DataFrame, k: int = 5, marker: str = STAGING_MARKER, suffix:
 def arrival_order(objects: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """``file_path, file_rank``: files in ascending (modification_time, path) order, ranked from 1.
 
-    With ``files``, only those paths (a ``file_path`` column) are ranked. The window
-    has no partition, so it runs in one task: it holds one row per file, metadata only.
+    With ``files``, only those paths (a ``file_path`` column) are ranked. Paths are
+    unique, so the rank is a row number; it is computed per range partition plus
+    offsets, so a listing of millions of files is never ranked in one task.
     """
     listed = objects.select(F.col("path").alias("file_path"), "modification_time")
     if files is not None:
         listed = listed.join(files.select("file_path").distinct(), on="file_path", how="left_semi")
-    rank = F.row_number().over(Window.orderBy("modification_time", "file_path"))
-    return listed.select("file_path", rank.alias("file_rank"))
+    order = [F.col("modification_time").asc(), F.col("file_path").asc()]
+    ranked = ranking.rank_rows(listed, ["modification_time", "file_path"], order, "file_rank")
+    return ranked.select("file_path", F.col("file_rank").cast("int").alias("file_rank"))
 
 
 def _numbered(files: DataFrame) -> DataFrame:
