@@ -105,3 +105,16 @@ def test_bucketed_store_rewrites_only_touched_buckets(spark, work_dir):
     assert sorted(r["id"] for r in store.read_buckets([1]).collect()) == [12]
     store.prune(keep=1)
     assert sorted(r["id"] or -1 for r in store.read().collect()) == [-1, 1, 12]
+
+
+def test_a_version_without_its_commit_record_is_never_read(spark, work_dir):
+    store = SnapshotStore(spark, f"{work_dir}/c", TARGET_SCHEMA)
+    store.commit(frame(spark, [(1, "a", 1.0, T0)]))
+    # A crash after writing version 2's data but before publishing its commit record.
+    frame(spark, [(2, "half", 2.0, T0)]).write.parquet(f"{work_dir}/c/data/v=00000002")
+    reader = SnapshotStore(spark, f"{work_dir}/c", TARGET_SCHEMA)
+    assert reader.latest_version() == 1
+    assert [r["id"] for r in reader.read().collect()] == [1]
+    # The retry writes version 2 again, replacing the orphaned folder.
+    assert reader.commit(frame(spark, [(3, "c", 3.0, T0)])) == 2
+    assert [r["id"] for r in SnapshotStore(spark, f"{work_dir}/c", TARGET_SCHEMA).read().collect()] == [3]
