@@ -118,3 +118,14 @@ def test_a_version_without_its_commit_record_is_never_read(spark, work_dir):
     # The retry writes version 2 again, replacing the orphaned folder.
     assert reader.commit(frame(spark, [(3, "c", 3.0, T0)])) == 2
     assert [r["id"] for r in SnapshotStore(spark, f"{work_dir}/c", TARGET_SCHEMA).read().collect()] == [3]
+
+
+def test_partitioned_target_when_every_touched_bucket_empties(spark, work_dir):
+    target = PartitionedTarget(spark, f"{work_dir}/q", TARGET_COLUMNS, width=10)
+    target.create(frame(spark, [(1, "a", 1.0, T0), (25, "b", 1.0, T0)]))
+    line = '{"source_metadata":{"change_type":"DELETE","seq":1},"payload":{"id":1}}'
+    lines = spark.createDataFrame(
+        [("gs://b/cdc-staging/public_products/f.jsonl", 1, line)], "file_path string, line_no long, line string"
+    )
+    assert target.apply(E.parse_changes(lines)) == [0]
+    assert [r["id"] for r in target.read().collect()] == [25]

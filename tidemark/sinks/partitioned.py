@@ -66,13 +66,15 @@ class PartitionedTarget:
         new_rows = apply_changes(current, changes, self.key)
         stage = f"{self.root}.staging-{uuid.uuid4().hex[:12]}"
         self._write(new_rows, stage, "errorifexists")
-        staged = self.spark.read.option("basePath", stage).parquet(stage)
-        written_buckets = staged.select("bucket").distinct()
-        emptied = [
-            r["bucket"]
-            for r in touched.join(written_buckets, on="bucket", how="left_anti").collect()
-        ]
-        self._write(staged.select(*self.columns), self.root, "overwrite")
+        written = {
+            p.rsplit("/", 1)[-1][len("bucket="):]
+            for p in fs.list_dir(self.spark, stage)
+            if p.rsplit("/", 1)[-1].startswith("bucket=")
+        }
+        emptied = sorted(r["bucket"] for r in touched.collect() if str(r["bucket"]) not in written)
+        if written:
+            staged = self.spark.read.option("basePath", stage).parquet(stage)
+            self._write(staged.select(*self.columns), self.root, "overwrite")
         for bucket in emptied:
             fs.delete(self.spark, f"{self.root}/bucket={bucket}")
         fs.delete(self.spark, stage)
