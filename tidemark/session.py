@@ -34,8 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``).
-    Only where neither is set, as in a local test session, a fresh local folder is
-    created and registered.
+    Only where neither is set and the session runs in local mode, as in a test, a
+    fresh local folder is created and registered; on a cluster an unset folder is an
+    error, since a machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 
