@@ -168,3 +168,15 @@ def test_notifications_drive_reads_of_the_announced_files(spark, work_dir):
     resolve = N.file_reader(spark, folder="/public_products/", scheme="file://")
     got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"]) for r in resolve(batch).collect())
     assert got == [("a.jsonl", 1), ("a.jsonl", 2), ("a.jsonl", 3), ("c.jsonl", 1), ("c.jsonl", 2)]
+
+
+def test_a_new_stream_on_an_existing_mirror_is_not_taken_for_a_replay(spark, work_dir):
+    first = lay_out(f"{work_dir}/one", ["public_products/2026/03/02/a.jsonl"])
+    second = lay_out(f"{work_dir}/two", ["public_products/2026/03/03/c.jsonl"])
+    store = SnapshotStore(spark, f"{work_dir}/mirror", S.state_schema(TARGET_SCHEMA))
+    store.commit(S.initial_state(spark.createDataFrame(BASE, TARGET_SCHEMA)), source="initial")
+    for root, name in ((first, "one"), (second, "two")):
+        run_to_end(staging.change_file_stream(spark, root), ApplyBatch(store), f"{work_dir}/checkpoint-{name}")
+    got = brute.bag(tuple(r) for r in S.visible(store.refresh().read()).collect())
+    assert (1, "one-b", None, dt.datetime(2026, 3, 3, 1, 2, 3, 500000)) in got
+    assert store.latest_version() == 3

@@ -89,9 +89,12 @@ class SnapshotStore:
         log = self._log()
         return log[-1]["version"] if log else 0
 
-    def last_batch_id(self) -> int | None:
-        log = self._log()
-        return log[-1]["batch_id"] if log else None
+    def last_batch_id(self, source: str | None = None) -> int | None:
+        """Batch id of the newest commit, or of the newest commit made by ``source``."""
+        for record in reversed(self._log()):
+            if source is None or record.get("source") == source:
+                return record["batch_id"]
+        return None
 
     def versions(self) -> DataFrame:
         """``version, batch_id, source, n_rows, committed_at`` of every retained version."""
