@@ -1,5 +1,5 @@
-"""DataFrame-to-DataFrame building blocks: parse and validate, merge, state, capture."""
+"""DataFrame-to-DataFrame building blocks: parse and validate, merge, state, capture, history, DML, ranking."""
 
-from tidemark.operators import envelope, merge, stateful
+from tidemark.operators import capture, dml, envelope, history, merge, ranking, stateful
 
-__all__ = ["envelope", "merge", "stateful"]
+__all__ = ["capture", "dml", "envelope", "history", "merge", "ranking", "stateful"]

@@ -1,5 +1,5 @@
-"""Writers: versioned snapshot store, partitioned target, change-log files, catalog tables."""
+"""Writers: versioned snapshot stores, partitioned target, change-log files, catalog tables."""
 
-from tidemark.sinks import changelog, fs, partitioned, snapshots
+from tidemark.sinks import catalog, changelog, fs, partitioned, snapshots
 
-__all__ = ["changelog", "fs", "partitioned", "snapshots"]
+__all__ = ["catalog", "changelog", "fs", "partitioned", "snapshots"]

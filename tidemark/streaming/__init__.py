@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep a versioned mirror in step, one commit per micro-batch."""
 
-from tidemark.streaming import apply
+from tidemark.streaming import apply, mirrors
 
-__all__ = ["apply"]
+__all__ = ["apply", "mirrors"]
