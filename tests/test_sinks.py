@@ -2,6 +2,8 @@ import datetime as dt
 import os
 
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import capture as X
 from tidemark.operators import envelope as E
 from tidemark.sinks import fs
@@ -129,3 +131,16 @@ def test_partitioned_target_when_every_touched_bucket_empties(spark, work_dir):
     )
     assert target.apply(E.parse_changes(lines)) == [0]
     assert [r["id"] for r in target.read().collect()] == [25]
+
+
+def test_hash_buckets_spread_clustered_keys_and_keep_results(spark, work_dir):
+    rows = [(k, f"n{k}", 1.0, T0) for k in range(1000, 1064)] + [(None, "nokey", 0.0, T0)]
+    store = BucketedStore(spark, f"{work_dir}/h", TARGET_SCHEMA, "id", hash_buckets=8)
+    store.commit(frame(spark, rows))
+    per_bucket = store.read().groupBy(store.bucket_of(F.col("id")).alias("b")).count().collect()
+    assert len([r for r in per_bucket if r["b"] is not None]) == 8
+    touched = [r["b"] for r in frame(spark, [(1001, "x", 2.0, T0)]).select(store.bucket_of(F.col("id")).alias("b")).collect()]
+    keep = store.read_buckets(touched).filter(F.col("id") != 1001)
+    store.commit_buckets(keep.unionByName(frame(spark, [(1001, "x", 2.0, T0)])), touched)
+    got = {r["id"]: r["name"] for r in store.read().collect()}
+    assert len(got) == 65 and got[1001] == "x" and got[1063] == "n1063" and got[None] == "nokey"

@@ -67,10 +67,10 @@ def expected(spark, root):
     return brute.bag(tuple(r) for r in M.apply_changes(target, E.parse_changes(lines)).collect())
 
 
-@pytest.mark.parametrize("bucket_width", [None, 4])
-def test_stream_of_files_equals_one_batch(spark, work_dir, bucket_width):
+@pytest.mark.parametrize("buckets", [{}, {"bucket_width": 4}, {"hash_buckets": 3}])
+def test_stream_of_files_equals_one_batch(spark, work_dir, buckets):
     root = lay_out(work_dir, list(FILES))
-    mirror = StagedFilesMirror(spark, root, f"{work_dir}/job", max_files_per_trigger=1, bucket_width=bucket_width)
+    mirror = StagedFilesMirror(spark, root, f"{work_dir}/job", max_files_per_trigger=1, **buckets)
     mirror.initialize(spark.createDataFrame(BASE, TARGET_SCHEMA))
     mirror.run()
     got = brute.bag(tuple(r) for r in mirror.rows().collect())

@@ -208,19 +208,37 @@ class SnapshotStore:
 class BucketedStore(SnapshotStore):
     """A :class:`SnapshotStore` whose versions are made of one folder per key bucket.
 
-    ``bucket = floor(key / width)``. A commit of a batch rewrites only the buckets
-    its keys fall in: the new version lists the new folders of those buckets plus
-    the unchanged folders of all others, so its cost follows the touched buckets,
-    not the table, while readers still switch versions atomically through the
-    commit record. A bucket left with no row is simply no longer listed.
+    By default ``bucket = floor(key / width)``: neighbouring keys share a bucket, so
+    batches of new, increasing keys touch few buckets. With ``hash_buckets = n``,
+    ``bucket = xxhash64(key) mod n`` instead: buckets hold about equal shares of the
+    rows however the keys cluster, at the price of batches touching more buckets.
+    Rows with a NULL key sit in their own bucket either way.
+
+    A commit of a batch rewrites only the buckets its keys fall in: the new version
+    lists the new folders of those buckets plus the unchanged folders of all others,
+    so its cost follows the touched buckets, not the table, while readers still
+    switch versions atomically through the commit record. A bucket left with no row
+    is simply no longer listed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "id", width: int = 1_000_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: str = "id",
+        width: int = 1_000_000,
+        hash_buckets: int | None = None,
+    ):
         super().__init__(spark, root, schema)
         self.key = key
         self.width = width
+        self.hash_buckets = hash_buckets
 
     def bucket_of(self, key: Column) -> Column:
+        if self.hash_buckets:
+            hashed = F.pmod(F.xxhash64(key), F.lit(self.hash_buckets)).cast("long")
+            return F.when(key.isNotNull(), hashed)
         return F.floor(key / F.lit(self.width)).cast("long")
 
     @staticmethod
