@@ -77,6 +77,7 @@ def stream_apply_notified_files(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     bucket_width: int = 1_000_000,
+    read_files: bool = False,
 ) -> DataFrame:
     """Flagship streaming job: follow notifications, read announced files, keep the mirror in step.
 
@@ -86,15 +87,23 @@ def stream_apply_notified_files(
     valid changes merged into a new version that rewrites only the touched buckets.
     Re-announced files and repeated deliveries change nothing. Returns the visible
     rows of the last version.
+
+    By default the announced files' lines are looked up in ``change_lines``, the
+    table of staged lines; with ``read_files`` the announced objects themselves are
+    read (only the micro-batch's URIs reach the driver), as a deployment over a real
+    bucket does.
     """
     work = work_dir or scratch_dir(spark, "notified-apply")
     store = BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", bucket_width)
     mirror = tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
     store.commit(S.initial_state(mirror), source="initial", count_where="NOT deleted")
-    staged_lines = tables.change_lines(spark, tables_dir)
+    if read_files:
+        resolve = N.file_reader(spark, folder=PRODUCTS.folder)
+    else:
+        staged_lines = tables.change_lines(spark, tables_dir)
 
-    def resolve(batch: DataFrame) -> DataFrame:
-        return N.lines_of(staged_lines, N.announced_uris(batch, folder=PRODUCTS.folder))
+        def resolve(batch: DataFrame) -> DataFrame:
+            return N.lines_of(staged_lines, N.announced_uris(batch, folder=PRODUCTS.folder))
 
     apply = ApplyBatch(
         store,
