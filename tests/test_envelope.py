@@ -161,3 +161,11 @@ def test_source_tables_reads_the_folder_after_the_last_marker(spark):
     ]
     got = [tuple(r) for r in E.source_tables(lines_frame(spark, rows), "/cdc-staging/").collect()]
     assert got == [("gs://b/cdc-staging/cdc-staging/public_categories/x.jsonl", 1, "public_categories")]
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    # A made-up line whose payload names the price twice.
+    text = '{"source_metadata":{"change_type":"UPDATE","seq":1},"payload":{"id":3,"price":1.5,"price":"2.5"}}'
+    got = E.valid_changes(E.classify(lines_frame(spark, [(P, 1, text)]))).collect()
+    assert [(r["id"], r["price"]) for r in got] == [(3, 2.5)]
+    assert brute.classify(text)[1]["price"] == 2.5

@@ -17,6 +17,9 @@ first reason that applies:
 
 A DELETE is checked on its key only and carries NULL fields. Absent fields are
 NULL and fields outside the feed's schema vanish, so an upsert replaces a whole row.
+An object with a repeated key keeps the key's last value when the session sets
+``spark.sql.variant.allowDuplicateKeys`` (as :data:`tidemark.session.DEFAULT_CONF`
+does); otherwise it counts as ``malformed_json``.
 """
 
 from __future__ import annotations
