@@ -161,6 +161,15 @@ def classify(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
     )
 
 
+def keep_rejected_text(classified: DataFrame) -> DataFrame:
+    """``classified`` with the raw ``line`` kept only on rejected rows.
+
+    Valid rows are fully described by their typed columns; dropping their text
+    before a classification is stored or cached keeps it small next to the input.
+    """
+    return classified.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+
+
 def valid_changes(classified: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
     """Valid rows of :func:`classify`: ``file_path, line_no, seq, op, <key>, <fields>``.
 

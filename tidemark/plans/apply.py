@@ -86,11 +86,12 @@ def catch_up(
     """Apply every line of ``lines`` as one batch to ``store``; returns the new version, if any.
 
     The classified lines are written once to ``work_dir`` (cutting the lineage, so a
-    lost executor never re-reads and re-parses the raw files) and read back for the
-    four outputs: quarantine, batch report, emptiness test and the merge.
+    lost executor never re-reads and re-parses the raw files; raw text is kept for
+    rejected lines only) and read back for the four outputs: quarantine, batch
+    report, emptiness test and the merge.
     """
     classified_path = f"{work_dir}/classified"
-    E.classify(E.feed_lines(lines, feed), feed).write.parquet(classified_path)
+    E.keep_rejected_text(E.classify(E.feed_lines(lines, feed), feed)).write.parquet(classified_path)
     classified = spark.read.parquet(classified_path)
     E.rejected_lines(classified).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     valid = E.valid_changes(classified, feed).persist(StorageLevel.MEMORY_AND_DISK)
