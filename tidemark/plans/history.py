@@ -212,10 +212,13 @@ TABLE_VERSIONS_SQL = (
     UNION ALL SELECT fr, file_path FROM ranked_files
 ), first_touch AS (
     SELECT id, min(fr) AS fr FROM changes GROUP BY id
+), first_touched_rows AS (
+    SELECT ft.fr, count(*) AS n FROM mirror_products m JOIN first_touch ft ON m.id = ft.id GROUP BY ft.fr
 ), untouched_rows AS (
-    SELECT ver.fr, count(m.id IS NULL OR ft.id IS NULL OR ft.fr > ver.fr OR NULL) AS n
-    FROM versions ver CROSS JOIN mirror_products m LEFT JOIN first_touch ft ON m.id = ft.id
-    GROUP BY ver.fr
+    SELECT ver.fr,
+        (SELECT count(*) FROM mirror_products)
+        - coalesce(sum(t.n) OVER (ORDER BY ver.fr ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS n
+    FROM versions ver LEFT JOIN first_touched_rows t USING (fr)
 ), winners AS (
     SELECT ver.fr, c.id, c.op,
         row_number() OVER (PARTITION BY ver.fr, c.id ORDER BY c.seq DESC NULLS LAST, c.file_path DESC,
