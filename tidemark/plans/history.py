@@ -4,9 +4,10 @@ micro-batch does, and inspect the resulting table history.
 The valid changes are parsed once and written to a work table, cutting the
 lineage back to the raw lines; each file's batch is then a filtered read of it
 (the file path filter reaches the Parquet scan). Each applied file publishes one
-version of a :class:`SnapshotStore`, so every step survives a lost executor and
-any version can be read back. Only the ordered list of file paths, one string per
-file, is brought to the driver to sequence the commits.
+version of a :class:`BucketedStore`, rewriting only the key buckets the file
+touches, so every step survives a lost executor and any version can be read back.
+Only the ordered list of file paths (and the buckets each touches) is brought to
+the driver to sequence the commits.
 """
 
 from __future__ import annotations
