@@ -18,7 +18,7 @@ from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_ev
 from tidemark.schemas import CATEGORIES, PRODUCTS, TARGET_COLUMNS, Feed
 from tidemark.session import scratch_dir
 from tidemark.sinks.partitioned import PartitionedTarget
-from tidemark.sinks.snapshots import SnapshotStore
+from tidemark.sinks.snapshots import BucketedStore, SnapshotStore
 from tidemark.sources import tables
 from tidemark.streaming.apply import commit_batch
 
@@ -104,15 +104,18 @@ def catch_up(
         valid.unpersist()
 
 
-def batch_apply_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def batch_apply_change_log(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, bucket_width: int = 1_000_000
+) -> DataFrame:
     """Catch-up job: every product change file at once, published as one new mirror version.
 
-    Version 1 holds the mirror as committed; the job adds version 2 unless no line is
+    Version 1 holds the mirror as committed, stored by key bucket; the job adds
+    version 2, rewriting only the buckets the changes touch, unless no line is
     valid. Rejected lines go to ``<work_dir>/quarantine``, per-file counts to
     ``<work_dir>/report``.
     """
     work = work_dir or scratch_dir(spark, "batch-apply")
-    store = SnapshotStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema))
+    store = BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", bucket_width)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source="initial", count_where="NOT deleted")
     catch_up(spark, tables.change_lines(spark, tables_dir), store, PRODUCTS, work)
     return S.visible(store.read())

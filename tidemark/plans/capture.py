@@ -13,7 +13,7 @@ from tidemark.plans.apply import APPLY_CHANGES_SQL, apply_changes, catch_up
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sinks import changelog
-from tidemark.sinks.snapshots import SnapshotStore
+from tidemark.sinks.snapshots import BucketedStore, SnapshotStore
 from tidemark.sources import staging, tables
 from tidemark.streaming.apply import ApplyBatch, run_to_end
 
@@ -82,7 +82,7 @@ def backfill_target_table(
     wins over them; it carries no deletes, so keys absent from the source stay.
     """
     work = work_dir or scratch_dir(spark, "backfill")
-    store = SnapshotStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema))
+    store = BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", 1_000_000)
     mirror = _table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
     store.commit(S.initial_state(mirror), source="initial", count_where="NOT deleted")
     newest = store.read().agg(F.max("seq")).first()[0]
