@@ -169,3 +169,9 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     got = E.valid_changes(E.classify(lines_frame(spark, [(P, 1, text)]))).collect()
     assert [(r["id"], r["price"]) for r in got] == [(3, 2.5)]
     assert brute.classify(text)[1]["price"] == 2.5
+
+
+def test_stored_classifications_keep_text_for_rejected_lines_only(spark):
+    rows = [(P, 1, CASES[0][0]), (P, 2, "{bad")]
+    kept = {r["line_no"]: r["line"] for r in E.keep_rejected_text(E.classify(lines_frame(spark, rows))).collect()}
+    assert kept == {1: None, 2: "{bad"}
