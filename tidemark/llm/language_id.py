@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import in_fold, read_table, text_docs
-from tidemark.llm.texts import NON_LETTERS, Texts, blocks
+from tidemark.llm.texts import NON_LETTERS, Texts, blocks, lowered
 
 BUCKET_BITS = 15
 BLOCK_BYTES = 1 << 20
@@ -106,7 +106,7 @@ def fit_language_model(labelled: DataFrame, doc_id: str = "doc_id", text: str =
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for _, texts in blocks(_lowered(batches, "text"), "text", BLOCK_BYTES):
+        for _, texts in blocks(lowered(batches, "text"), "text", BLOCK_BYTES):
             buckets, whole = ngram_buckets(texts)
             total += np.bincount(buckets[whole], minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.astype(np.int32).tobytes()], pa.binary())], ["lang", "counts"])
@@ -126,12 +126,6 @@ def fit_language_model(labelled: DataFrame, doc_id: str = "doc_id", text: str =
     return LanguageModel(languages, code, weights, reliability / max(reliability.mean(), 1e-9) if len(reliability) else reliability)
 
 
-def _lowered(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index(column)
-        yield batch.set_column(at, column, pc.utf8_lower(pc.fill_null(batch.column(at), "")))
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text", close: float = 0.2) -> DataFrame:
     """``doc_id, lang_pred, score, ambiguous, runner_up`` of every whole text.
 
@@ -143,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
     columns = ["doc_id", "lang_pred", "score", "ambiguous", "runner_up"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in blocks(_lowered(batches, text), text, BLOCK_BYTES):
+        for rows, texts in blocks(lowered(batches, text), text, BLOCK_BYTES):
             known = pc.match_substring_regex(rows.column(1), r"\p{L}").to_numpy(zero_copy_only=False).astype(bool)
             if not model.languages:
                 known[:] = False

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 
@@ -140,3 +141,10 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             part = batch.slice(start, stop - start)
             yield part, Texts(part.column(column))
             start = stop
+
+
+def lowered(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches with one text column in lower case and nulls as empty texts."""
+    for batch in batches:
+        at = batch.schema.get_field_index(column)
+        yield batch.set_column(at, column, pc.utf8_lower(pc.fill_null(batch.column(at), "")))

@@ -14,12 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import in_fold, logistic_fit, read_table, sigmoid, text_docs
-from tidemark.llm.texts import NON_LETTERS, Texts, blocks, owners
+from tidemark.llm.texts import NON_LETTERS, Texts, blocks, lowered, owners
 
 # Common insults in English, German, French and Spanish.
 LEXICON = (
@@ -35,12 +34,6 @@ VOTERS_PER_STEM = 6
 VOTERS = 1 + len(STEMS) * VOTERS_PER_STEM
 
 
-def _lowered(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index(column)
-        yield batch.set_column(at, column, pc.utf8_lower(pc.fill_null(batch.column(at), "")))
-
-
 def _patterns(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of pattern: hash, number of the text, and hash of the word before, of every word that has one."""
     starts, ends, words = texts.spans(NON_LETTERS)
@@ -100,7 +93,7 @@ def find_entries(sample: DataFrame, most: int = 300, evidence: tuple[float, ...]
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in blocks(_lowered(batches, "text"), "text"):
+        for rows, texts in blocks(lowered(batches, "text"), "text"):
             toxic = rows.column(rows.schema.get_field_index("toxic")).to_numpy(zero_copy_only=False) == 1
             for hashes, doc, before in _patterns(texts):
                 order = np.lexsort((doc, hashes))
@@ -143,7 +136,7 @@ def agreements(docs: DataFrame, model: ToxicityModel, text: str = "text") -> tup
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros((VOTERS, VOTERS), np.int64), 0
-        for _, texts in blocks(_lowered(batches, text), text):
+        for _, texts in blocks(lowered(batches, text), text):
             votes = model.votes(model.hits(texts)).astype(np.int64)
             total += votes.T @ votes
             n += len(votes)
@@ -216,7 +209,7 @@ def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, max_per_label: int
         label_model = fit_label_model(*agreements(docs, model), prior)
 
         def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in blocks(_lowered(batches, "text"), "text"):
+            for rows, texts in blocks(lowered(batches, "text"), "text"):
                 found = np.packbits(model.hits(texts), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), rows.column(1)], ["hits", "toxic"])
 
@@ -252,7 +245,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id"
     """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every whole text; null and empty texts get the score of no entry."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in blocks(_lowered(batches, text), text):
+        for rows, texts in blocks(lowered(batches, text), text):
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(model.scores(texts), pa.float64())], ["doc_id", "score"])
 
     return text_docs(docs, doc_id, text).mapInArrow(step, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, score double")
