@@ -85,7 +85,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     A word goes if it lies in a run of ``passage`` words that also starts in a document
     with a smaller id. ``kept`` is what is left, joined by single spaces, or with ``digest`` its
     SHA-256 in hex. Null texts have no words. Rows that share an id do not count as earlier
-    than each other; rows without an id are returned whole.
+    than each other, and are taken for copies of one document; rows without an id are returned whole.
     """
     if passage < PERIOD + 1:
         raise ValueError(f"passages need more than {PERIOD} words")
@@ -146,8 +146,8 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Texts that lose nothing keep their white space; the others are joined by single spaces.
     """
     changed, new_id = free_name(docs.columns, "kept_text"), free_name(docs.columns, "changed_id")
-    cut = remove_repeated_passages(docs.dropDuplicates([doc_id]), doc_id, text, passage).where("n_removed > 0")
-    cut = staged(cut.select(F.col("doc_id").alias(new_id), F.col("kept").alias(changed)), "cut-texts")
+    cut = remove_repeated_passages(docs, doc_id, text, passage).where("n_removed > 0")
+    cut = staged(cut.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias(new_id), F.col("kept").alias(changed)), "cut-texts")
     joined = docs.join(cut, F.col(f"`{doc_id}`") == F.col(new_id), "left").where(F.coalesce(F.col(changed) != "", F.lit(True)))
     return joined.select(*(F.coalesce(F.col(changed), F.col(f"`{c}`")).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))
 
