@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import read_table, staged
 from tidemark.llm.decontamination import drop_leaks
 from tidemark.llm.near_duplicates import drop_near_duplicates
-from tidemark.llm.quality_classifier import fit_quality_model, keep_good, training_rows
+from tidemark.llm.quality_classifier import fit_quality_model, keep_good, labels_to_learn
 from tidemark.llm.source_mixing import mix_sources
 from tidemark.llm.substring_dedup import cut_repeated_passages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the compression classifier accepts."""
-    return keep_good(docs, fit_quality_model(training_rows(docs, read_table(spark, tables_dir, "labels"))))
+    return keep_good(docs, fit_quality_model(docs, labels_to_learn(read_table(spark, tables_dir, "labels"))))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
