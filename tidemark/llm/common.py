@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_table
 
-__all__ = ["free_name", "in_fold", "logistic_fit", "read_table", "sigmoid", "staged", "text_docs"]
+__all__ = ["free_name", "in_fold", "labelled_sample", "logistic_fit", "read_table", "sigmoid", "staged", "text_docs"]
 
 
 def text_docs(docs: DataFrame, *columns: str) -> DataFrame:
@@ -59,3 +59,15 @@ def free_name(taken: list[str], name: str) -> str:
     while name.lower() in used:
         name += "_"
     return name
+
+
+def labelled_sample(docs: DataFrame, known: DataFrame, label: str, per_label: int, max_chars: int) -> DataFrame:
+    """``doc_id, text`` and the label of up to ``per_label`` documents of each label 0 and 1, drawn by a hash of the id.
+
+    ``known (doc_id, label)`` is narrow, so the draw moves no texts. It has a fixed number of
+    rows, so it is broadcast to the scan of ``docs``. Texts of over ``max_chars`` characters and
+    empty ones are then left out, which bounds the sample's size.
+    """
+    draws = [known.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for value in (0, 1)]
+    drawn = F.broadcast(draws[0].union(draws[1]).select("doc_id", label))
+    return text_docs(docs, "doc_id", "text").join(drawn, "doc_id").where(F.length("text").between(1, max_chars))

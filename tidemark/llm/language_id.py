@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import in_fold, read_table, text_docs
+from tidemark.llm.common import in_fold, read_table, staged, text_docs
 from tidemark.llm.texts import NON_LETTERS, Texts, blocks, lowered
 
 BUCKET_BITS = 15
@@ -99,10 +99,11 @@ def fit_language_model(labelled: DataFrame, doc_id: str = "doc_id", text: str =
     table of n-gram counts per language.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.length(text).alias("size"))
-    chosen = rows.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("size").between(1, max_chars)).withColumn("rank", F.row_number().over(order))
-    chosen = chosen.where(F.col("rank") <= max_per_language).select("doc_id").distinct()
-    sample = labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text")).join(chosen, "doc_id")
+    known = labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang")).where("lang is not null and doc_id is not null")
+    # Only ids are ranked, and tasks drop the lower ranks before the shuffle.
+    chosen = staged(known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_per_language).select("doc_id").distinct(), "language-sample")
+    texts = labelled.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sample = texts.join(chosen, "doc_id").where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)

@@ -9,6 +9,7 @@ dictionary.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import in_fold, logistic_fit, read_table, sigmoid, text_docs
+from tidemark.llm.common import in_fold, labelled_sample, logistic_fit, read_table, sigmoid, text_docs
 
 PIECE_BYTES = 1000
 DICTIONARY_BYTES = 112 << 10
@@ -71,20 +72,18 @@ class QualityModel:
         return sigmoid(x @ np.array(self.coefficients[:2]) + self.coefficients[2])
 
 
-def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", order: str = "doc_id", max_per_label: int = 2000, max_chars: int = 20_000) -> QualityModel:
-    """Fit on a bounded sample: ``max_per_label`` texts of each label, of at most ``max_chars`` characters each.
+def fit_quality_model(docs: DataFrame, known: DataFrame, max_per_label: int = 2000, max_chars: int = 20_000) -> QualityModel:
+    """Fit on ``docs (doc_id, text)`` and their labels ``known (doc_id, quality)``.
 
-    The sample is drawn by a hash of ``order``. Rows with a null text or label are not
-    used. With no labelled text of one kind, every text gets the share of good labels
-    among the sample (0.5 without any label).
+    The dictionaries and the calibration use a bounded sample: ``max_per_label`` texts of each
+    label, of at most ``max_chars`` characters. Rows with a null text or label are not used. With
+    no labelled text of one kind, every text gets the share of good labels (0.5 without any).
     """
-    usable = labelled.where(F.length(F.col(text)).between(1, max_chars))
-    texts: dict[int, list[bytes]] = {}
-    for value in (0, 1):
-        rows = usable.where(F.col(label) == value).orderBy(F.xxhash64(order), order).select(text).limit(max_per_label)
-        texts[value] = [r[0].encode() for r in rows.collect()]
-    counts = {r[0]: r[1] for r in labelled.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
-    good, bad = max(counts.get(1, 0), 0), max(counts.get(0, 0), 0)
+    texts: dict[int, list[bytes]] = {0: [], 1: []}
+    for row in sorted(labelled_sample(docs, known, "quality", max_per_label, max_chars).collect(), key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.text)):
+        texts[row.quality].append(row.text.encode())
+    counts = {r[0]: r[1] for r in known.where(F.col("quality").isin(0, 1)).groupBy("quality").count().collect()}
+    good, bad = counts.get(1, 0), counts.get(0, 0)
     if len(texts[0]) < 2 or len(texts[1]) < 2:
         share = (good + 1) / (good + bad + 2)
         return QualityModel(b"", b"", (0.0, 0.0, float(np.log(share / (1 - share)))))
@@ -125,16 +124,15 @@ def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", threshol
     return docs.mapInArrow(step, docs.schema)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and quality of the labelled documents that may be learned from: those outside fold 1 of 3."""
-    known = labels.select("doc_id", "quality").where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", 3, 1))
-    return text_docs(docs, "doc_id", "text").join(known, "doc_id")
+def labels_to_learn(labels: DataFrame) -> DataFrame:
+    """Id and quality of the documents that may be learned from: those outside fold 1 of 3."""
+    return labels.select("doc_id", "quality").where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", 3, 1))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document: ``doc_id, held_out, score, predicted``. Fold 1 of 3 is held out of the fit."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit_quality_model(training_rows(docs, read_table(spark, tables_dir, "labels")))
+    model = fit_quality_model(docs, labels_to_learn(read_table(spark, tables_dir, "labels")))
     return score_quality(docs, model).select(
         "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import in_fold, logistic_fit, read_table, sigmoid, text_docs
+from tidemark.llm.common import in_fold, labelled_sample, logistic_fit, read_table, sigmoid, staged, text_docs
 from tidemark.llm.texts import NON_LETTERS, Texts, blocks, lowered, owners
 
 # Common insults in English, German, French and Spanish.
@@ -191,32 +191,27 @@ def fit_label_model(n: int, both: np.ndarray, prior: float) -> LabelModel:
     return LabelModel(prior, toxic, clean, 1 / (1 + extra.sum(1)))
 
 
-def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, max_per_label: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
-    """Learn from ``labelled (doc_id, text, toxic)`` and from the agreement of the voters on all of ``docs``.
+def fit_toxicity_model(docs: DataFrame, known: DataFrame, max_per_label: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
+    """Learn from the labels ``known (doc_id, toxic)`` and from the agreement of the voters on all of ``docs``.
 
     Entries, classifier and calibration use at most ``max_per_label`` labelled texts of each
     label, of up to ``max_chars`` characters, drawn by a hash of the id. Without toxic labels the
     lexicon alone votes.
     """
-    usable = labelled.where(F.length("text").between(1, max_chars) & F.col("toxic").isin(0, 1))
-    shares = {r[0]: r[1] for r in labelled.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
+    shares = {r[0]: r[1] for r in known.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
     prior = (shares.get(1, 0) + 1) / (sum(shares.values()) + 10)
-    draws = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label) for label in (0, 1)]
-    sample = draws[0].union(draws[1]).select("text", "toxic").cache()
-    try:
-        entries, voters = find_entries(sample)
-        model = ToxicityModel(entries, voters, np.zeros(len(entries) + 1))
-        label_model = fit_label_model(*agreements(docs, model), prior)
-
-        def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in blocks(lowered(batches, "text"), "text"):
-                found = np.packbits(model.hits(texts), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), rows.column(1)], ["hits", "toxic"])
-
-        kind = sample.schema["toxic"].dataType.simpleString()
-        rows = sample.mapInArrow(hits, f"hits binary, toxic {kind}").groupBy("hits", "toxic").count().collect()
-    finally:
-        sample.unpersist()
+    sample = staged(labelled_sample(docs, known, "toxic", max_per_label, max_chars).select("text", "toxic"), "toxicity-sample")
+    entries, voters = find_entries(sample)
+    model = ToxicityModel(entries, voters, np.zeros(len(entries) + 1))
+    label_model = fit_label_model(*agreements(docs, model), prior)
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in blocks(lowered(batches, "text"), "text"):
+            found = np.packbits(model.hits(texts), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary()), rows.column(1)], ["hits", "toxic"])
+
+    kind = sample.schema["toxic"].dataType.simpleString()
+    rows = sample.mapInArrow(hits, f"hits binary, toxic {kind}").groupBy("hits", "toxic").count().collect()
     found = np.array([np.unpackbits(np.frombuffer(r[0], np.uint8))[: len(entries)] for r in rows], float).reshape(-1, len(entries))
     truth, many = np.array([r[1] for r in rows], float), np.array([r[2] for r in rows], float)
     if not len(rows):
@@ -255,5 +250,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score, predicted``. Labels of fold 2 of 4 are held out of the fit."""
     docs = read_table(spark, tables_dir, "documents")
     known = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold("doc_id", 4, 2))
-    model = fit_toxicity_model(docs, text_docs(docs, "doc_id", "text").join(known, "doc_id"))
+    model = fit_toxicity_model(docs, known)
     return score_toxicity(docs, model).select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
