@@ -133,7 +133,8 @@ def candidate_pairs(banded: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``a, b, similarity`` of the pairs whose ``texts (id, text)`` reach the threshold."""
     kind = texts.schema["id"].dataType.simpleString()
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    # The pairs grow with the corpus; hashing them leaves the texts unsorted.
+    both = pairs.hint("shuffle_hash").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, left in blocks(batches, "text_a", 1 << 20):
@@ -176,7 +177,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     distinct = banded.join(originals.select(F.col("original").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     pairs = staged(candidate_pairs(distinct), "pairs")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = text_docs(docs, doc_id, text).toDF("id", "text").join(ends, "id").dropDuplicates(["id"])
+    texts = text_docs(docs, doc_id, text).toDF("id", "text").join(ends.hint("shuffle_hash"), "id").dropDuplicates(["id"])
     links = staged(similar_pairs(pairs, texts, threshold), "similar")
     classes = connected(links).withColumnRenamed("id", "original")
     degrees = links.select(F.explode(F.array("a", "b")).alias("original")).groupBy("original").agg(F.count("*").alias("n_links"))
