@@ -114,7 +114,7 @@ def fit_language_model(labelled: DataFrame, doc_id: str = "doc_id", text: str =
 
     counted = sorted(sample.groupBy("lang").applyInArrow(count, "lang string, counts binary").collect())
     languages = tuple(r[0] for r in counted)
-    counts = np.array([np.frombuffer(r[1], np.int32) for r in counted], float).reshape(len(languages), -1)
+    counts = np.array([np.frombuffer(r[1], np.int32) for r in counted], float).reshape(len(languages), 1 << BUCKET_BITS)
     shares = (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True) if languages else counts
     code = codewords(len(languages))
     weights = np.zeros((1 << BUCKET_BITS, code.shape[1]), np.float32)

@@ -92,6 +92,8 @@ def fit_quality_model(docs: DataFrame, known: DataFrame, max_per_label: int = 20
     x = model.sizes([*ones, *zeros])
     y = np.repeat([1.0, 0.0], [len(ones), len(zeros)])
     beta = logistic_fit(x, y)
+    if beta[0] > 0:  # a better fit by the bad dictionary must not speak for a text
+        beta = logistic_fit(x * [0, 1], y)
     # The sample holds other shares of the labels than the labelled rows do.
     beta[-1] += np.log(good / bad) - np.log(len(ones) / len(zeros))
     return QualityModel(model.good, model.bad, tuple(map(float, beta)))

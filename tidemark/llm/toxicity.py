@@ -215,7 +215,7 @@ def fit_toxicity_model(docs: DataFrame, known: DataFrame, max_per_label: int = 6
     found = np.array([np.unpackbits(np.frombuffer(r[0], np.uint8))[: len(entries)] for r in rows], float).reshape(-1, len(entries))
     truth, many = np.array([r[1] for r in rows], float), np.array([r[2] for r in rows], float)
     if not len(rows):
-        found, truth, many = np.zeros((1, len(entries))), np.zeros(1), np.ones(1)
+        found, truth, many = np.zeros((1, len(entries))), np.zeros(1), np.full(1, 1000.0)
     # A text without labels near it still tells what each lexicon entry means.
     alone = np.eye(len(entries))[voters == 0]
     x = np.vstack([found, alone])
