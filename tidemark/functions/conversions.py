@@ -11,14 +11,14 @@ from tidemark.functions import jsonfields as J
 # digits, then 'Z', +HH:MM / -HH:MM, or nothing (read as UTC).
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 # The same with a required zone and up to 9 fraction digits, as capture metadata writes it.
 ISO_INSTANT_WITH_ZONE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def iso_to_instant(text: Column, pattern: str = ISO_INSTANT) -> Column:
@@ -47,6 +47,12 @@ def json_to_instant(x: Column, t: Column) -> Column:
     return F.when(t == "STRING", iso_to_instant(F.try_variant_get(x, "$", "string")))
 
 
+def range_number(key: Column, width: int) -> Column:
+    """Number of the key range of ``width`` keys that an integer key lies in, rounded down, in exact integer arithmetic."""
+    width = F.lit(width).cast("long")
+    return F.call_function("div", key - F.pmod(key, width), width)
+
+
 def decode_utf8(data: Column) -> Column:
     """Bytes to text; NULL when the bytes are not valid UTF-8 (no replacement characters)."""
     return F.try_validate_utf8(data.cast("string"))

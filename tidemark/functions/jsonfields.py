@@ -17,19 +17,23 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FRACTIONAL_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
 
 # Base-10 integer text: optional minus, digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Numeric text: optional sign, digits, optional fraction and exponent, no spaces.
-NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+_END = "end of line"
 
 
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` stops after the first complete value, so text after the
-    closing brace is ruled out separately.
+    ``try_parse_json`` stops after the first complete value. The text is therefore
+    parsed as the first of two elements of an array: only if nothing but the object
+    stands before the second does that one come out in its place.
     """
-    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return F.when(braced, F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z") & (F.try_variant_get(pair, "$[1]", "string") == _END)
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def get(v: Column, path: str) -> Column:

@@ -35,7 +35,7 @@ def table_folder(path: Column, marker: str = STAGING_MARKER) -> Column:
 def staging_day(path: Column, folder: str) -> Column:
     """The DATE of the ``yyyy/MM/dd`` folders that follow ``folder`` in a staged path."""
     ymd = F.regexp_extract(path, re.escape(folder) + r"([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
-    return F.to_date(F.nullif(ymd, F.lit("")), "yyyy/MM/dd")
+    return F.try_to_date(F.nullif(ymd, F.lit("")), "yyyy/MM/dd")
 
 
 def folder_to_day(path: Column, folder: str) -> Column:

@@ -91,7 +91,7 @@ def catch_up(
     report, emptiness test and the merge.
     """
     classified_path = f"{work_dir}/classified"
-    E.keep_rejected_text(E.classify(E.feed_lines(lines, feed), feed)).write.parquet(classified_path)
+    E.keep_rejected_text(E.classify(E.feed_lines(lines, feed), feed)).write.mode("overwrite").parquet(classified_path)
     classified = spark.read.parquet(classified_path)
     E.rejected_lines(classified).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     valid = E.valid_changes(classified, feed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -113,7 +113,8 @@ def batch_apply_change_log(spark: SparkSession, tables_dir: str, work_dir: str |
     """
     work = work_dir or scratch_dir(spark, "batch-apply")
     store = SnapshotStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema))
-    store.commit(S.initial_state(_mirror(spark, tables_dir)), source="initial", count_where="NOT deleted")
+    if store.refresh().latest_version() == 0:
+        store.commit(S.initial_state(_mirror(spark, tables_dir)), source="initial", count_where="NOT deleted")
     catch_up(spark, tables.change_lines(spark, tables_dir), store, PRODUCTS, work)
     return S.visible(store.read())
 

@@ -26,7 +26,7 @@ def _notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notification_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every delivery, read as a stream with a fixed schema into a checkpointed Parquet sink."""
     work = work_dir or scratch_dir(spark, "notification-stream")
-    stream = N.raw_messages(N.notification_stream(spark, tables_dir, glob="notifications.parquet"))
+    stream = N.raw_messages(N.notification_stream(spark, tables.table_path(tables_dir, "notifications")))
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{work}/messages")
@@ -88,6 +88,9 @@ def stream_apply_notified_files(
     Re-announced files and repeated deliveries change nothing. Returns the visible
     rows of the last version.
 
+    A later run with the same ``work_dir`` goes on from the mirror and the checkpoint
+    there: it applies only notifications that have arrived since.
+
     By default the announced files' lines are looked up in ``change_lines``, the
     table of staged lines; with ``read_files`` the announced objects themselves are
     read (only the micro-batch's URIs reach the driver), as a deployment over a real
@@ -95,8 +98,9 @@ def stream_apply_notified_files(
     """
     work = work_dir or scratch_dir(spark, "notified-apply")
     store = BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", bucket_width)
-    mirror = tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
-    store.commit(S.initial_state(mirror), source="initial", count_where="NOT deleted")
+    if store.refresh().latest_version() == 0:
+        mirror = tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
+        store.commit(S.initial_state(mirror), source="initial", count_where="NOT deleted")
     if read_files:
         resolve = N.file_reader(spark, folder=PRODUCTS.folder)
     else:
@@ -113,7 +117,7 @@ def stream_apply_notified_files(
         resolve_lines=resolve,
     )
     stream = N.notification_stream(
-        spark, tables_dir, glob="notifications.parquet", max_files_per_trigger=max_files_per_trigger
+        spark, tables.table_path(tables_dir, "notifications"), max_files_per_trigger=max_files_per_trigger
     )
     run_to_end(stream, apply, f"{work}/checkpoint")
     return S.visible(store.refresh().read())

@@ -25,6 +25,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.conversions import range_number
 from tidemark.operators.merge import apply_changes, latest_per_key
 from tidemark.sinks import fs
 
@@ -38,7 +39,7 @@ class PartitionedTarget:
         self.width = width
 
     def bucket_of(self, key: Column) -> Column:
-        return F.floor(key / F.lit(self.width)).cast("long")
+        return range_number(key, self.width)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         (

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.conversions import range_number
 from tidemark.sinks import fs
 
 LOG_SCHEMA = T.StructType(
@@ -239,7 +240,7 @@ class BucketedStore(SnapshotStore):
         if self.hash_buckets:
             hashed = F.pmod(F.xxhash64(key), F.lit(self.hash_buckets)).cast("long")
             return F.when(key.isNotNull(), hashed)
-        return F.floor(key / F.lit(self.width)).cast("long")
+        return range_number(key, self.width)
 
     @staticmethod
     def _bucket_name(part: str) -> str:

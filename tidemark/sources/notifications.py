@@ -127,18 +127,19 @@ def unannounced(objects: DataFrame, uris: DataFrame, folder: str, marker: str =
 
 
 def notification_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Notifications landed as Parquet files in ``folder`` (names matching ``glob``), as a stream.
+    """Notifications landed as Parquet at ``path``, one file or a folder of any number, as a stream.
 
     The schema is fixed, so a malformed file cannot change it. Where the deliveries
     come from a message broker instead, any streaming frame with the same columns
     can take this one's place.
     """
-    reader = spark.readStream.schema(NOTIFICATION_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(NOTIFICATION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def file_reader(

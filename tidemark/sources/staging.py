@@ -65,6 +65,11 @@ def arrival_order(objects: DataFrame, files: DataFrame | None = None) -> DataFra
     return ranked.select("file_path", F.col("file_rank").cast("int").alias("file_rank"))
 
 
+def _file_path():
+    """The file's path as it is named; the metadata column holds it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _numbered(files: DataFrame) -> DataFrame:
     """Whole-file rows (``file_path``, ``value``) split into numbered lines."""
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
@@ -85,7 +90,7 @@ def read_change_files(spark: SparkSession, paths: list[str] | str, suffix: str =
     be numbered; directories are searched recursively for names ending in ``suffix``.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + suffix)
-    files = reader.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    files = reader.text(paths, wholetext=True).select(_file_path().alias("file_path"), "value")
     return _numbered(files)
 
 
@@ -103,7 +108,7 @@ def change_file_stream(
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + suffix)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    files = reader.text(root, wholetext=True).select(_file_path().alias("file_path"), "value")
     return _numbered(files)
 
 
