@@ -88,7 +88,7 @@ def backfill_target_table(
         store.commit(S.initial_state(mirror), source="initial", count_where="NOT deleted")
     newest = store.read().agg(F.max("seq")).first()[0]
     events = X.backfill_events(spark, _table(spark, tables_dir, "products_src"), (newest or 0) + 1)
-    root = f"{work}/cdc-staging-{store.latest_version()}"  # each run stages its own files
+    root = f"{work}/after-{store.latest_version()}/cdc-staging"  # each run stages its own files
     stage_events(spark, events, root, clock_iso_utc)
     catch_up(spark, staging.read_change_files(spark, root), store, PRODUCTS, f"{work}/catch-up")
     return S.visible(store.read())
