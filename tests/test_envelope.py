@@ -120,6 +120,18 @@ def test_json_extract_renders_numbers_as_written(spark):
     assert got[2]["updated_at_raw"] is None
 
 
+@pytest.mark.parametrize("number", ["12345678.5", "1.50", "12.0", "1e2", "-0.10", "1.5E+3", "99999999999999999999", "7"])
+def test_numbers_keep_their_text(spark, number):
+    # Made-up line: the same field names and values also stand outside the payload and inside a string.
+    line = f'{{"price": 1.5, "payload": {{"name": "\\"price\\": 1.5", "id": {number}, "price" : {number} , "updated_at": {number}}}}}'
+    lines = lines_frame(spark, [(P, 1, line)])
+    row = E.extract_fields(lines).first()
+    assert (row["id_raw"], row["price_raw"], row["updated_at_raw"]) == (number, number, number)
+    assert E.keyed_lines(lines).first()["id_raw"] == number
+    price = E.converted_field(lines, "price").first()
+    assert (price["price_raw"], price["price"]) == (number, float(number))
+
+
 def test_keyed_lines_literal_drops_number_zero_only(spark):
     rows = [
         (P, 1, '{"payload":{"id":0}}'),

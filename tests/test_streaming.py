@@ -67,6 +67,25 @@ def expected(spark, root):
     return brute.bag(tuple(r) for r in M.apply_changes(target, E.parse_changes(lines)).collect())
 
 
+def test_lines_are_numbered_across_file_splits(spark, work_dir):
+    # Made-up lines of uneven length, in files whose names hold a space and a plus sign.
+    texts = {f"{name}.jsonl": [f"{name} {i} " + "x" * (i * 37 % 90) for i in range(n)] for name, n in [("a b", 400), ("c+d", 150), ("e", 1), ("f", 0)]}
+    folder = f"{work_dir}/split".removeprefix("file:")
+    os.makedirs(folder)
+    for name, lines in texts.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\r\n" for line in lines))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        frame = staging.read_change_files(spark, folder)
+        got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in frame.collect())
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert got == sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
+
+
 @pytest.mark.parametrize("buckets", [{}, {"bucket_width": 4}, {"hash_buckets": 3}])
 def test_stream_of_files_equals_one_batch(spark, work_dir, buckets):
     root = lay_out(work_dir, list(FILES))

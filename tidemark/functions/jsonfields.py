@@ -8,6 +8,8 @@ becomes NULL instead of failing the job. Everything stays inside the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,16 +64,21 @@ def is_number_type(t: Column) -> Column:
     return cond
 
 
+def _is_fractional_type(t: Column) -> Column:
+    cond = F.lit(False)
+    for prefix in FRACTIONAL_PREFIXES:
+        cond = cond | t.startswith(prefix)
+    return cond
+
+
 def as_text(x: Column, t: Column) -> Column:
-    """A JSON value rendered as text: a string's unescaped value, a number's JSON text.
+    """A JSON value rendered as text: a string's unescaped value, an integer's digits.
 
-    Integers print their digits; other numbers print the shortest text that reads
-    back as the same double (``12.0``, ``55.55``), the form JSON writers emit.
-    Objects and arrays print as JSON. Absent fields and JSON null give NULL.
+    Other numbers print the shortest text that reads back as the same double
+    (``12.0``, ``55.55``); :func:`as_written` keeps their own text. Objects and arrays
+    print as JSON. Absent fields and JSON null give NULL.
     """
-    fractional = F.lit(False)
-    for prefix in FRACTIONAL_PREFIXES:
-        fractional = fractional | t.startswith(prefix)
+    fractional = _is_fractional_type(t)
     return (
         F.when(~is_present(x), F.lit(None).cast("string"))
         .when(fractional, F.try_variant_get(x, "$", "double").cast("string"))
@@ -79,6 +86,21 @@ def as_text(x: Column, t: Column) -> Column:
     )
 
 
+def as_written(text: Column, name: str, x: Column, t: Column) -> Column:
+    """:func:`as_text`, but with numbers exactly as the JSON ``text`` has them (``1.50``, ``1e2``, 20 digits).
+
+    A VARIANT keeps a number's value, not its spelling. The spelling is therefore taken
+    from the text, after the field's name, and only where it has the parsed value. A quoted
+    name inside a string is escaped, so it never matches. A number whose field name is
+    itself written with escapes keeps the form of :func:`as_text`.
+    """
+    pattern = f'"{re.escape(name)}"' + r"\s*:\s*(-?[0-9][0-9.eE+-]*)"
+    value = F.try_variant_get(x, "$", "double")
+    same = F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda s: s.try_cast("double") == value)
+    plain = as_text(x, t)
+    return F.when(_is_fractional_type(t), F.coalesce(F.try_element_at(same, F.lit(-1)), plain)).otherwise(plain)
+
+
 def as_integer(x: Column, t: Column) -> Column:
     """A JSON integer, or base-10 integer text, as BIGINT; NULL for anything else."""
     text = F.try_variant_get(x, "$", "string")

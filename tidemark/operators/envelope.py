@@ -100,10 +100,15 @@ def _field(name: str) -> tuple[Column, Column]:
     return F.col(_x(name)), F.col(_t(name))
 
 
+def _written(name: str) -> Column:
+    """A payload field as text, numbers as the line has them."""
+    return J.as_written(F.col("line"), name, *_field(name))
+
+
 def _typed(name: str, kind: str) -> Column:
     x, t = _field(name)
     if kind == TEXT_AS_WRITTEN:
-        return J.as_text(x, t)
+        return _written(name)
     if kind == TEXT:
         return J.as_string(x, t)
     if kind == DOUBLE:
@@ -213,7 +218,7 @@ def extract_fields(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
         "line_no",
         J.as_text(ct_x, ct_t).alias("change_type"),
         F.when(J.is_integer_type(seq_t), F.try_variant_get(seq_x, "$", "bigint")).alias("seq"),
-        *[J.as_text(*_field(name)).alias(f"{name}_raw") for name in raws],
+        *[_written(name).alias(f"{name}_raw") for name in raws],
     )
 
 
@@ -230,7 +235,7 @@ def keyed_lines(lines: DataFrame, feed: Feed = PRODUCTS, literal: bool = False)
     if literal:
         zero_number = J.is_number_type(t) & (F.try_variant_get(x, "$", "double") == 0)
         keep = keep & ~zero_number
-    return env.filter(keep).select("file_path", "line_no", J.as_text(x, t).alias(f"{feed.key}_raw"))
+    return env.filter(keep).select("file_path", "line_no", _written(feed.key).alias(f"{feed.key}_raw"))
 
 
 def converted_field(lines: DataFrame, name: str, feed: Feed = PRODUCTS) -> DataFrame:
@@ -245,7 +250,7 @@ def converted_field(lines: DataFrame, name: str, feed: Feed = PRODUCTS) -> DataF
     return env.filter(F.col("__is_object") & x.isNotNull()).select(
         "file_path",
         "line_no",
-        J.as_text(x, t).alias(f"{name}_raw"),
+        _written(name).alias(f"{name}_raw"),
         _typed(name, kinds[name]).alias(name),
     )
 

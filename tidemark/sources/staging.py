@@ -70,28 +70,37 @@ def _file_path():
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def _numbered(files: DataFrame) -> DataFrame:
-    """Whole-file rows (``file_path``, ``value``) split into numbered lines."""
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = F.split(body, "\n")
-    return files.select(
-        "file_path", F.posexplode(lines).alias("pos", "line")
-    ).select(
-        "file_path",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"),
+def _lines(reader, paths: list[str] | str, suffix: str) -> DataFrame:
+    """Lines of change files below ``paths`` with the start of the file split each was read from."""
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + suffix).option("lineSep", "\n")
+    return reader.text(paths).select(
+        _file_path().alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_path, line_no, line`` of lines just read by split (``file_path, split_start, line``).
+
+    A task reads the lines of a split in order, so a line's number is its place in the
+    split plus the lines of the file's earlier splits. Only one count per split is
+    sorted; no task holds a whole file. Apply it straight to the frame that reads the files.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_path", "split_start").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "split_start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(offsets, ["file_path", "split_start"]).select("file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_change_files(spark: SparkSession, paths: list[str] | str, suffix: str = CHANGE_SUFFIX) -> DataFrame:
     """Lines of change files, read directly: ``file_path, line_no, line``.
 
-    Each file is read whole by one task (change files are small) so that lines can
-    be numbered; directories are searched recursively for names ending in ``suffix``.
+    Directories are searched recursively for names ending in ``suffix``. Files of any
+    size are read by several tasks.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + suffix)
-    files = reader.text(paths, wholetext=True).select(_file_path().alias("file_path"), "value")
-    return _numbered(files)
+    return number_lines(_lines(spark.read, paths, suffix))
 
 
 def change_file_stream(
@@ -100,16 +109,17 @@ def change_file_stream(
     suffix: str = CHANGE_SUFFIX,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New change files under ``root`` (recursive) as a stream of numbered lines.
+    """New change files under ``root`` (recursive) as a stream of lines: ``file_path, split_start, line``.
 
     The file source records in its checkpoint which files it has processed, so each
     file is read once, whenever it lands. Names not ending in ``suffix`` are skipped.
+    A file's lines arrive in one micro-batch: number them there with :func:`number_lines`
+    (:class:`tidemark.streaming.apply.ApplyBatch` does so by itself).
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + suffix)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(root, wholetext=True).select(_file_path().alias("file_path"), "value")
-    return _numbered(files)
+    return _lines(reader, root, suffix)
 
 
 def rebase_paths(lines: DataFrame, local_root: str, uri_root: str) -> DataFrame:
