@@ -1,5 +1,8 @@
 """Jobs run again on their own work folder, and inputs laid out in unusual but valid ways."""
 
+import json
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from tidemark.functions import conversions as C
 from tidemark.functions import jsonfields as J
 from tidemark.plans import apply, capture, notify
 from tidemark.sources import tables
+from tidemark.sources.notifications import NOTIFICATION_SCHEMA, file_reader, notification_stream
+from tidemark.streaming.mirrors import follow_notifications
 
 
 def rows(df):
@@ -35,6 +40,31 @@ def test_notified_apply_goes_on_after_a_restart(spark, data_root, work_dir):
     assert notify.notification_stream(spark, copy).count() == sent.count()
 
 
+def test_the_mirror_is_read_by_name_while_it_is_followed(spark, work_dir):
+    """Made-up change files and notifications: each run's commit shows under the same table name."""
+    folder = f"{work_dir}/cdc-staging/public_products/2026/03/02".removeprefix("file:")
+    os.makedirs(folder)
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS follow_test")
+    seen = []
+    for n, op in enumerate(["INSERT", "UPDATE", "DELETE"], 1):
+        with open(f"{folder}/{n}.jsonl", "w", encoding="utf-8") as fh:
+            for key in (n - 1, n):
+                fh.write(json.dumps({"source_metadata": {"change_type": op, "seq": n}, "payload": {"id": key, "name": op, "price": n}}) + "\n")
+        told = json.dumps({"bucket": folder[1:].split("/")[0], "name": "/".join(f"{folder}/{n}.jsonl"[1:].split("/")[1:])})
+        sent = spark.createDataFrame([(n, None, bytearray(told, "utf-8"), None)], NOTIFICATION_SCHEMA)
+        sent.write.mode("append").parquet(f"{work_dir}/notifications")
+        stream = notification_stream(spark, f"{work_dir}/notifications")
+        lines = file_reader(spark, "/public_products/", scheme="file:///")
+        _, query = follow_notifications(stream, f"{work_dir}/job", table="follow_test.products", resolve_lines=lines, available_now=True)
+        query.awaitTermination()
+        seen.append(sorted(tuple(r) for r in spark.sql("SELECT id, name, price FROM follow_test.products").collect()))
+    assert seen == [
+        [(0, "INSERT", 1.0), (1, "INSERT", 1.0)],
+        [(0, "INSERT", 1.0), (1, "UPDATE", 2.0), (2, "UPDATE", 2.0)],
+        [(0, "INSERT", 1.0), (1, "UPDATE", 2.0)],
+    ]
+
+
 def test_only_a_single_object_is_parsed(spark):
     lines = ['{"a":1}', ' {"a":{"b":[1]}} ', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1} , }', '{"a":1}]', "[1]", "null", "", '{"a":', '{"a":1},"end of line"]']
     parsed = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, x string").select("i", J.parse_object(F.col("x")).isNotNull().alias("ok"))

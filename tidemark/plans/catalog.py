@@ -9,7 +9,7 @@ the same state.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ CLOCK = "2026-03-30T00:00:00Z"
 SEED_ROW = (1, "pyspark_test_item", 99.9)
 SECOND_ROW = (2, "metadata_test_item", 150.0)
 
-_made_here: set[tuple[str, ...]] = set()
+_made_here: dict[tuple[str, ...], Callable] = {}
 
 
 def _mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,23 +42,27 @@ def _literal_rows(spark: SparkSession, rows: Sequence[tuple], clock_iso_utc: str
     return df.withColumn("updated_at", F.lit(clock_iso_utc).cast("timestamp"))
 
 
+def _forget(spark: SparkSession, parts: tuple[str, ...]) -> None:
+    """Drop the catalog entry that an earlier job of this process made under the name."""
+    if parts in _made_here:
+        _made_here.pop(parts)(spark, parts)
+
+
 def _existing_mirror(spark: SparkSession, tables_dir: str, parts: tuple[str, ...], work: str) -> None:
     """Put the catalog in the state 'the mirror table exists and holds mirror_products'."""
     K.create_namespace(spark, parts[0], parts[1], f"{work}/{parts[1]}.db")
-    if parts in _made_here:
-        K.drop_table(spark, parts)
+    _forget(spark, parts)
     K.create_table(spark, parts, TARGET_SCHEMA, f"{work}/{parts[2]}")
-    _made_here.add(parts)
+    _made_here[parts] = K.drop_table
     K.insert_rows(_mirror(spark, tables_dir), parts)
 
 
-def initialize(
-    spark: SparkSession, parts: Sequence[str], location: str, clock_iso_utc: str = CLOCK, provider: str = "parquet"
-) -> None:
-    """Create the namespace and the typed table if absent, then append the seed row (no key check)."""
+def initialize(spark: SparkSession, parts: Sequence[str], location: str, clock_iso_utc: str = CLOCK) -> None:
+    """Create the namespace and the table at ``location`` if absent, then append the seed row as a new version (no key check)."""
     K.create_namespace(spark, parts[0], parts[1])
-    K.create_table(spark, parts, TARGET_SCHEMA, location, provider)
-    K.insert_rows(_literal_rows(spark, [SEED_ROW], clock_iso_utc), parts)
+    store = SnapshotStore(spark, location, TARGET_SCHEMA)
+    store.commit(_literal_rows(spark, [SEED_ROW], clock_iso_utc), source="seed", append=True)
+    K.expose_folders(spark, parts, TARGET_SCHEMA, store.root, store.folders())
 
 
 def create_namespace(spark: SparkSession, tables_dir: str, namespace: str = NAMESPACE) -> DataFrame:
@@ -82,10 +86,12 @@ def create_table(spark: SparkSession, tables_dir: str, provider: str = "parquet"
 
 def initialize_target_table(spark: SparkSession, tables_dir: str, clock_iso_utc: str = CLOCK) -> DataFrame:
     """Namespace and table if absent, then the seed row; returns the table's rows."""
-    work = scratch_dir(spark, "catalog")
+    location = f"{scratch_dir(spark, 'catalog')}/{TABLE}"
     parts = (CATALOG, NAMESPACE, TABLE)
-    _existing_mirror(spark, tables_dir, parts, work)
-    initialize(spark, parts, f"{work}/{TABLE}", clock_iso_utc)
+    SnapshotStore(spark, location, TARGET_SCHEMA).commit(_mirror(spark, tables_dir), source="initial")
+    _forget(spark, parts)
+    initialize(spark, parts, location, clock_iso_utc)
+    _made_here[parts] = K.drop_view
     return K.read_table(spark, parts)
 
 
@@ -98,10 +104,13 @@ def append_seed_row(spark: SparkSession, tables_dir: str, clock_iso_utc: str = C
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest committed version of the mirror, looked up again at read time."""
-    root = scratch_dir(spark, "table-scan")
-    SnapshotStore(spark, root, TARGET_SCHEMA).commit(_mirror(spark, tables_dir), source="initial")
-    return SnapshotStore(spark, root, TARGET_SCHEMA).read()
+    """The mirror read by its catalog name, which stands for the latest committed version."""
+    parts = (CATALOG, NAMESPACE, TABLE)
+    K.create_namespace(spark, CATALOG, NAMESPACE)
+    _forget(spark, parts)
+    K.expose_folders(spark, parts, TARGET_SCHEMA, tables.table_path(tables_dir, "mirror_products"))
+    _made_here[parts] = K.drop_view
+    return K.read_table(spark, parts)
 
 
 def lookup_by_key(spark: SparkSession, tables_dir: str, key: int = 4100) -> DataFrame:

@@ -13,10 +13,9 @@ from tidemark.operators import stateful as S
 from tidemark.plans.parsing import classified_product_lines_sql
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
-from tidemark.sinks.snapshots import BucketedStore
 from tidemark.sources import notifications as N
 from tidemark.sources import tables
-from tidemark.streaming.apply import ApplyBatch, run_to_end
+from tidemark.streaming.mirrors import follow_notifications
 
 
 def _notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,29 +96,22 @@ def stream_apply_notified_files(
     bucket does.
     """
     work = work_dir or scratch_dir(spark, "notified-apply")
-    store = BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", bucket_width)
-    if store.refresh().latest_version() == 0:
-        mirror = tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
-        store.commit(S.initial_state(mirror), source="initial", count_where="NOT deleted")
-    if read_files:
-        resolve = N.file_reader(spark, folder=PRODUCTS.folder)
-    else:
+    resolve = None
+    if not read_files:
         staged_lines = tables.change_lines(spark, tables_dir)
 
         def resolve(batch: DataFrame) -> DataFrame:
             return N.lines_of(staged_lines, N.announced_uris(batch, folder=PRODUCTS.folder))
 
-    apply = ApplyBatch(
-        store,
-        PRODUCTS,
-        quarantine=f"{work}/quarantine",
-        reports=f"{work}/reports",
+    store, query = follow_notifications(
+        N.notification_stream(spark, tables.table_path(tables_dir, "notifications"), max_files_per_trigger),
+        work,
+        target=tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS),
         resolve_lines=resolve,
+        bucket_width=bucket_width,
+        available_now=True,
     )
-    stream = N.notification_stream(
-        spark, tables.table_path(tables_dir, "notifications"), max_files_per_trigger=max_files_per_trigger
-    )
-    run_to_end(stream, apply, f"{work}/checkpoint")
+    query.awaitTermination()
     return S.visible(store.refresh().read())
 
 

@@ -60,6 +60,33 @@ def drop_table(spark: SparkSession, parts: Sequence[str]) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {quoted(*parts)}")
 
 
+def expose_folders(
+    spark: SparkSession,
+    parts: Sequence[str],
+    schema: T.StructType,
+    root: str,
+    folders: Sequence[str] | None = None,
+    where: str | None = None,
+) -> None:
+    """Let a catalog name stand for Parquet data: all of ``root``, or only these folders below it.
+
+    The name is a view, so nothing is copied. Replacing it is one catalog operation:
+    readers see the old folders or the new ones, never a mixture.
+    """
+    columns = ", ".join(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema.fields)
+    if folders is not None and not folders:
+        nothing = ", ".join(f"NULL AS {quoted(f.name)}" for f in schema.fields)
+        source, where = f"(SELECT {nothing})", "false"
+    else:
+        source = "parquet." + quoted(f"{root}/{{{','.join(folders)}}}" if folders else root)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(*parts)} AS SELECT {columns} FROM {source}" + (f" WHERE {where}" if where else ""))
+
+
+def drop_view(spark: SparkSession, parts: Sequence[str]) -> None:
+    """Remove a view's catalog entry; the data it names is kept."""
+    spark.sql(f"DROP VIEW IF EXISTS {quoted(*parts)}")
+
+
 def describe_columns(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
     """``pos, col_name, data_type, nullable`` for each column of the table."""
     fields = spark.table(quoted(*parts)).schema.fields

@@ -97,6 +97,11 @@ class SnapshotStore:
                 return record["batch_id"]
         return None
 
+    def folders(self) -> list[str]:
+        """Data folders of the latest version, relative to the root."""
+        log = self._log()
+        return [p[p.rindex("/data/v=") + 1 :] for p in log[-1]["parts"]] if log else []
+
     def versions(self) -> DataFrame:
         """``version, batch_id, source, n_rows, committed_at`` of every retained version."""
         rows = [
