@@ -112,7 +112,7 @@ def test_batch_counts_and_commits(spark):
     changes = E.parse_changes(lines)
     counts = {r["file_path"][len(P):]: tuple(r)[1:] for r in M.batch_counts(changes).collect()}
     assert counts == {"a.jsonl": (3, 2, 2), "c.jsonl": (1, 0, 1)}
-    commits = {r["file_path"][len(P):]: r["commits"] for r in M.batch_commits(lines, changes).collect()}
+    commits = {r["file_path"][len(P):]: r["commits"] for r in M.batch_commits(E.classify(lines)).collect()}
     assert commits == {"a.jsonl": True, "b.jsonl": False, "c.jsonl": True}
 
 

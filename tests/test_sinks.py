@@ -69,6 +69,9 @@ def test_partitioned_target_rewrites_only_touched_buckets(spark, work_dir):
     assert not os.path.exists(f"{root}/bucket=1")
     assert {n: os.path.getmtime(f"{root}/bucket=3/{n}") for n in untouched} == before
     assert sum(1 for r in target.read().collect() if r["id"] is None) == 1
+    later = PartitionedTarget(spark, target.root, TARGET_COLUMNS, width=1000)
+    gone = E.parse_changes(lines.limit(1).selectExpr("file_path", "line_no", "replace(line, '1500', '3100') AS line"))
+    assert later.apply(gone) == [3] and later.read().where("bucket = 3").isEmpty()
 
 
 def test_change_log_files_round_trip_exactly(spark, work_dir):

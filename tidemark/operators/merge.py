@@ -111,12 +111,6 @@ def batch_counts(changes: DataFrame, batch: str = "file_path", key: str = "id")
     )
 
 
-def batch_commits(lines: DataFrame, changes: DataFrame, batch: str = "file_path") -> DataFrame:
-    """Per batch of ``lines``: ``commits`` is true when it holds at least one valid change."""
-    valid = changes.select(batch).distinct().withColumn("__valid", F.lit(True))
-    return (
-        lines.select(batch)
-        .distinct()
-        .join(valid, on=batch, how="left")
-        .select(batch, F.coalesce(F.col("__valid"), F.lit(False)).alias("commits"))
-    )
+def batch_commits(classified: DataFrame, batch: str = "file_path") -> DataFrame:
+    """Per batch of classified lines: ``commits`` is true when it holds at least one valid change."""
+    return classified.groupBy(batch).agg(F.bool_or(F.col("reject_reason").isNull()).alias("commits"))

@@ -73,7 +73,7 @@ def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_empty_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product file: whether it commits (holds at least one valid change)."""
     lines = E.feed_lines(tables.change_lines(spark, tables_dir), PRODUCTS)
-    return M.batch_commits(lines, parse_change_events(spark, tables_dir))
+    return M.batch_commits(E.classify(lines, PRODUCTS))
 
 
 def catch_up(

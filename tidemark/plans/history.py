@@ -74,12 +74,16 @@ def apply_files(
             commit_batch(store, batch, PRODUCTS.key, source=path, buckets=buckets)
 
 
-def build_history(spark: SparkSession, tables_dir: str, work: str) -> SnapshotStore:
-    """Version 1 is the mirror; then one version per product file with a valid change, in arrival order."""
+def build_history(spark: SparkSession, tables_dir: str, work: str, last: int | None = None) -> SnapshotStore:
+    """Version 1 is the mirror; then one version per product file with a valid change, in arrival order.
+
+    With ``last``, versions after that one are not built.
+    """
     store = _store(spark, work)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
     changes = parsed_changes_table(spark, tables_dir, work)
-    apply_files(store, changes, _files_in_arrival_order(changes, _objects(spark, tables_dir)))
+    files = _files_in_arrival_order(changes, _objects(spark, tables_dir))
+    apply_files(store, changes, files if last is None else files[: max(last - 1, 0)])
     return store
 
 
@@ -121,7 +125,7 @@ def table_versions(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
 def time_travel_read(spark: SparkSession, tables_dir: str, version: int = 2, work_dir: str | None = None) -> DataFrame:
     """The visible rows of an earlier version of the history."""
-    store = build_history(spark, tables_dir, work_dir or scratch_dir(spark, "time-travel"))
+    store = build_history(spark, tables_dir, work_dir or scratch_dir(spark, "time-travel"), last=version)
     return S.visible(store.read(version))
 
 

@@ -37,6 +37,7 @@ class PartitionedTarget:
         self.columns = columns
         self.key = key
         self.width = width
+        self._created = False
 
     def bucket_of(self, key: Column) -> Column:
         return range_number(key, self.width)
@@ -53,6 +54,7 @@ class PartitionedTarget:
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table."""
         self._write(rows, self.root, "overwrite")
+        self._created = True
 
     def read(self) -> DataFrame:
         """``bucket, <columns>`` of every row."""
@@ -60,23 +62,25 @@ class PartitionedTarget:
         return df.select(F.col("bucket").cast("long").alias("bucket"), *self.columns)
 
     def apply(self, changes: DataFrame) -> list[int]:
-        """Apply a batch of typed changes; returns the buckets that ended up empty."""
-        winners = latest_per_key(changes, self.key)
+        """Apply a batch of typed changes; returns the buckets that ended up empty.
+
+        The newest change of each key is written once, so the log is parsed once. Only
+        bucket numbers reach the driver.
+        """
+        stage = f"{self.root}.changes-{uuid.uuid4().hex[:12]}"
+        latest_per_key(changes, self.key).write.parquet(stage)
+        winners = self.spark.read.parquet(stage)
         touched = winners.select(self.bucket_of(F.col(self.key)).alias("bucket")).distinct()
         current = self.read().join(touched, on="bucket", how="left_semi").select(*self.columns)
-        new_rows = apply_changes(current, changes, self.key)
-        stage = f"{self.root}.staging-{uuid.uuid4().hex[:12]}"
-        self._write(new_rows, stage, "errorifexists")
-        written = {
-            p.rsplit("/", 1)[-1][len("bucket="):]
-            for p in fs.list_dir(self.spark, stage)
-            if p.rsplit("/", 1)[-1].startswith("bucket=")
-        }
-        emptied = sorted(r["bucket"] for r in touched.collect() if str(r["bucket"]) not in written)
-        if written:
-            staged = self.spark.read.option("basePath", stage).parquet(stage)
-            self._write(staged.select(*self.columns), self.root, "overwrite")
+        new_rows = apply_changes(current, winners, self.key)
+        filled = new_rows.select(self.bucket_of(F.col(self.key)).alias("bucket")).distinct()
+        emptied = sorted(r["bucket"] for r in touched.join(filled, "bucket", "left_anti").collect())
+        # Spark writes the new partitions beside the table and swaps them in when all are complete.
+        self._write(new_rows, self.root, "overwrite")
         for bucket in emptied:
-            fs.delete(self.spark, f"{self.root}/bucket={bucket}")
+            # The folder goes only if this object made the table; otherwise it stays without rows.
+            new_rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/bucket={bucket}")
+            if self._created:
+                fs.delete(self.spark, f"{self.root}/bucket={bucket}")
         fs.delete(self.spark, stage)
         return emptied

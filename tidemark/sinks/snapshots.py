@@ -52,6 +52,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.schema = schema
         self._log_cache: list[dict] = []
+        self._written: set[int] = set()
         self._stale = True
 
     # -- layout ---------------------------------------------------------------
@@ -61,6 +62,10 @@ class SnapshotStore:
     def _log_path(self, version: int) -> str:
         return f"{self.root}/log/v={version:08d}.json"
 
+    @staticmethod
+    def _below_root(path: str) -> str:
+        return path[path.rindex("/data/v=") + 1 :]
+
     # -- reading --------------------------------------------------------------
     def _log(self) -> list[dict]:
         """Commit records, oldest first: one small file per version, each read once.
@@ -100,7 +105,7 @@ class SnapshotStore:
     def folders(self) -> list[str]:
         """Data folders of the latest version, relative to the root."""
         log = self._log()
-        return [p[p.rindex("/data/v=") + 1 :] for p in log[-1]["parts"]] if log else []
+        return [self._below_root(p) for p in log[-1]["parts"]] if log else []
 
     def versions(self) -> DataFrame:
         """``version, batch_id, source, n_rows, committed_at`` of every retained version."""
@@ -186,27 +191,28 @@ class SnapshotStore:
         if not fs.rename(self.spark, pending, self._log_path(version)):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         self._log().append(record)
+        self._written.add(version)
         return version
 
     def prune(self, keep: int) -> list[int]:
-        """Keep only the newest ``keep`` versions; delete the others' commit records and data.
+        """Keep the newest ``keep`` versions; delete the others' commit records and data.
 
-        Only folders this store wrote under its own root are removed, and only when
-        no retained version still lists them. Returns the removed version numbers.
+        Only versions that this object wrote are removed, and only data folders that no
+        retained version lists. Returns the removed version numbers.
         """
         log = self._log()
         if keep < 1:
             raise ValueError("keep must be at least 1")
-        dropped, kept = log[:-keep], log[-keep:]
-        still_used = {p for r in kept for p in r["parts"]}
-        own_data = f"{self.root}/data/"
-        candidates = {p for r in dropped for p in [*r["parts"], self._data_path(r["version"])]}
+        dropped = [r for r in log[:-keep] if r["version"] in self._written]
+        kept = [r for r in log if r not in dropped]
+        written = {self._below_root(self._data_path(v)) for v in self._written}
+        used = {self._below_root(p) for r in kept for p in r["parts"]}
+        unused = {self._below_root(p) for r in dropped for p in [*r["parts"], self._data_path(r["version"])]} - used
         for r in dropped:
             fs.delete(self.spark, self._log_path(r["version"]))
-        for path in sorted(candidates - still_used):
-            in_use_below = any(p.startswith(path + "/") for p in still_used)
-            if path.startswith(own_data) and not in_use_below:
-                fs.delete(self.spark, path)
+        for folder in sorted(unused):
+            if folder.split("/bucket=")[0] in written and not any(p.startswith(folder + "/") for p in used):
+                fs.delete(self.spark, f"{self.root}/{folder}")
         self._log_cache = kept
         return [r["version"] for r in dropped]
 
@@ -251,41 +257,22 @@ class BucketedStore(SnapshotStore):
     def _bucket_name(part: str) -> str:
         return part.rsplit("/", 1)[-1][len("bucket="):]
 
-    def _write_buckets(
-        self, rows: DataFrame, version: int, count_where: str | None, buckets: list[int] | None = None
-    ) -> dict[str, tuple[str, int]]:
+    def _write_buckets(self, rows: DataFrame, version: int, count_where: str | None) -> dict[str, tuple[str, int]]:
         """Write ``rows`` by bucket under version ``version``: ``{bucket: (folder, counted rows)}``.
 
-        When the buckets are known in advance, their row counts are gathered while
-        writing (one observed metric per bucket); otherwise the written folder is
-        counted by bucket afterwards.
+        Rows are first brought together by bucket, so that a task writes few files; a
+        bucket too large for one task is split over several.
         """
         path = self._data_path(version)
-        counted_rows = F.expr(count_where) if count_where else F.lit(True)
-        bucket = self.bucket_of(F.col(self.key))
-        out = rows.select(*self.schema.fieldNames(), bucket.alias("bucket"))
-        counts: dict[str, int] = {}
-        obs = None
-        if buckets is not None:
-            obs = Observation(f"buckets_{version}_{uuid.uuid4().hex[:8]}")
-            metrics = [F.count_if((F.col("bucket") == F.lit(b)) & counted_rows).alias(f"b{i}") for i, b in enumerate(buckets)]
-            out = out.observe(obs, *(metrics or [F.count(F.lit(1)).alias("n")]))
-        out.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        if obs is not None:
-            got = obs.get
-            counts = {str(b): got[f"b{i}"] for i, b in enumerate(buckets)}
-        elif fs.exists(self.spark, path):
-            per_bucket = self.spark.read.parquet(path).groupBy(F.col("bucket").cast("string").alias("b")).agg(
-                F.count_if(counted_rows).alias("n")
-            )
-            counts = {("__HIVE_DEFAULT_PARTITION__" if r["b"] is None else r["b"]): r["n"] for r in per_bucket.collect()}
-        written = {}
-        for folder in fs.list_dir(self.spark, path):
-            name = folder.rsplit("/", 1)[-1]
-            if name.startswith("bucket="):
-                b = name[len("bucket="):]
-                written[b] = (folder, counts.get(b, 0))
-        return written
+        out = rows.select(*self.schema.fieldNames(), self.bucket_of(F.col(self.key)).alias("bucket"))
+        out.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        folders = {f.rsplit("/bucket=", 1)[1]: f for f in fs.list_dir(self.spark, path) if "/bucket=" in f}
+        if not folders:
+            return {}
+        written = self.spark.read.schema(f"{self.schema.toDDL()}, bucket string").parquet(path)
+        counted = F.count_if(F.expr(count_where)) if count_where else F.count(F.lit(1))
+        counts = {r["bucket"]: r["n"] for r in written.groupBy("bucket").agg(counted.alias("n")).collect()}
+        return {b: (folder, counts.get(None if b == "__HIVE_DEFAULT_PARTITION__" else b, 0)) for b, folder in folders.items()}
 
     def commit(self, rows: DataFrame, *, batch_id=None, source=None, append=False, count_where=None) -> int:
         """Write ``rows`` as the whole next version (``append`` is not supported)."""
@@ -325,7 +312,7 @@ class BucketedStore(SnapshotStore):
         previous = log[-1] if log else {"parts": [], "bucket_rows": {}}
         kept_parts = [p for p in previous["parts"] if self._bucket_name(p) not in replaced]
         counts = {b: n for b, n in previous.get("bucket_rows", {}).items() if b not in replaced}
-        written = self._write_buckets(rows, version, count_where, buckets)
+        written = self._write_buckets(rows, version, count_where)
         for bucket, (folder, n) in written.items():
             kept_parts.append(folder)
             counts[bucket] = n
