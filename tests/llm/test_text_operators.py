@@ -93,28 +93,53 @@ def test_toxicity_learns_new_words_and_ignores_copied_ones(spark):
     assert sum(got[n] != bool(toxic) for n, toxic in labels[300:]) <= 2
 
 
+def classes_of_all_pairs(texts):
+    """Smallest number, from 1, of the texts joined by a word-shingle similarity of 0.8 or more, comparing all with all."""
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    alike = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and len(a & b) >= 0.8 * len(a | b)]
+    label = list(range(1, len(texts) + 1))
+    while any(label[i] != label[j] for i, j in alike):
+        for i, j in alike:
+            label[i] = label[j] = min(label[i], label[j])
+    return dict(enumerate(label, 1))
+
+
+def edited(words, places, tag):
+    copy = list(words)
+    for place in places:
+        copy[place] = f"{tag}{place}"
+    return copy
+
+
 def test_near_duplicates_match_all_pairs(spark):
     draw, texts = random.Random(3), []
     for n in range(12):
         words = prose(n, 120).split()
         texts.append(" ".join(words))
         for _ in range(n % 4):
-            copy = list(words)
-            for _ in range(draw.choice([0, 1, 2, 6])):
-                copy[draw.randrange(120)] = "changed"
-            texts.append(" ".join(copy))
+            texts.append(" ".join(edited(words, draw.sample(range(120), draw.choice([0, 1, 2, 6])), "new")))
     texts += ["same few words"] * 3
     draw.shuffle(texts)
-    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
-    label = list(range(1, len(texts) + 1))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if len(a & b) >= 0.8 * len(a | b):
-                    label[i] = label[j] = min(label[i], label[j])
+    expected = classes_of_all_pairs(texts)
+    got = near_duplicates.near_duplicate_classes(docs_frame(spark, texts))
+    assert {r.doc_id: r.class_id for r in got.collect()} == expected
+    assert near_duplicates.drop_near_duplicates(docs_frame(spark, texts)).count() == len(set(expected.values()))
+
+
+@pytest.mark.parametrize("part_bytes", [near_duplicates.PART_BYTES, 20_000])
+def test_near_duplicates_in_one_large_group(spark, monkeypatch, part_bytes):
+    """Many copies of one text, also some that are like each other but unlike the original, compared in one part and in many."""
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", part_bytes)
+    draw, words = random.Random(4), prose(1, 300).split()
+    texts = [" ".join(edited(words, draw.sample(range(300), draw.choice([1, 2, 4])), f"a{n}x")) for n in range(60)]
+    for n in range(15):
+        far = edited(words, range(n, 300, 20), f"b{n}x")
+        texts += [" ".join(edited(far, [draw.randrange(300)], f"c{n}x{k}x")) for k in range(3)]
+    draw.shuffle(texts)
+    expected = classes_of_all_pairs(texts)
+    assert len(set(expected.values())) == 16
     got = near_duplicates.near_duplicate_classes(docs_frame(spark, texts))
-    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(label, 1))
-    assert near_duplicates.drop_near_duplicates(docs_frame(spark, texts)).count() == len(set(label))
+    assert {r.doc_id: r.class_id for r in got.collect()} == expected
 
 
 def test_signatures_estimate_probability_jaccard():

@@ -7,9 +7,9 @@ that arrived first. Two texts agree in a slot with the probability Jaccard simil
 their shingles. Bands of slots bring similar texts together, and their similarity is then
 computed exactly from the texts.
 
-Equal texts are merged before that. In a band's group, texts are compared with the few
-members that meet the most others, never all with all, so that a group of any size costs in
-proportion to its size. Links join texts into classes.
+Equal texts are merged before that. Links join texts into classes. Within a band's group a
+text that has been joined to a class is not compared with the rest of that class again, and
+large groups are compared part by part, so no group has to fit into one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import free_name, read_table, staged, text_docs
@@ -28,7 +28,8 @@ SHINGLE_WORDS = 5
 BANDS = 20
 BAND_SLOTS = 5
 SLOTS = BANDS * BAND_SLOTS
-LEADERS = 4
+PART_BYTES = 2 << 20  # of text in one part of a large group
+LEAST_BYTES = 1000  # that a text counts for at least, which bounds the number of texts in a part
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def band_keys(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``id``, ``copy`` (a digest of the text) and ``bands`` (one key for each band) of every text that has a word."""
+    """``id``, ``copy`` (a digest of the text), ``size`` (its bytes) and ``bands`` (one key for each band) of every text that has a word."""
     with_digest = docs.select(F.col(f"`{doc_id}`").alias("id"), F.md5(F.col(f"`{text}`").cast("binary")).alias("copy"), F.col(f"`{text}`").alias("text"))
     kind = with_digest.schema["id"].dataType.simpleString()
 
@@ -108,43 +109,89 @@ def band_keys(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             for i in range(BAND_SLOTS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + slots[:, :, i])
             bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel().view(np.int64)))
-            whole = pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), bands], ["id", "copy", "bands"])
+            whole = pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(np.diff(texts.offsets)), bands], ["id", "copy", "size", "bands"])
             yield whole.filter(pa.array(np.diff(offsets) > 0))
 
-    return with_digest.where("id is not null").mapInArrow(step, f"id {kind}, copy string, bands array<bigint>")
+    return with_digest.where("id is not null").mapInArrow(step, f"id {kind}, copy string, size bigint, bands array<bigint>")
 
 
-def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` to compare, from rows ``(id, bands)``: each text with the leaders of its band groups.
+def groups_to_compare(banded: DataFrame) -> DataFrame:
+    """``id, band, part, other_part`` for every member of every set of texts to compare, from rows ``(id, size, bands)``.
 
-    Leaders are the members that meet the most texts over all bands, as the original of many
-    edited copies does. Groups of up to five texts are compared in full.
+    Texts that meet in several bands with the same company are compared in one of them. A
+    group of over ``PART_BYTES`` is dealt into parts, and each two parts are compared on their
+    own, which bounds what a task holds and still brings every two members together.
     """
-    rows = banded.select("id", F.explode("bands").alias("band"))
-    sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = staged(rows.join(sizes, "band"), "shared-bands")
-    met = shared.groupBy("id").agg(F.sum("size").alias("met"))
-    ranked = shared.join(met, "id").withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "id")))
-    leaders = ranked.where(F.col("rank") <= LEADERS).select("band", F.col("id").alias("leader"))
-    pairs = shared.join(leaders, "band").where(F.col("id") != F.col("leader"))
-    return pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-
-
-def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``a, b, similarity`` of the pairs whose ``texts (id, text)`` reach the threshold."""
+    rows = banded.select("id", F.greatest("size", F.lit(LEAST_BYTES)).alias("size"), F.explode("bands").alias("band"))
+    groups = rows.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("company"), F.sum("size").alias("size")).where("members > 1")
+    groups = groups.groupBy("members", "company").agg(F.min("band").alias("band"), F.min("size").alias("size"))
+    parts = groups.select("band", F.ceil(F.col("size") / PART_BYTES).cast("int").alias("parts"))
+    dealt = rows.join(parts, "band").select("id", "band", "parts", F.pmod(F.xxhash64("id", "band"), "parts").cast("int").alias("own"))
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own")))
+    dealt = dealt.select("id", "band", "own", F.explode(others).alias("other"))
+    return dealt.select("id", "band", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("other_part"))
+
+
+def components(hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
+    """For each text the first text that it is joined to by links of ``threshold`` or more.
+
+    Every text reached is compared with all that are not reached yet, so no link between two
+    components is missed, while those inside a component need not all be computed.
+    """
+    n, sizes = len(offsets) - 1, np.diff(offsets)
+    of = owners(offsets)
+    repeats = np.bincount(of, counts > 1, n) > 0
+    share = counts / np.bincount(of, counts, n)[of]
+    _, codes, found_in = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(found_in[codes] > 1)  # a shingle of one text alone adds to no intersection
+    text, code, part = of[common], codes[common], share[common]
+    bounds = np.searchsorted(text, np.arange(n + 1))
+    own = [(code[i:j], part[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
+    theirs, root, waiting = np.zeros(len(found_in)), np.arange(n), np.ones(n, bool)
+    one = lambda i: (hashes[offsets[i] : offsets[i + 1]], counts[offsets[i] : offsets[i + 1]])
+    for start in range(n):
+        reached = [start] if waiting[start] else []
+        while reached:
+            x = reached.pop()
+            if waiting[x]:
+                waiting[x] = False
+                left = waiting[text]
+                text, code, part = text[left], code[left], part[left]
+            if not len(text):
+                break
+            theirs[own[x][0]] = own[x][1]
+            met = theirs[code]
+            theirs[own[x][0]] = 0
+            shared = np.bincount(text, met > 0, n)
+            near = shared >= threshold * (sizes + sizes[x] - shared)
+            # The probability similarity is at most the overlap of the two distributions.
+            for y in np.flatnonzero((np.bincount(text, np.minimum(met, part), n) >= threshold - 1e-9) & ~near & (repeats | repeats[x])):
+                near[y] = similarity(one(x), one(y)) >= threshold
+            new = np.flatnonzero(near & waiting)
+            if len(new):
+                root[new], waiting[new] = start, False
+                left = waiting[text]
+                text, code, part = text[left], code[left], part[left]
+                reached.extend(new.tolist())
+    return root
+
+
+def similar_texts(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that join the members of each group whose ``texts (id, text)`` reach the threshold, directly or by way of others."""
     kind = texts.schema["id"].dataType.simpleString()
-    # The pairs grow with the corpus; hashing them leaves the texts unsorted.
-    both = pairs.hint("shuffle_hash").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, left in blocks(batches, "text_a", 1 << 20):
-            x = shingles(left)
-            y = shingles(Texts(rows.column(3)))
-            part = lambda s, i: (s[0][s[2][i] : s[2][i + 1]], s[1][s[2][i] : s[2][i + 1]])
-            found = np.array([similarity(part(x, i), part(y, i)) for i in range(len(left))])
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"]).filter(pa.array(found >= threshold))
+    def step(group: pa.Table) -> pa.Table:
+        sets = [shingles(part) for _, part in blocks(group.combine_chunks().to_batches(), "text")]
+        hashes, counts = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
+        offsets = np.append(0, np.cumsum(np.concatenate([np.diff(s[2]) for s in sets])))
+        root = components(hashes, counts, offsets, threshold)
+        joined = np.flatnonzero(root != np.arange(len(root)))
+        ids = group.column("id")
+        return pa.table({"a": ids.take(pa.array(root[joined])), "b": ids.take(pa.array(joined))})
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(step, f"a {kind}, b {kind}, similarity double")
+    # The members are narrow rows; hashing them leaves the texts unsorted.
+    with_text = texts.join(members.hint("shuffle_hash"), "id")
+    return with_text.groupBy("band", "part", "other_part").applyInArrow(step, f"a {kind}, b {kind}").where("a != b").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -166,28 +213,20 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
-    """``doc_id, class_id, n_links`` of every document.
+    """``doc_id, class_id`` of every document.
 
     ``class_id`` is the smallest id among the documents joined by links of ``threshold`` or
-    more; ``n_links`` counts the different texts that the document's text was found similar
-    to. Texts without a word, null ones too, stand alone, as do rows without an id (class null).
+    more. Texts without a word, null ones too, stand alone, as do rows without an id (class null).
     """
     banded = staged(band_keys(docs, doc_id, text), "bands")
     originals = staged(banded.groupBy("copy").agg(F.min("id").alias("original")), "originals")
     distinct = banded.join(originals.select(F.col("original").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    pairs = staged(candidate_pairs(distinct), "pairs")
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = text_docs(docs, doc_id, text).toDF("id", "text").join(ends.hint("shuffle_hash"), "id").dropDuplicates(["id"])
-    links = staged(similar_pairs(pairs, texts, threshold), "similar")
-    classes = connected(links).withColumnRenamed("id", "original")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("original")).groupBy("original").agg(F.count("*").alias("n_links"))
-    per_text = originals.join(classes.join(degrees, "original"), "original", "left")
-    members = banded.select("id", "copy").join(per_text, "copy").select("id", F.coalesce("class_id", "original").alias("class_id"), "n_links")
+    members = staged(groups_to_compare(distinct), "members")
+    links = staged(similar_texts(members, text_docs(docs, doc_id, text).toDF("id", "text"), threshold), "similar")
+    per_text = originals.join(connected(links).withColumnRenamed("id", "original"), "original", "left")
+    classes = banded.select("id", "copy").join(per_text, "copy").select("id", F.coalesce("class_id", "original").alias("class_id")).dropDuplicates(["id"])
     every = docs.select(F.col(f"`{doc_id}`").alias("doc_id"))
-    members = members.dropDuplicates(["id"])
-    return every.join(members, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    return every.join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
