@@ -10,5 +10,6 @@ under a fresh folder below the session's checkpoint root unless given ``work_dir
 - ``observe``: staging listings, newest files, latency, late changes, distinct keys;
 - ``catalog``: namespace and table set-up, seed rows, scans and lookups;
 - ``capture``: backfill, snapshot diff, change-log staging and reconciliation;
-- ``history``: file-by-file application, table versions, time travel and pruning.
+- ``history``: file-by-file application, table versions, time travel and pruning;
+- ``reports``: unapplied files, tombstones to drop and fields that the target does not take.
 """

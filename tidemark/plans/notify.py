@@ -117,7 +117,7 @@ def stream_apply_notified_files(
 
 # SQL (DuckDB dialect, tables as views under their names) restating each job's result;
 # tests compare the jobs with it.
-_PARSED_NOTIFICATIONS = r"""
+PARSED_NOTIFICATIONS_SQL = r"""
 decoded AS (
     SELECT message_id, publish_time, attributes.eventType AS event_type, try(decode(data)) AS text
     FROM notifications
@@ -143,20 +143,20 @@ NOTIFICATION_STREAM_SQL = (
     "SELECT message_id, publish_time, data, attributes.eventType AS event_type FROM notifications"
 )
 DECODE_UTF8_SQL = "SELECT message_id, try(decode(data)) AS text FROM notifications"
-PARSE_NOTIFICATION_SQL = f"WITH {_PARSED_NOTIFICATIONS} SELECT * FROM parsed"
-FILTER_STAGED_FILES_SQL = f"WITH {_PARSED_NOTIFICATIONS} SELECT * FROM staged"
-BUILD_FILE_URI_SQL = f"WITH {_PARSED_NOTIFICATIONS} SELECT message_id, uri FROM uris"
+PARSE_NOTIFICATION_SQL = f"WITH {PARSED_NOTIFICATIONS_SQL} SELECT * FROM parsed"
+FILTER_STAGED_FILES_SQL = f"WITH {PARSED_NOTIFICATIONS_SQL} SELECT * FROM staged"
+BUILD_FILE_URI_SQL = f"WITH {PARSED_NOTIFICATIONS_SQL} SELECT message_id, uri FROM uris"
 READ_ANNOUNCED_FILES_SQL = (
-    f"WITH {_PARSED_NOTIFICATIONS} SELECT file_path, line_no, line FROM change_lines "
+    f"WITH {PARSED_NOTIFICATIONS_SQL} SELECT file_path, line_no, line FROM change_lines "
     "WHERE file_path IN (SELECT uri FROM uris WHERE uri IS NOT NULL)"
 )
 UNANNOUNCED_FILES_SQL = (
-    f"WITH {_PARSED_NOTIFICATIONS} SELECT path, modification_time, length FROM staged_objects "
+    f"WITH {PARSED_NOTIFICATIONS_SQL} SELECT path, modification_time, length FROM staged_objects "
     "WHERE suffix(path, '.jsonl') AND contains(path, '/cdc-staging/') AND contains(path, '/public_products/') "
     "AND path NOT IN (SELECT uri FROM uris WHERE uri IS NOT NULL)"
 )
 STREAM_APPLY_NOTIFIED_FILES_SQL = (
-    f"WITH {_PARSED_NOTIFICATIONS}, announced_lines AS (SELECT * FROM change_lines WHERE file_path IN "
+    f"WITH {PARSED_NOTIFICATIONS_SQL}, announced_lines AS (SELECT * FROM change_lines WHERE file_path IN "
     "(SELECT uri FROM uris WHERE uri IS NOT NULL AND contains(name, '/public_products/'))), "
     + classified_product_lines_sql("announced_lines")
     + ", winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST, "
