@@ -74,3 +74,12 @@ def test_approx_keys_per_day_within_tolerance(spark, data_root):
     assert approx.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(approx[d] - n) <= 0.05 * n
+
+
+def test_catalog_set_up_keeps_the_rows_of_an_existing_mirror(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    mirror = tables.read_table(spark, tables_dir, "mirror_products").select("id", "name", "price", "updated_at")
+    for set_up in (catalog.create_table, catalog.create_namespace):
+        set_up(spark, tables_dir).collect()
+        named = spark.table(f"{catalog.CATALOG}.{catalog.NAMESPACE}.{catalog.TABLE}")
+        assert named.count() == mirror.count() and named.exceptAll(mirror).isEmpty()

@@ -48,13 +48,17 @@ def _forget(spark: SparkSession, parts: tuple[str, ...]) -> None:
         _made_here.pop(parts)(spark, parts)
 
 
-def _existing_mirror(spark: SparkSession, tables_dir: str, parts: tuple[str, ...], work: str) -> None:
-    """Put the catalog in the state 'the mirror table exists and holds mirror_products'."""
-    K.create_namespace(spark, parts[0], parts[1], f"{work}/{parts[1]}.db")
+def _existing_mirror(spark: SparkSession, tables_dir: str, parts: tuple[str, ...]) -> str:
+    """Put the catalog in the state 'the mirror table exists and holds mirror_products'; returns its location.
+
+    The table is declared over the files where they lie, so nothing is copied.
+    """
+    location = tables.table_path(tables_dir, "mirror_products")
+    K.create_namespace(spark, parts[0], parts[1])
     _forget(spark, parts)
-    K.create_table(spark, parts, TARGET_SCHEMA, f"{work}/{parts[2]}")
+    K.create_table(spark, parts, TARGET_SCHEMA, location)
     _made_here[parts] = K.drop_table
-    K.insert_rows(_mirror(spark, tables_dir), parts)
+    return location
 
 
 def initialize(spark: SparkSession, parts: Sequence[str], location: str, clock_iso_utc: str = CLOCK) -> None:
@@ -67,20 +71,16 @@ def initialize(spark: SparkSession, parts: Sequence[str], location: str, clock_i
 
 def create_namespace(spark: SparkSession, tables_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Create the namespace if absent (run twice: the rerun does nothing); list it."""
-    work = scratch_dir(spark, "catalog")
-    parts = (CATALOG, namespace, TABLE)
-    _existing_mirror(spark, tables_dir, parts, work)
-    K.create_namespace(spark, CATALOG, namespace)
+    _existing_mirror(spark, tables_dir, (CATALOG, namespace, TABLE))
     K.create_namespace(spark, CATALOG, namespace)
     return K.namespaces(spark, CATALOG, namespace)
 
 
 def create_table(spark: SparkSession, tables_dir: str, provider: str = "parquet") -> DataFrame:
     """Create the typed table at a location if absent; describe its columns."""
-    work = scratch_dir(spark, "catalog")
     parts = (CATALOG, NAMESPACE, TABLE)
-    _existing_mirror(spark, tables_dir, parts, work)
-    K.create_table(spark, parts, TARGET_SCHEMA, f"{work}/{TABLE}", provider)
+    location = _existing_mirror(spark, tables_dir, parts)
+    K.create_table(spark, parts, TARGET_SCHEMA, location, provider)
     return K.describe_columns(spark, parts)
 
 
