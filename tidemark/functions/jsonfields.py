@@ -34,8 +34,11 @@ def parse_object(text: Column) -> Column:
     stands before the second does that one come out in its place.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    alone = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z") & (F.try_variant_get(pair, "$[1]", "string") == _END)
-    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
+    # The parsed pair is named by a lambda: used twice as an expression, it would be parsed twice.
+    first = F.transform(
+        F.array(pair), lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == _END, F.variant_get(p, "$[0]", "variant"))
+    )
+    return F.when(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z"), F.get(first, F.lit(0)))
 
 
 def get(v: Column, path: str) -> Column:
