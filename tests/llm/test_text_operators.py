@@ -227,3 +227,19 @@ def test_template_is_what_pages_of_a_host_share(spark):
     got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[3] == f"Title 3\n{prose(3, 20)} end\nSecond é"
     assert got[99] == "One\nText here"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<body class="has-sidebar"><p>Story</p></body>', "Story"),
+        ('<body class="sidebar"><main class="no-sidebar"><p>Story</p></main></body>', "Story"),
+        ('<div class="widget"><article><p>Story</p></article></div>', "Story"),
+        ('<div class="page-widget"><h1>Title</h1><p>Story</p></div><div class="site-menu">Menu</div>', "Title\nStory"),
+        ('<article><h2 id="related-work">Related work</h2><section id="search"><p>Search</p></section><p class="ad-hoc">Story</p></article>', "Related work\nSearch\nStory"),
+        ('<main><article>Story</article><div id="comments" class="comments-area"><article>Reply</article></div></main>', "Story"),
+        ('<article>Story<div class="share">Share</div></article><div class="related"><article>Other</article></div>', "Story"),
+    ],
+)
+def test_names_drop_asides_only(page, text):
+    assert page_text.main_text(page) == text

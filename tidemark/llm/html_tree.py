@@ -7,7 +7,7 @@ import re
 from dataclasses import dataclass, field
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,7 +23,7 @@ _SCOPES = frozenset("ul ol dl table select body".split())
 
 @dataclass(slots=True)
 class Node:
-    """An element: its tag, the words of its class, id and role, and its texts and elements in order."""
+    """An element: its tag, the words of its class, id and role (an id after ``#``), and its texts and elements in order."""
 
     tag: str
     names: str = ""
@@ -63,7 +63,7 @@ def parse(page: str) -> Node:
         attributes = found[3]
         node = Node(tag)
         if attributes:
-            node.names = " ".join("".join(m).lower() for m in _NAMES.findall(attributes))
+            node.names = " ".join(("#" if kind.lower() == "id" else "") + "".join(m).strip().lower() for kind, *m in _NAMES.findall(attributes))
             node.hidden = bool(_HIDDEN.search(attributes))
         stack[-1].items.append(node)
         if tag in RAW:

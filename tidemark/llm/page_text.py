@@ -32,12 +32,50 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer "
     "login menu modal nav navbar navigation newsletter notice pagination popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Elements whose names never make them an aside: they are what a page is about.
+CONTENT_TAGS = frozenset(("body", "main", "article", *HEADINGS))
 _WORD = re.compile(r"[a-z]+")
+# "has-sidebar" tells what is beside an element, not what it is.
+_BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z_-]+")
 
 
 @lru_cache(maxsize=10_000)
-def _aside(tag: str, names: str) -> bool:
-    return tag in ASIDE_TAGS or bool(names and not ASIDE_NAMES.isdisjoint(_WORD.findall(names)))
+def _aside(tag: str, names: str, inside: bool) -> bool:
+    """Whether an element is an aside by its tag or names; ``inside`` an article only a whole name counts, not a part of one."""
+    if tag in ASIDE_TAGS:
+        return True
+    if not names or tag in CONTENT_TAGS:
+        return False
+    if not inside:
+        return not ASIDE_NAMES.isdisjoint(_WORD.findall(_BESIDE.sub("", names)))
+    whole = names.split()
+    if "section" in (tag, *whole) and all(n == "section" or n.startswith("#") for n in whole):
+        return False  # the id is a link target for a section of the article
+    return not ASIDE_NAMES.isdisjoint(n.removeprefix("#") for n in whole)
+
+
+def _wrappers(root: Node) -> set[int]:
+    """The elements around the page's articles and main part, or else around its highest headings; their names don't make them asides.
+
+    Articles inside an aside, such as comments, count only if there are no others.
+    """
+    found: dict[str, tuple[set[int], set[int]]] = defaultdict(lambda: (set(), set()))
+
+    def walk(node: Node, path: tuple[int, ...], named: bool) -> None:
+        for item in node.items:
+            if isinstance(item, str) or item.hidden or item.tag in ASIDE_TAGS:
+                continue
+            around = (*path, id(item))
+            if item.tag in CONTENT_TAGS:
+                found[item.tag][named].update(around)
+            walk(item, around, named or _aside(item.tag, item.names, True))
+
+    walk(root, (), False)
+    around = {tag: free or named for tag, (free, named) in found.items()}
+    if "article" in around or "main" in around:
+        return around.get("article", set()) | around.get("main", set())
+    return next((around[h] for h in HEADINGS if h in around), set())
 
 
 def _shape(slot: Slot) -> tuple:
@@ -89,21 +127,22 @@ def main_text(page: str, template: frozenset[int] = frozenset(), reference: tupl
         for number, slot in _slot_texts(top, {}).items():
             if pairs.get(number) in template:
                 dropped.update(map(id, slot.members))
-    tops = _articles(root) or [root]
+    wrappers = _wrappers(root)
+    tops = _articles(root, wrappers) or [root]
     lines: list[str] = []
     for top in tops:
         part: list[str] = []
-        _collect(top, dropped, part, lines, top is not root)
+        _collect(top, dropped, wrappers, part, lines, top is not root)
         _flush(part, lines)
     return "\n".join(lines)
 
 
-def _articles(node: Node) -> list[Node]:
-    """The outermost article or main elements that are not asides."""
+def _articles(node: Node, wrappers: set[int]) -> list[Node]:
+    """The outermost article or main elements that are not in asides."""
     found = []
     for item in node.items:
-        if not isinstance(item, str) and not item.hidden and not _aside(item.tag, item.names):
-            found += [item] if item.tag in ("article", "main") else _articles(item)
+        if not isinstance(item, str) and id(item) in wrappers:
+            found += [item] if item.tag in ("article", "main") else _articles(item, wrappers)
     return found
 
 
@@ -113,7 +152,7 @@ def _flush(part: list[str], lines: list[str]) -> None:
     part.clear()
 
 
-def _collect(node: Node, dropped: set[int], part: list[str], lines: list[str], inside: bool) -> None:
+def _collect(node: Node, dropped: set[int], wrappers: set[int], part: list[str], lines: list[str], inside: bool) -> None:
     own = id(node) not in dropped
     for item in node.items:
         if isinstance(item, str):
@@ -121,11 +160,11 @@ def _collect(node: Node, dropped: set[int], part: list[str], lines: list[str], i
                 part.append(item)
         elif item.tag == "br":
             part.append(" ")
-        elif not (item.hidden or _aside(item.tag, item.names) or (item.tag == "header" and not inside)):
+        elif not (item.hidden or (id(item) not in wrappers and _aside(item.tag, item.names, inside)) or (item.tag == "header" and not inside)):
             block = item.tag in BLOCKS
             if block:
                 _flush(part, lines)
-            _collect(item, dropped, part, lines, inside)
+            _collect(item, dropped, wrappers, part, lines, inside)
             if block:
                 _flush(part, lines)
 
