@@ -209,6 +209,13 @@ def test_leaks_found_after_edits(spark):
     assert set(scores) == {1, 2, 3, 6} and scores[1] == scores[6] == 1.0 and 0.6 < scores[2] < 0.9
 
 
+def test_leak_found_where_first_text_opens_inside_item(spark):
+    item = prose(7, 40)
+    docs, benchmark = docs_frame(spark, [item.split(" ", 2)[2] + " " + prose(70, 200)]), spark.createDataFrame([(5, item)], "item_id int, text string")
+    assert [(r.doc_id, r.score) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(1, 38 / 40)]
+    assert decontamination.drop_leaks(docs, benchmark).count() == 0
+
+
 def test_compression_tells_good_from_bad(spark):
     draw = random.Random(4)
     good, bad = ([" ".join(draw.choices(words, k=150)) for _ in range(80)] for words in (prose(1, 90).split(), prose(2, 90).split()))

@@ -90,7 +90,7 @@ class ItemIndex:
             for seed in range(first[entry], until[entry]):
                 found[int(doc[place]), int(self.seed_piece[seed])].append(place - int(self.seed_place[seed]))
         for (text, piece), begins in found.items():
-            item, best, covered = self.pieces[piece], 0.0, -1
+            item, best, covered = self.pieces[piece], 0.0, -np.inf  # a begin is negative where the first text lacks the start of the item
             slack = len(item) // 2 + 1
             for begin in sorted(begins):
                 if begin <= covered:
