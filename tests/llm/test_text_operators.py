@@ -250,3 +250,15 @@ def test_template_is_what_pages_of_a_host_share(spark):
 )
 def test_names_drop_asides_only(page, text):
     assert page_text.main_text(page) == text
+
+
+def page_texts_of(spark, pages):
+    rows = [(n, f"https://site.example/{n}", page) for n, page in enumerate(pages)]
+    return [r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_template_longer_than_articles(spark):
+    """Made-up site: long constant boxes around short stories, of which one is there many times."""
+    page = f"<body><div class=top>{prose(1, 200)}</div><div class=story><h2>{{0}}</h2><p>{{1}}</div><div class=bottom>{prose(2, 200)}</div></body>"
+    stories = [(f"Title {n}", prose(n, 9)) for n in [0] * 100 + list(range(1, 9))]
+    assert page_texts_of(spark, [page.format(*s) for s in stories]) == ["\n".join(s) for s in stories]

@@ -186,50 +186,51 @@ def references(pages: DataFrame) -> DataFrame:
     return staged(chosen.select("host", "html").mapInArrow(step, "host string, reference string"), "reference-pages")
 
 
-def _compare(page: str, reference: str) -> dict[int, bool] | None:
-    """For each slot of the reference that the page has too, whether its text is the same; None for a copy of the reference."""
+def _judged(slot: Slot, out: dict[int, Slot]) -> dict[int, Slot]:
+    """The slots that are in no aside; what asides hold is left out anyway."""
+    out[slot.number] = slot
+    for child in slot.children:
+        if not _aside(*child.label.split(" ", 1), True):
+            _judged(child, out)
+    return out
+
+
+def _compare(page: str, reference: str) -> list[dict]:
+    """The slots of the reference that the page has too, with the length of the page's text and whether it is the same."""
     shape, texts = _read_reference(reference)
     top = slots(parse(page))
-    own = _slot_texts(top, {})
-    same, alike, total = {}, 0, 0
-    for mine, other in _aligned(_shape(top), shape).items():
-        if other in texts and own[mine].text:
-            same[other] = _digest(own[mine]) == texts[other]
-            size = sum(map(len, own[mine].text))
-            total += size
-            alike += size * same[other]
-    return None if 2 * alike > total else same
+    own = _judged(top, {})
+    pairs = ((own[mine], other) for mine, other in _aligned(_shape(top), shape).items() if mine in own and other in texts)
+    return [{"slot": other, "size": sum(map(len, slot.text)), "same": _digest(slot) == texts[other]} for slot, other in pairs if slot.text]
+
+
+def _votes(compared: DataFrame) -> DataFrame:
+    """For each slot, how many pages have it and on how many its text is the reference's."""
+    return compared.select("host", F.inline("slots")).groupBy("host", "slot").agg(F.count("*").alias("pages"), F.sum(F.col("same").cast("int")).alias("same"))
 
 
 def templates(pages: DataFrame, known: DataFrame) -> DataFrame:
     """``host, reference, template``: the slots that have the reference's text on nearly all other pages of the host.
 
-    Pages that mostly repeat the reference are copies of it and say nothing about the
-    template. A host with under ``LEAST_PAGES`` other pages has no template slots.
+    Copies of the reference say nothing about the template. They are the pages that repeat most
+    of its text in the slots that vary across the host, however long the constant text is. A host
+    with under ``LEAST_PAGES`` other pages has no template slots.
     """
+    kind = pa.list_(pa.struct([("slot", pa.int32()), ("size", pa.int32()), ("same", pa.bool_())]))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        votes: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
-
-        def summed() -> pa.RecordBatch:
-            keys = list(votes)
-            columns = [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()), *(pa.array([votes[k][i] for k in keys], pa.int64()) for i in (0, 1))]
-            votes.clear()
-            return pa.RecordBatch.from_arrays(columns, ["host", "slot", "pages", "same"])
-
         for batch in batches:
-            for host, page, reference in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for slot, same in (_compare(page, reference) or {}).items():
-                    vote = votes[host, slot]
-                    vote[0] += 1
-                    vote[1] += same
-            if len(votes) > 50_000:
-                yield summed()
-        yield summed()
-
-    votes = pages.where("html is not null").join(known, "host").select("host", "html", "reference").mapInArrow(step, "host string, slot int, pages bigint, same bigint")
-    constant = votes.groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.sum("same").alias("same"))
-    constant = constant.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= SAME_SHARE * F.col("pages")))
+            found = [_compare(page.as_py(), reference.as_py()) for page, reference in zip(batch.column(1), batch.column(2), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["host", "slots"])
+
+    compared = pages.where("html is not null").join(known, "host").select("host", "html", "reference").mapInArrow(step, "host string, slots array<struct<slot int, size int, same boolean>>")
+    compared = staged(compared, "compared-pages")
+    # The power keeps a long notice that changed on a few pages from outweighing a short article.
+    weight = F.pow(1 - F.col("same") / F.col("pages"), F.lit(1.5))
+    varied = _votes(compared).where("same < pages").groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("slot", weight))).alias("varied"))
+    repeated = F.aggregate("slots", F.lit(0.0), lambda total, s: total + F.coalesce(F.try_element_at("varied", s["slot"]), F.lit(0.0)) * s["size"] * F.when(s["same"], 1).otherwise(-1))
+    votes = _votes(compared.join(varied, "host").where(repeated <= 0))
+    constant = votes.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= SAME_SHARE * F.col("pages")))
     return staged(known.join(constant.groupBy("host").agg(F.collect_list("slot").alias("template")), "host"), "templates")
 
 
