@@ -262,3 +262,12 @@ def test_template_longer_than_articles(spark):
     page = f"<body><div class=top>{prose(1, 200)}</div><div class=story><h2>{{0}}</h2><p>{{1}}</div><div class=bottom>{prose(2, 200)}</div></body>"
     stories = [(f"Title {n}", prose(n, 9)) for n in [0] * 100 + list(range(1, 9))]
     assert page_texts_of(spark, [page.format(*s) for s in stories]) == ["\n".join(s) for s in stories]
+
+
+def test_template_for_each_layout(spark):
+    """Made-up site of two layouts, whose first pages are an empty one and an error page; one page has a layout of its own."""
+    news = "<body class=post-{0}><div class=top>Our paper</div><div class=story><p>{1}</div></body>"
+    shop = "<body><div class=offer><p>{1}</div><div class=terms>Prices with tax</div></body>"
+    pages = ["", "<body><h1>Not found</h1></body>", *((news, news, shop)[n % 3].format(n, prose(n, 20)) for n in range(2, 22))]
+    pages.append(f"<body><div class=top>Our paper</div><div class=story><p>{prose(30, 20)}</div><div class=extra>More</div></body>")
+    assert page_texts_of(spark, pages) == ["", "Not found", *(prose(n, 20) for n in range(2, 22)), f"{prose(30, 20)}\nMore"]

@@ -111,7 +111,8 @@ def slots(root: Node) -> Slot:
                     if item and not item.isspace():
                         slot.text.append(item)
                     continue
-                name = f"{item.tag} {item.names}"
+                # Sites often name these three after the single page.
+                name = f"{item.tag} " if item.tag in ("body", "main", "article") else f"{item.tag} {item.names}"
                 if runs and runs[-1][0] == name:
                     runs[-1][1].append(item)
                 elif item.tag not in VOID and item.tag not in RAW:

@@ -1,8 +1,8 @@
 """The main text of web pages, by wrapper induction over the pages of each host.
 
-One page of a host is its reference. Every other page's tree is aligned with the reference
-by simple tree matching, and the slots whose text is the same on nearly all pages are
-the site's template. What varies is content, except in slots that navigation, adverts,
+The pages of a host fall into layouts by the upper levels of their trees, and one page of each
+layout is its reference. Every other page's tree is aligned with the reference by simple tree
+matching, and the slots whose text is the same on nearly all pages are the layout's template. What varies is content, except in slots that navigation, adverts,
 forms, comments and the like occupy.
 """
 
@@ -18,12 +18,18 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.common import read_table, staged
 from tidemark.llm.html_tree import BLOCKS, RAW, Node, Slot, match, parse, slots
 
 LEAST_PAGES = 5
 SAME_SHARE = 0.9
+# Slots of a reference, if the layout has a page of no more; matching takes time in proportion.
+REFERENCE_SLOTS = 500
+HELD_CHARS = 20_000_000
+# Elements that make up a layout; which others a page has depends on its text.
+LAYOUT_TAGS = frozenset("article aside div footer form header main nav section table".split())
 
 # Elements that never hold the article.
 ASIDE_TAGS = RAW | frozenset("aside button canvas dialog footer form head iframe menu nav noscript object select svg template".split())
@@ -36,6 +42,7 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements whose names never make them an aside: they are what a page is about.
 CONTENT_TAGS = frozenset(("body", "main", "article", *HEADINGS))
 _WORD = re.compile(r"[a-z]+")
+_NUMBER = re.compile(r"[0-9]+")
 # "has-sidebar" tells what is beside an element, not what it is.
 _BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z_-]+")
 
@@ -104,6 +111,17 @@ def _slot_texts(slot: Slot, out: dict[int, Slot]) -> dict[int, Slot]:
     return out
 
 
+def layout_of(top: Slot) -> str:
+    """Digest of the kinds of containers in the two levels below the body, numbers in their names aside."""
+
+    def kinds(slot: Slot, levels: int) -> list:
+        inner = [c for c in slot.children if c.label.split(" ", 1)[0] in LAYOUT_TAGS]
+        return sorted({json.dumps([_NUMBER.sub("", c.label), kinds(c, levels - 1) if levels > 1 and c.label not in ("article ", "main ") else []]) for c in inner})
+
+    bodies = [c for c in top.children if c.label == "body "] or [top]
+    return hashlib.blake2b(json.dumps([kinds(b, 2) for b in bodies]).encode(), digest_size=8).hexdigest()
+
+
 def reference_page(page: str) -> str:
     """A page's shape and the hash of each slot's own text, as JSON."""
     top = slots(parse(page))
@@ -174,16 +192,57 @@ def host_of(url: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def references(pages: DataFrame) -> DataFrame:
-    """``host, reference`` for every host of ``pages (page_id, host, html)``: the shape of its page with the smallest id."""
-    first = staged(pages.where("host is not null and html is not null").groupBy("host").agg(F.min("page_id").alias("page_id")), "first-pages")
+def with_layout(pages: DataFrame) -> DataFrame:
+    """``pages`` with the column ``layout``, null where ``html`` is."""
+    at = pages.columns.index("html")
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([reference_page(x.as_py()) for x in batch.column(1)], pa.string())], ["host", "reference"])
+            layouts = [layout_of(slots(parse(x.as_py()))) if x.is_valid else None for x in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(layouts, pa.string())], [*batch.schema.names, "layout"])
+
+    return pages.mapInArrow(step, T.StructType([*pages.schema.fields, T.StructField("layout", T.StringType())]))
 
-    chosen = pages.where("html is not null").join(first, ["host", "page_id"]).dropDuplicates(["host"])
-    return staged(chosen.select("host", "html").mapInArrow(step, "host string, reference string"), "reference-pages")
+
+def references(pages: DataFrame) -> DataFrame:
+    """``host, layout, model, reference`` for every layout of ``pages (host, html)``: the shape of its page with the most slots.
+
+    Layouts of too few pages to have a template of their own take the host's most common one as
+    their ``model``. Pages without text are no reference, and hosts of too few pages are left out.
+    """
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[str, str], list] = {}
+        held = 0
+
+        def chosen() -> pa.RecordBatch:
+            rows = [{"host": host, "layout": layout, "n": n, "slots": rank[0], "digest": rank[1], "reference": reference_page(page)} for (host, layout), (n, rank, page) in best.items()]
+            best.clear()
+            return pa.RecordBatch.from_pylist(rows, kind)
+
+        for batch in batches:
+            for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                top = slots(parse(page))
+                if not any(s.text for s in _slot_texts(top, {}).values()):
+                    continue
+                rank = (top.size if top.size <= REFERENCE_SLOTS else -top.size, hashlib.blake2b(page.encode(errors="replace"), digest_size=8).hexdigest())
+                entry = best.setdefault((host, layout_of(top)), [0, (-(1 << 31), ""), ""])
+                entry[0] += 1
+                if rank > entry[1]:
+                    entry[1:] = rank, page
+                    held += len(page)
+            if held > HELD_CHARS:
+                yield chosen()
+                held = 0
+        yield chosen()
+
+    kind = pa.schema([("host", pa.string()), ("layout", pa.string()), ("n", pa.int64()), ("slots", pa.int32()), ("digest", pa.string()), ("reference", pa.string())])
+    parts = pages.where("host is not null and html is not null").select("host", "html").mapInArrow(step, "host string, layout string, n bigint, slots int, digest string, reference string")
+    layouts = staged(parts.groupBy("host", "layout").agg(F.sum("n").alias("n"), F.max(F.struct("slots", "digest", "reference")).alias("best")), "layouts")
+    common = layouts.groupBy("host").agg(F.sum("n").alias("total"), F.max(F.struct("n", "layout", "best.reference")).alias("common")).where(F.col("total") > LEAST_PAGES)
+    rare = F.col("n") <= LEAST_PAGES
+    model, reference = F.when(rare, F.col("common.layout")).otherwise(F.col("layout")), F.when(rare, F.col("common.reference")).otherwise(F.col("best.reference"))
+    return staged(layouts.join(common.select("host", "total", "common"), "host").select("host", "layout", model.alias("model"), reference.alias("reference")), "reference-pages")
 
 
 def _judged(slot: Slot, out: dict[int, Slot]) -> dict[int, Slot]:
@@ -206,32 +265,33 @@ def _compare(page: str, reference: str) -> list[dict]:
 
 def _votes(compared: DataFrame) -> DataFrame:
     """For each slot, how many pages have it and on how many its text is the reference's."""
-    return compared.select("host", F.inline("slots")).groupBy("host", "slot").agg(F.count("*").alias("pages"), F.sum(F.col("same").cast("int")).alias("same"))
+    return compared.select("host", "model", F.inline("slots")).groupBy("host", "model", "slot").agg(F.count("*").alias("pages"), F.sum(F.col("same").cast("int")).alias("same"))
 
 
 def templates(pages: DataFrame, known: DataFrame) -> DataFrame:
-    """``host, reference, template``: the slots that have the reference's text on nearly all other pages of the host.
+    """``host, layout, reference, template``: the slots that have the reference's text on nearly all other pages that share it.
 
     Copies of the reference say nothing about the template. They are the pages that repeat most
-    of its text in the slots that vary across the host, however long the constant text is. A host
-    with under ``LEAST_PAGES`` other pages has no template slots.
+    of its text in the slots that vary across these pages, however long the constant text is. A
+    reference with under ``LEAST_PAGES`` other pages has no template slots.
     """
     kind = pa.list_(pa.struct([("slot", pa.int32()), ("size", pa.int32()), ("same", pa.bool_())]))
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_compare(page.as_py(), reference.as_py()) for page, reference in zip(batch.column(1), batch.column(2), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["host", "slots"])
+            found = [_compare(page.as_py(), reference.as_py()) for page, reference in zip(batch.column(2), batch.column(3), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], ["host", "model", "slots"])
 
-    compared = pages.where("html is not null").join(known, "host").select("host", "html", "reference").mapInArrow(step, "host string, slots array<struct<slot int, size int, same boolean>>")
+    rows = with_layout(pages.where("host is not null and html is not null").select("host", "html")).join(known, ["host", "layout"])
+    compared = rows.select("host", "model", "html", "reference").mapInArrow(step, "host string, model string, slots array<struct<slot int, size int, same boolean>>")
     compared = staged(compared, "compared-pages")
     # The power keeps a long notice that changed on a few pages from outweighing a short article.
     weight = F.pow(1 - F.col("same") / F.col("pages"), F.lit(1.5))
-    varied = _votes(compared).where("same < pages").groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("slot", weight))).alias("varied"))
+    varied = _votes(compared).where("same < pages").groupBy("host", "model").agg(F.map_from_entries(F.collect_list(F.struct("slot", weight))).alias("varied"))
     repeated = F.aggregate("slots", F.lit(0.0), lambda total, s: total + F.coalesce(F.try_element_at("varied", s["slot"]), F.lit(0.0)) * s["size"] * F.when(s["same"], 1).otherwise(-1))
-    votes = _votes(compared.join(varied, "host").where(repeated <= 0))
+    votes = _votes(compared.join(varied, ["host", "model"]).where(repeated <= 0))
     constant = votes.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= SAME_SHARE * F.col("pages")))
-    return staged(known.join(constant.groupBy("host").agg(F.collect_list("slot").alias("template")), "host"), "templates")
+    return staged(known.join(constant.groupBy("host", "model").agg(F.collect_list("slot").alias("template")), ["host", "model"]).drop("model"), "templates")
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -253,7 +313,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
                 texts.append(main_text(html or "", frozenset(template or ()), shape))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "reference", "template").mapInArrow(step, f"page_id {kind}, url string, text string, n_chars bigint")
+    return with_layout(rows).join(wrappers, ["host", "layout"], "left").select("page_id", "url", "html", "reference", "template").mapInArrow(step, f"page_id {kind}, url string, text string, n_chars bigint")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
