@@ -36,15 +36,20 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().toString()) for s in statuses]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one piece (callers rename it into place to publish it)."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file in one piece."""
     out = _fs(spark, path).create(_path(spark, path), True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one piece (callers rename it into place to publish it)."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     stream = _fs(spark, path).open(_path(spark, path))
