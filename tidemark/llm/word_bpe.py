@@ -31,10 +31,13 @@ from tidemark.sinks import fs
 
 LEXICON_WORDS = 1 << 17
 LONGEST_WORD = 48  # bytes of the longest word that the lexicon takes
-BLOCK_CHARS = 1 << 20
-CACHED_WORDS = 1 << 18
+BLOCK_CHARS = 1 << 18
+NO_MERGE = 1 << 30
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 SPACE, LETTER, SINGLE, OTHER = range(4)  # digits and special tokens stand alone
+LAST_LETTER = 0x34000  # no letter, number or space has a code point beyond
 FIRST_SPECIAL = 0xD800  # special tokens become code points that no valid text has
 WORD_END = "</w>"
 
@@ -60,6 +63,9 @@ class Vocabulary:
         self.last = [ids[c + WORD_END] for c in byte_letters()]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in {**ids, **self.special}.items()}
+        keys = np.array([a << 32 | b for a, b in self.merges], np.int64)
+        order = np.argsort(keys)
+        self.pairs, self.ranks, self.merged = keys[order], order, np.array([m for _, m in self.merges.values()], np.int64)
 
     def encode_word(self, word: bytes) -> list[int]:
         """Merge the pair of the lowest rank, the leftmost of equals, until none is left."""
@@ -87,9 +93,38 @@ class Vocabulary:
         return [s for s in symbols if s >= 0]
 
 
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids, by one merge in every word at a time. Meant for short words."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbols, owner = np.array(self.first)[data], np.repeat(np.arange(len(words)), sizes)
+        ends = np.cumsum(sizes)[sizes > 0] - 1
+        symbols[ends] = np.array(self.last)[data[ends]]
+        done = []
+        while len(symbols):
+            pair = symbols << 32
+            pair[:-1] |= symbols[1:]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            rank = np.where(self.pairs[at] == pair, self.ranks[at], NO_MERGE)
+            last = np.append(owner[1:] != owner[:-1], True)
+            rank[last] = NO_MERGE
+            starts = np.append(0, np.flatnonzero(last)[:-1] + 1)
+            lengths = np.diff(np.append(starts, len(owner)))
+            best = np.repeat(np.minimum.reduceat(rank, starts), lengths)
+            open_words = best < NO_MERGE
+            done.append((owner[~open_words], symbols[~open_words]))
+            left = np.flatnonzero(open_words & (rank == best))
+            left = left[np.append(True, owner[left[1:]] != owner[left[:-1]])] if len(left) else left
+            symbols[left] = self.merged[rank[left]]
+            open_words[left + 1] = False
+            symbols, owner = symbols[open_words], owner[open_words]
+        owner, symbols = (np.concatenate(column) for column in zip(*done)) if done else (sizes[:0], sizes[:0])
+        return np.bincount(owner, minlength=len(words)), symbols[np.argsort(owner, kind="stable")]
+
+
 def letter_table() -> np.ndarray:
     """Lower case (24 bits) and class (the rest) of every code point, as the ``tokenizers`` library has them."""
-    points = [p for p in range(0x110000) if not 0xD800 <= p < 0xE000]
+    points = [p for p in range(LAST_LETTER) if not 0xD800 <= p < 0xE000]
     text = "".join(map(chr, points))
     kinds = np.full(len(points), OTHER, np.uint32)
     for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (SINGLE, r"\p{N}+")):
@@ -99,9 +134,9 @@ def letter_table() -> np.ndarray:
     # A line break after each character keeps them apart where lower case is longer than one character.
     lower = tokenizers.normalizers.Lowercase().normalize_str("\n".join(map(chr, points)))
     single = [a if len(b) != 1 else ord(b) for a, b in zip(points, lower.replace("\n\n\n", "\n\0\n").split("\n"))]
-    table = np.full(0x110000, SINGLE << 24, np.uint32)
+    table = np.arange(0x110000, dtype=np.uint32) | OTHER << 24
     table[points] = kinds << 24 | np.array(single, np.uint32)
-    table[FIRST_SPECIAL:0xE000] |= np.arange(FIRST_SPECIAL, 0xE000, dtype=np.uint32)
+    table[FIRST_SPECIAL:0xE000] = np.arange(FIRST_SPECIAL, 0xE000, dtype=np.uint32) | SINGLE << 24
     table[0x0A] = SPACE << 24 | 0x0A
     return table
 
@@ -190,7 +225,7 @@ def in_parts(rows: list[int], pieces: list[str]) -> Iterator[tuple[list[int], li
     start, size = 0, 0
     for i, piece in enumerate(pieces, 1):
         size += len(piece)
-        if size > 2 * BLOCK_CHARS or i == len(pieces):
+        if size > BLOCK_CHARS or i == len(pieces):
             yield rows[start:i], pieces[start:i]
             start, size = i, 0
 
@@ -227,54 +262,56 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", s
     counts = count_words(docs, _share(spark, pack([letters]), "letters"), vocabulary.special, text)
     top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
     words = sorted(w for w in map(str.encode, top) if len(w) <= LONGEST_WORD)
-    ids = [vocabulary.encode_word(w) for w in words]
-    bounds = np.cumsum([0, *map(len, ids)]).astype(np.uint32)
-    values = np.array([i for word in ids for i in word], np.uint32)
-    return _share(spark, pack([letters, bounds, values, *compile_lexicon(words)]), "lexicon")
+    sizes, ids = vocabulary.encode_words(words)
+    return _share(spark, pack([letters, np.append(0, np.cumsum(sizes)), ids, *compile_lexicon(words)]), "lexicon")
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, ids`` for every whole text: its token ids as little-endian 32-bit numbers back to back.
-
-    Null and empty texts have no ids. Special tokens written out in a text get their own ids.
-    Repeated rows are encoded each on its own.
-    """
+def encoder(vocabulary: Vocabulary, lexicon: str) -> Step:
+    """The work of :func:`encode_texts` in one task."""
     special = list(vocabulary.special.values())
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, bounds, values, *automaton = unpack(SparkFiles.get(lexicon))
-        merged: dict[str, np.ndarray] = {}
-
-        def ids_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            """Number of ids of each distinct word, and all their ids."""
-            numbers = look_up(automaton, [w.encode("utf-8", "surrogatepass") if len(w) <= LONGEST_WORD else b"" for w in words])
-            if len(merged) > CACHED_WORDS:
-                merged.clear()
-            parts = []
-            for word, number in zip(words, numbers.tolist()):
-                if number >= 0:
-                    parts.append(values[bounds[number] : bounds[number + 1]])
-                    continue
-                if word not in merged:
-                    mark = ord(word[0]) - FIRST_SPECIAL
-                    known = [special[mark]] if 0 <= mark < len(special) else vocabulary.encode_word(word.encode())
-                    merged[word] = np.array(known, np.uint32)
-                parts.append(merged[word])
-            return np.fromiter(map(len, parts), np.int64, len(parts)), np.concatenate(parts) if parts else values[:0]
+        bounds = bounds.astype(np.int64)
+
+        def ids_of(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Runs of ids and their sizes, and the run of each distinct word."""
+            encoded = [w.encode("utf-8", "surrogatepass") for w in words]
+            number = look_up(automaton, [w if len(w) <= LONGEST_WORD else b"" for w in encoded])
+            known = np.flatnonzero(number >= 0)
+            sizes, ids = np.diff(bounds)[number[known]], values
+            ids = ids[np.repeat(bounds[number[known]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+            special_or_long = np.array([len(e) > LONGEST_WORD or "\ud800" <= w[0] < "\ue000" for w, e in zip(words, encoded)], bool)
+            short = np.flatnonzero((number < 0) & ~special_or_long)
+            short_sizes, short_ids = vocabulary.encode_words([encoded[i] for i in short])
+            rest = np.flatnonzero(special_or_long)
+            others = [special[m : m + 1] if 0 <= (m := ord(words[i][0]) - FIRST_SPECIAL) < len(special) else vocabulary.encode_word(encoded[i]) for i in rest]
+            run = np.empty(len(words), np.int64)
+            run[np.concatenate([known, short, rest])] = np.arange(len(words))
+            return np.concatenate([sizes, short_sizes, [*map(len, others)]]).astype(np.int64), np.concatenate([ids, short_ids, *others]).astype("<u4"), run
 
         for ids, rows, pieces in text_blocks(batches, vocabulary.special):
             out: list[list[bytes]] = [[] for _ in range(len(ids))]
             for part_rows, part in in_parts(rows, pieces):
                 words = Words(part, letters)
-                sizes, known = ids_of(words.distinct)
-                tokens, ends = gather(known, sizes, words.numbers)
-                data, ends = tokens.astype("<u4").tobytes(), np.append(0, ends)[words.offsets] * 4
+                sizes, known, run = ids_of(words.distinct)
+                tokens, ends = gather(known, sizes, run[words.numbers])
+                data, ends = tokens.tobytes(), np.append(0, ends)[words.offsets] * 4
                 for i, row in enumerate(part_rows):
                     out[row].append(data[ends[i] : ends[i + 1]])
             yield pa.RecordBatch.from_arrays([ids, pa.array([b"".join(p) for p in out], pa.binary())], ["doc_id", "ids"])
 
+    return step
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, ids`` for every whole text: its token ids as little-endian 32-bit numbers back to back.
+
+    Null and empty texts have no ids. Special tokens written out in a text get their own ids.
+    Repeated rows are encoded each on its own.
+    """
     kind = docs.schema[doc_id].dataType.simpleString()
-    return text_docs(docs, doc_id, text).mapInArrow(step, f"doc_id {kind}, ids binary")
+    return text_docs(docs, doc_id, text).mapInArrow(encoder(vocabulary, lexicon), f"doc_id {kind}, ids binary")
 
 
 def gather(values: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -286,8 +323,8 @@ def gather(values: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np
     return values[np.repeat(starts[picks] - ends + lengths, lengths) + np.arange(total)], ends
 
 
-def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, ids, text`` from ``doc_id, ids``: the tokens as the vocabulary spells them, joined by spaces; unknown ids are left out."""
+def decoder(vocabulary: Vocabulary) -> Step:
+    """The work of :func:`decode_ids` in one task."""
     tokens = vocabulary.tokens
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,14 +339,21 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 texts.append(b"".join(parts)[1:])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "ids", "text"])
 
+    return step
+
+
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id, ids, text`` from ``doc_id, ids``: the tokens as the vocabulary spells them, joined by spaces; unknown ids are left out."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(step, f"doc_id {kind}, ids binary, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decoder(vocabulary), f"doc_id {kind}, ids binary, text string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests (by default with word_bpe_49k in ``TOKENIZER_DIR``)."""
     words = Vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = text_docs(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, words, build_lexicon(docs, words)), words)
+    encode, decode = encoder(words, build_lexicon(docs, words)), decoder(words)
+    # One Python worker does both, which takes half the memory of two.
+    decoded = docs.mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids binary, text string")
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

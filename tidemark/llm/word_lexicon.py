@@ -84,7 +84,7 @@ def pack(arrays: Sequence[np.ndarray]) -> bytes:
 
 def unpack(path: str) -> list[np.ndarray]:
     """The arrays of a packed file, mapped into memory instead of read."""
-    data = np.memmap(path, "<u4", "r")
+    data = np.asarray(np.memmap(path, "<u4", "r"))
     lengths = data[1 : 1 + data[0]].astype(np.int64)
     ends = 1 + len(lengths) + np.cumsum(lengths)
     return [data[end - length : end] for end, length in zip(ends, lengths)]
