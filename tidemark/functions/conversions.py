@@ -50,7 +50,7 @@ def json_to_instant(x: Column, t: Column) -> Column:
 def range_number(key: Column, width: int) -> Column:
     """Number of the key range of ``width`` keys that an integer key lies in, rounded down, in exact integer arithmetic."""
     width = F.lit(width).cast("long")
-    return F.call_function("div", key - F.pmod(key, width), width)
+    return F.call_function("div", key, width) - F.when(key % width < 0, 1).otherwise(0)
 
 
 def decode_utf8(data: Column) -> Column:

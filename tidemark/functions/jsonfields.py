@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # schema_of_variant names of JSON integers that fit 64 bits.
@@ -41,6 +41,16 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z"), F.get(first, F.lit(0)))
 
 
+def last_name_wins(df: DataFrame) -> DataFrame:
+    """``df``, in a session that reads a JSON object with a repeated name by the name's last value.
+
+    Without that setting Spark takes such an object for broken. It applies when a query is
+    planned, so whatever parses JSON passes its input through here.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def get(v: Column, path: str) -> Column:
     """The VARIANT at a JSON path: SQL NULL when absent, a variant null for JSON null."""
     return F.variant_get(v, path, "variant")

@@ -145,6 +145,45 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "id") -> DataFram
     )
 
 
+def corrections(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
+    """``op, key, values...``: the changes that make ``target`` equal ``source``, one per key at most.
+
+    Rows without a key are left alone. A key with several target rows is written anew.
+    """
+    wrong = reconcile(source, target, key).where(F.col(key).isNotNull() & (F.col("status") != "equal"))
+    op = F.when(F.col("n_source") == 0, DELETE).when(F.col("n_target") == 0, INSERT).otherwise(UPDATE)
+    return wrong.select(key, op.alias("op")).join(source, key, "left").select("op", *source.columns)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
+    """Keys whose rows differ between two states of a table: ``key, effect, values...`` as they are afterwards.
+
+    ``effect`` is ``added``, ``removed`` or ``changed``. Rows are compared with their repeats; those
+    without a key are left out. ``after`` has one row per changed key.
+    """
+    values = [c for c in after.columns if c != key]
+    sides = before.withColumn("__side", F.lit(-1)).unionByName(after.withColumn("__side", F.lit(1)))
+    rows = sides.where(F.col(key).isNotNull()).groupBy(key, *values).agg(F.sum("__side").alias("__more"), F.count_if(F.col("__side") == 1).alias("__new"), F.count_if(F.col("__side") == -1).alias("__old"))
+    keys = rows.groupBy(key).agg(
+        F.bool_or(F.col("__more") != 0).alias("__differs"), F.sum("__new").alias("__new"), F.sum("__old").alias("__old"), F.max(F.when(F.col("__new") > 0, F.struct(*values))).alias("__row")
+    )
+    effect = F.when(F.col("__old") == 0, "added").when(F.col("__new") == 0, "removed").otherwise("changed")
+    return keys.where("__differs").select(key, effect.alias("effect"), "__row.*")
+
+
+def explained(differences: DataFrame, winners: DataFrame, rejected: DataFrame, key: str = "id") -> DataFrame:
+    """Each difference of :func:`reconcile` with its ``cause`` and ``reject_reason``.
+
+    ``winners`` has each key's last valid change, ``rejected`` its last rejected one that has a ``seq``.
+    """
+    known = winners.select(key, F.col("seq").alias("__seq"), F.lit(True).alias("__valid"))
+    refused = rejected.select(key, F.col("seq").alias("__refused"), F.col("reject_reason").alias("__reason"))
+    newer = F.col("__refused").isNotNull() & (F.col("__seq").isNull() | (F.col("__refused") > F.col("__seq")))
+    cause = F.when(newer, "rejected").when(F.col("__valid").isNull(), "untouched").otherwise("unexplained")
+    joined = differences.join(known, key, "left").join(refused, key, "left")
+    return joined.select(key, "status", cause.alias("cause"), F.when(newer, F.col("__reason")).alias("reject_reason"))
+
+
 def capture_latency(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Per listed file: ``file_path, n_lines, min_lag_s, max_lag_s``.
 
@@ -152,7 +191,7 @@ def capture_latency(lines: DataFrame, objects: DataFrame) -> DataFrame:
     ``source_timestamp`` (ISO-8601 with ``Z`` or an offset), in seconds. Lines whose
     timestamp is missing or unreadable are not counted; files with none give no row.
     """
-    parsed = lines.select("file_path", J.parse_object(F.col("line")).alias("__v"))
+    parsed = J.last_name_wins(lines).select("file_path", J.parse_object(F.col("line")).alias("__v"))
     field = parsed.select("file_path", J.get(F.col("__v"), "$.source_timestamp").alias("__x"))
     text = field.select("file_path", J.as_string(F.col("__x"), J.json_type(F.col("__x"))).alias("__s"))
     stamped = evaluate_once(

@@ -17,13 +17,13 @@ first reason that applies:
 
 A DELETE is checked on its key only and carries NULL fields. Absent fields are
 NULL and fields outside the feed's schema vanish, so an upsert replaces a whole row.
-An object with a repeated key keeps the key's last value when the session sets
-``spark.sql.variant.allowDuplicateKeys`` (as :data:`tidemark.session.DEFAULT_CONF`
-does); otherwise it counts as ``malformed_json``.
+An object with a repeated key keeps the key's last value.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +50,9 @@ from tidemark.schemas import (
 
 _V = "__v"
 
+# Where some captures put the change type instead of in the source metadata.
+MISPLACED_TYPE = "$._metadata_change_type"
+
 
 def _x(name: str) -> str:
     return f"__{name}_x"
@@ -67,9 +70,10 @@ def feed_lines(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
     )
 
 
-def _paths(feed: Feed) -> dict[str, str]:
+def _paths(feed: Feed, misplaced: bool = False) -> dict[str, str]:
     paths = {
         "change_type": "$.source_metadata.change_type",
+        **({"misplaced_type": MISPLACED_TYPE} if misplaced else {}),
         "seq": "$.source_metadata.seq",
         feed.key: f"$.payload.{feed.key}",
     }
@@ -78,14 +82,14 @@ def _paths(feed: Feed) -> dict[str, str]:
     return paths
 
 
-def envelope(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
+def envelope(lines: DataFrame, feed: Feed = PRODUCTS, misplaced: bool = False) -> DataFrame:
     """Lines with their JSON parsed once: ``__is_object`` plus each envelope field and its JSON type.
 
     Keeps every input column. Field ``f`` appears as ``__f_x`` (VARIANT: SQL NULL when
     absent, a variant null for JSON null) and ``__f_t`` (its JSON type name).
     """
-    parsed = lines.withColumn(_V, J.parse_object(F.col("line")))
-    paths = _paths(feed)
+    parsed = J.last_name_wins(lines).withColumn(_V, J.parse_object(F.col("line")))
+    paths = _paths(feed, misplaced)
     with_fields = parsed.select(
         *lines.columns,
         F.col(_V).isNotNull().alias("__is_object"),
@@ -120,16 +124,21 @@ def _typed(name: str, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def classify(lines: DataFrame, feed: Feed = PRODUCTS) -> DataFrame:
+def classify(lines: DataFrame, feed: Feed = PRODUCTS, lenient: bool = False) -> DataFrame:
     """Every line with ``reject_reason`` (NULL when valid) and its typed change columns.
 
     Columns: the input columns, ``seq``, ``op``, the key, the feed's fields and ``reject_reason``.
+    With ``lenient``, a change type may be written in any case of the letters A to Z, and one
+    that is missing from its place is taken from :data:`MISPLACED_TYPE`.
     """
-    env = envelope(lines, feed)
+    env = envelope(lines, feed, lenient)
     key_x, key_t = _field(feed.key)
     ct_x, ct_t = _field("change_type")
     seq_x, seq_t = _field("seq")
     op = J.as_text(ct_x, ct_t)
+    if lenient:
+        anywhere = F.coalesce(op, J.as_text(*_field("misplaced_type")))
+        op = F.translate(anywhere, string.ascii_lowercase, string.ascii_uppercase)
     key = J.as_integer(key_x, key_t)
     values = {name: _typed(name, kind) for name, kind in feed.fields}
     typed = env.select(

@@ -2,19 +2,21 @@
 
 The catalog jobs model a rerun against a catalog where the mirror may already
 exist holding ``mirror_products``: they first put the table in that state, then
-run the idempotent set-up. Tables these jobs made earlier in the same process
-are dropped from the catalog before being made again, so every call starts from
-the same state.
+run the idempotent set-up. A catalog entry left under the name, by whichever
+process, is replaced first, so every call starts from the same state. Only the
+entry is: the data it named stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import dml, ranking
+from tidemark.operators import dml, merge, ranking
+from tidemark.plans.apply import APPLY_CHANGES_SQL
+from tidemark.plans.parsing import parse_change_events
 from tidemark.schemas import TARGET_COLUMNS, TARGET_SCHEMA
 from tidemark.session import scratch_dir
 from tidemark.sinks import catalog as K
@@ -29,9 +31,6 @@ CLOCK = "2026-03-30T00:00:00Z"
 SEED_ROW = (1, "pyspark_test_item", 99.9)
 SECOND_ROW = (2, "metadata_test_item", 150.0)
 
-_made_here: dict[tuple[str, ...], Callable] = {}
-
-
 def _mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
 
@@ -42,31 +41,26 @@ def _literal_rows(spark: SparkSession, rows: Sequence[tuple], clock_iso_utc: str
     return df.withColumn("updated_at", F.lit(clock_iso_utc).cast("timestamp"))
 
 
-def _forget(spark: SparkSession, parts: tuple[str, ...]) -> None:
-    """Drop the catalog entry that an earlier job of this process made under the name."""
-    if parts in _made_here:
-        _made_here.pop(parts)(spark, parts)
-
-
-def _existing_mirror(spark: SparkSession, tables_dir: str, parts: tuple[str, ...]) -> str:
+def _existing_mirror(spark: SparkSession, tables_dir: str, parts: tuple[str, ...], provider: str = "parquet") -> str:
     """Put the catalog in the state 'the mirror table exists and holds mirror_products'; returns its location.
 
-    The table is declared over the files where they lie, so nothing is copied.
+    The table is declared over the files where they lie. Only another format needs a copy of them.
     """
     location = tables.table_path(tables_dir, "mirror_products")
     K.create_namespace(spark, parts[0], parts[1])
-    _forget(spark, parts)
-    K.create_table(spark, parts, TARGET_SCHEMA, location)
-    _made_here[parts] = K.drop_table
+    K.forget(spark, parts)
+    if provider != "parquet":
+        location = f"{scratch_dir(spark, 'catalog')}/{parts[-1]}"
+        _mirror(spark, tables_dir).write.format(provider).save(location)
+    K.create_table(spark, parts, TARGET_SCHEMA, location, provider)
     return location
 
 
 def initialize(spark: SparkSession, parts: Sequence[str], location: str, clock_iso_utc: str = CLOCK) -> None:
-    """Create the namespace and the table at ``location`` if absent, then append the seed row as a new version (no key check)."""
+    """Create the namespace and the table at ``location`` if absent, then append the seed row (no key check)."""
     K.create_namespace(spark, parts[0], parts[1])
-    store = SnapshotStore(spark, location, TARGET_SCHEMA)
-    store.commit(_literal_rows(spark, [SEED_ROW], clock_iso_utc), source="seed", append=True)
-    K.expose_folders(spark, parts, TARGET_SCHEMA, store.root, store.folders())
+    K.create_table(spark, parts, TARGET_SCHEMA, location)
+    K.insert_rows(_literal_rows(spark, [SEED_ROW], clock_iso_utc), parts)
 
 
 def create_namespace(spark: SparkSession, tables_dir: str, namespace: str = NAMESPACE) -> DataFrame:
@@ -79,7 +73,7 @@ def create_namespace(spark: SparkSession, tables_dir: str, namespace: str = NAME
 def create_table(spark: SparkSession, tables_dir: str, provider: str = "parquet") -> DataFrame:
     """Create the typed table at a location if absent; describe its columns."""
     parts = (CATALOG, NAMESPACE, TABLE)
-    location = _existing_mirror(spark, tables_dir, parts)
+    location = _existing_mirror(spark, tables_dir, parts, provider)
     K.create_table(spark, parts, TARGET_SCHEMA, location, provider)
     return K.describe_columns(spark, parts)
 
@@ -88,10 +82,9 @@ def initialize_target_table(spark: SparkSession, tables_dir: str, clock_iso_utc:
     """Namespace and table if absent, then the seed row; returns the table's rows."""
     location = f"{scratch_dir(spark, 'catalog')}/{TABLE}"
     parts = (CATALOG, NAMESPACE, TABLE)
-    SnapshotStore(spark, location, TARGET_SCHEMA).commit(_mirror(spark, tables_dir), source="initial")
-    _forget(spark, parts)
+    _mirror(spark, tables_dir).write.parquet(location)
+    K.forget(spark, parts)
     initialize(spark, parts, location, clock_iso_utc)
-    _made_here[parts] = K.drop_view
     return K.read_table(spark, parts)
 
 
@@ -106,13 +99,30 @@ def append_seed_row(spark: SparkSession, tables_dir: str, clock_iso_utc: str = C
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mirror read by its catalog name, which stands for the latest committed version."""
     parts = (CATALOG, NAMESPACE, TABLE)
-    K.create_namespace(spark, CATALOG, NAMESPACE)
-    _forget(spark, parts)
-    K.expose_folders(spark, parts, TARGET_SCHEMA, tables.table_path(tables_dir, "mirror_products"))
-    _made_here[parts] = K.drop_view
+    _existing_mirror(spark, tables_dir, parts)
     return K.read_table(spark, parts)
 
 
+def publish_changes(changes: DataFrame, parts: Sequence[str], folder: str) -> None:
+    """Apply a batch of valid changes to a published catalog table as one version, written to ``folder``."""
+    spark = changes.sparkSession
+    current = K.read_table(spark, parts).select(*TARGET_COLUMNS)
+    merge.apply_changes(current, changes).write.parquet(folder)
+    K.publish_folder(spark, parts, folder)
+
+
+def publish_mirror_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the whole change log to the mirror's catalog table in one step, then list the table by name, newest change first."""
+    parts = (CATALOG, NAMESPACE, TABLE)
+    work = work_dir or scratch_dir(spark, "publish")
+    K.create_namespace(spark, CATALOG, NAMESPACE)
+    K.forget(spark, parts)
+    _mirror(spark, tables_dir).write.parquet(f"{work}/version-1")
+    K.create_published_table(spark, parts, TARGET_SCHEMA, work, f"{work}/version-1")
+    publish_changes(parse_change_events(spark, tables_dir), parts, f"{work}/version-2")
+    return _by_recency(spark.table(K.quoted(*parts)).select(*TARGET_COLUMNS))
+
+
 def lookup_by_key(spark: SparkSession, tables_dir: str, key: int = 4100) -> DataFrame:
     """Every mirror row with ``id = key`` (the filter reaches the Parquet scan)."""
     return _mirror(spark, tables_dir).filter(F.col("id") == F.lit(key))
@@ -127,11 +137,14 @@ def lookup_by_keys(spark: SparkSession, tables_dir: str, keys: Sequence[int] = (
     return _mirror(spark, tables_dir).filter(F.col("id").isin(sorted(set(keys))))
 
 
+def _by_recency(rows: DataFrame) -> DataFrame:
+    order = [F.col("updated_at").desc_nulls_last(), F.col("id").asc_nulls_last()]
+    return ranking.rank_rows(rows, ["updated_at", "id"], order, "pos").select("pos", *TARGET_COLUMNS)
+
+
 def order_by_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mirror newest change first, with the rank of each row (ties share a rank)."""
-    order = [F.col("updated_at").desc_nulls_last(), F.col("id").asc_nulls_last()]
-    ranked = ranking.rank_rows(_mirror(spark, tables_dir), ["updated_at", "id"], order, "pos")
-    return ranked.select("pos", *TARGET_COLUMNS)
+    return _by_recency(_mirror(spark, tables_dir))
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,6 +205,10 @@ ORDER_BY_RECENCY_SQL = (
     "SELECT rank() OVER (ORDER BY updated_at DESC NULLS LAST, id ASC NULLS LAST) AS pos, "
     "id, name, price, updated_at FROM mirror_products"
 )
+PUBLISH_MIRROR_TABLE_SQL = (
+    "SELECT rank() OVER (ORDER BY updated_at DESC NULLS LAST, id ASC NULLS LAST) AS pos, "
+    f"id, name, price, updated_at FROM ({APPLY_CHANGES_SQL})"
+)
 UPDATE_WHERE_SQL = (
     "SELECT id, name, CASE WHEN id = 4100 THEN CAST(88.8 AS DECIMAL(10, 2)) ELSE price END AS price, "
     "CASE WHEN id = 4100 THEN TIMESTAMP '2026-03-30 00:00:00' ELSE updated_at END AS updated_at FROM products_src"

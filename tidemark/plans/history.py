@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
 from tidemark.operators import stateful as S
+from tidemark.operators import versions as V
 from tidemark.plans.apply import APPLY_CHANGES_SQL
 from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parsed_changes_table
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
@@ -108,6 +109,14 @@ def replay_failed_batch(spark: SparkSession, tables_dir: str, work_dir: str | No
     return S.visible(store.read())
 
 
+def product_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every version each product has had: its values, the changes that opened and ended it, and whether it still holds."""
+    work = work_dir or scratch_dir(spark, "product-history")
+    changes = parsed_changes_table(spark, tables_dir, work)
+    by_range = V.changes_by_range(changes, f"{work}/changes-by-range", PRODUCTS.key)
+    return V.key_versions(by_range, PRODUCTS.field_names, PRODUCTS.key)
+
+
 def literal_batches_apply(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each product file as its own plain-formula batch in arrival order; the last commit wins."""
     changes = parsed_changes_table(spark, tables_dir, work_dir or scratch_dir(spark, "literal-batches"))
@@ -242,3 +251,22 @@ PRUNE_TABLE_VERSIONS_SQL = (
     f"WITH history AS ({TABLE_VERSIONS_SQL}) "
     "SELECT version, n_rows FROM history WHERE version > (SELECT max(version) FROM history) - 3"
 )
+
+PRODUCT_HISTORY_SQL = f"""
+WITH {CLASSIFIED_PRODUCT_LINES_SQL}, one AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, seq ORDER BY file_path DESC, line_no DESC) AS rn FROM valid)
+    WHERE rn = 1
+), compared AS (
+    SELECT *, op = 'DELETE' AS deleted, lag(op) OVER w AS op0, lag(name) OVER w AS name0, lag(price) OVER w AS price0,
+           lag(updated_at) OVER w AS updated0
+    FROM one WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST)
+), steps AS (
+    SELECT *, NOT deleted AS opens FROM compared
+    WHERE deleted OR op0 IS NULL OR op0 = 'DELETE' OR name IS DISTINCT FROM name0 OR price IS DISTINCT FROM price0
+          OR updated_at IS DISTINCT FROM updated0
+), numbered AS (
+    SELECT *, CAST(sum(CAST(opens AS INT)) OVER w AS BIGINT) AS version, lead(seq) OVER w AS to_seq
+    FROM steps WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST)
+)
+SELECT id, version, name, price, updated_at, seq AS from_seq, to_seq, to_seq IS NULL AS is_current FROM numbered WHERE opens
+"""

@@ -8,6 +8,7 @@ URI are its rows with that ``file_path``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import stateful as S
 from tidemark.plans.parsing import classified_product_lines_sql
@@ -15,7 +16,7 @@ from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sources import notifications as N
 from tidemark.sources import tables
-from tidemark.streaming.mirrors import follow_notifications
+from tidemark.streaming.mirrors import follow_notifications, request_stop, run_until_stopped, stop_request
 
 
 def _notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def stream_apply_notified_files(
         staged_lines = tables.change_lines(spark, tables_dir)
 
         def resolve(batch: DataFrame) -> DataFrame:
-            return N.lines_of(staged_lines, N.announced_uris(batch, folder=PRODUCTS.folder))
+            return N.lines_of_batch(staged_lines, batch, PRODUCTS.folder)
 
     store, query = follow_notifications(
         N.notification_stream(spark, tables.table_path(tables_dir, "notifications"), max_files_per_trigger),
@@ -115,6 +116,27 @@ def stream_apply_notified_files(
     return S.visible(store.refresh().read())
 
 
+def broker_stream_apply(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Follow announcements from a message broker without end, until all records are applied and a stop is asked for.
+
+    Each notification's bytes are one record; nothing else of it is read.
+    """
+    work = work_dir or scratch_dir(spark, "broker-apply")
+    earlier = stop_request(spark, work)
+    records = N.notification_stream(spark, tables.table_path(tables_dir, "notifications")).select(F.col("data").alias("value"))
+    staged_lines = tables.change_lines(spark, tables_dir)
+    store, query = follow_notifications(
+        N.from_broker(records),
+        work,
+        target=tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS),
+        resolve_lines=lambda batch: N.lines_of_batch(staged_lines, batch, PRODUCTS.folder),
+    )
+    query.processAllAvailable()
+    request_stop(spark, work)
+    run_until_stopped(spark, query, work, earlier)
+    return S.visible(store.refresh().read())
+
+
 # SQL (DuckDB dialect, tables as views under their names) restating each job's result;
 # tests compare the jobs with it.
 PARSED_NOTIFICATIONS_SQL = r"""
@@ -164,3 +186,5 @@ STREAM_APPLY_NOTIFIED_FILES_SQL = (
     "SELECT id, name, price, updated_at FROM mirror_products WHERE id IS NULL OR id NOT IN (SELECT id FROM winners) "
     "UNION ALL SELECT id, name, price, updated_at FROM winners WHERE op <> 'DELETE'"
 )
+
+BROKER_STREAM_APPLY_SQL = STREAM_APPLY_NOTIFIED_FILES_SQL

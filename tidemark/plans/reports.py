@@ -16,6 +16,7 @@ from tidemark.plans.notify import PARSED_NOTIFICATIONS_SQL
 from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parsed_changes_table
 from tidemark.schemas import CATEGORIES, PRODUCTS, STAGING_MARKER, TARGET_COLUMNS
 from tidemark.session import scratch_dir
+from tidemark.sinks.snapshots import BucketedStore
 from tidemark.sources import notifications as N
 from tidemark.sources import staging, tables
 
@@ -48,7 +49,7 @@ def notification_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payload field and JSON type that the capture sends per source table, and whether the target takes it."""
     path = F.col("file_path")
-    lines = tables.change_lines(spark, tables_dir).filter(path.contains(STAGING_MARKER))
+    lines = J.last_name_wins(tables.change_lines(spark, tables_dir)).filter(path.contains(STAGING_MARKER))
     payload = F.try_variant_get(J.parse_object(F.col("line")), "$.payload", "map<string,variant>")
     fields = lines.select("file_path", P.table_folder(path).alias("source_table"), F.explode(payload).alias("field", "value"))
     kind = J.json_type(F.col("value"))
@@ -93,6 +94,27 @@ def compaction_schedule(
     )
 
 
+def bucket_sizes(spark: SparkSession, tables_dir: str, width: int = 1_000_000, work_dir: str | None = None) -> DataFrame:
+    """Per stored key bucket of the mirror after the whole log: rows, tombstones, bytes, changes, and those of its most changed key."""
+    work = work_dir or scratch_dir(spark, "bucket-sizes")
+    changes = parsed_changes_table(spark, tables_dir, work)
+    mirror = tables.read_table(spark, tables_dir, "mirror_products").select(*TARGET_COLUMNS)
+    store = BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), PRODUCTS.key, width)
+    store.commit(S.apply_with_state(S.initial_state(mirror), changes, PRODUCTS.key), source="log", count_where="NOT deleted")
+    bucket = store.bucket_of(F.col(PRODUCTS.key)).alias("bucket")
+    # A file's rows carry its size, so sizes are taken once per file.
+    files = store.read().groupBy(bucket, "_metadata.file_path").agg(
+        F.count_if(~F.col("deleted")).alias("n_rows"), F.count_if("deleted").alias("n_tombstones"), F.first("_metadata.file_size").alias("size")
+    )
+    stored = files.groupBy("bucket").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_tombstones").alias("n_tombstones"), F.sum("size").alias("n_bytes"))
+    per_key = changes.groupBy(PRODUCTS.key).agg(F.count("*").alias("n"))
+    changed = per_key.groupBy(bucket).agg(F.sum("n").alias("n_changes"), F.max("n").alias("top_key_changes"))
+    none = F.lit(0).cast("long")
+    return stored.join(changed, "bucket", "left").select(
+        "bucket", "n_rows", "n_tombstones", "n_bytes", F.coalesce("n_changes", none).alias("n_changes"), F.coalesce("top_key_changes", none).alias("top_key_changes")
+    )
+
+
 # SQL (DuckDB dialect, tables as views under their names) restating each job's result;
 # tests compare the jobs with it.
 NOTIFICATION_BACKLOG_SQL = f"""

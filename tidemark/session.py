@@ -8,11 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC for every timestamp rendered or parsed without
-# an offset, adaptive execution to size shuffles and pick broadcast joins from the
-# real sizes seen at run time, and JSON objects with a repeated key read with the
-# last value (as common JSON readers do) instead of being rejected as malformed.
+# an offset, and adaptive execution to size shuffles and pick broadcast joins from the
+# real sizes seen at run time.
 DEFAULT_CONF = {
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -55,9 +55,42 @@ def create_table(
     )
 
 
-def drop_table(spark: SparkSession, parts: Sequence[str]) -> None:
-    """Remove a table's catalog entry (its files at an explicit location are kept)."""
-    spark.sql(f"DROP TABLE IF EXISTS {quoted(*parts)}")
+def forget(spark: SparkSession, parts: Sequence[str]) -> None:
+    """Remove the catalog entry of a view or of a table that lies at an explicit location; its data is kept."""
+    name = quoted(*parts)
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} owns its data, so it is not dropped")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+# A published table has one partition, which names the folder of the current version.
+VERSION_COLUMN = "part"
+
+
+def create_published_table(spark: SparkSession, parts: Sequence[str], schema: T.StructType, location: str, folder: str, provider: str = "parquet") -> None:
+    """Create a table at ``location``, if absent, whose rows are the files in ``folder`` and can be replaced in one step.
+
+    Spark looks a table's partitions up in the catalog for each query, but remembers a table's own
+    location. The rows therefore lie in a single partition. Its column comes last and has a default,
+    so that rows are inserted by naming the other columns.
+    """
+    name = quoted(*parts)
+    if spark.catalog.tableExists(name):
+        return
+    columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}, {VERSION_COLUMN} INT DEFAULT 0) USING {provider} PARTITIONED BY ({VERSION_COLUMN}) LOCATION {_string_literal(location)}")
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({VERSION_COLUMN} = 0) LOCATION {_string_literal(folder)}")
+
+
+def publish_folder(spark: SparkSession, parts: Sequence[str], folder: str) -> None:
+    """Let a published table stand for the files in another folder, by one change in the catalog.
+
+    Every query sees the old rows or the new ones, also in sessions that have read the table before.
+    """
+    spark.sql(f"ALTER TABLE {quoted(*parts)} PARTITION ({VERSION_COLUMN} = 0) SET LOCATION {_string_literal(folder)}")
 
 
 def expose_folders(
@@ -82,11 +115,6 @@ def expose_folders(
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(*parts)} AS SELECT {columns} FROM {source}" + (f" WHERE {where}" if where else ""))
 
 
-def drop_view(spark: SparkSession, parts: Sequence[str]) -> None:
-    """Remove a view's catalog entry; the data it names is kept."""
-    spark.sql(f"DROP VIEW IF EXISTS {quoted(*parts)}")
-
-
 def describe_columns(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
     """``pos, col_name, data_type, nullable`` for each column of the table."""
     fields = spark.table(quoted(*parts)).schema.fields

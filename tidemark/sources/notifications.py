@@ -63,7 +63,7 @@ def parsed(notifications: DataFrame) -> DataFrame:
     not a JSON string gives NULL. Names are kept exactly as sent.
     """
     v = J.parse_object(C.decode_utf8(F.col("data")))
-    with_v = notifications.select(
+    with_v = J.last_name_wins(notifications).select(
         "message_id",
         "publish_time",
         F.col("attributes.eventType").alias("event_type"),
@@ -142,6 +142,23 @@ def notification_stream(
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def from_broker(records: DataFrame) -> DataFrame:
+    """Broker records, of which only the message bytes in ``value`` are read, with the columns of notifications."""
+    known = {"data": F.col("value").cast("binary")}
+    return records.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in NOTIFICATION_SCHEMA.fields])
+
+
+def lines_of_batch(lines: DataFrame, batch: DataFrame, folder: str, listed: int = 1_000) -> DataFrame:
+    """The lines, kept in a table, of the files that a micro-batch announces.
+
+    Up to ``listed`` files are named in the filter of the scan, which then skips all row groups of
+    other files. More files than that are joined.
+    """
+    uris = announced_uris(batch, folder=folder)
+    names = [r["uri"] for r in uris.limit(listed + 1).collect()]
+    return lines_of(lines, uris) if len(names) > listed else lines.where(F.col("file_path").isin(names))
+
+
 def file_reader(
     spark: SparkSession,
     folder: str | None = None,
