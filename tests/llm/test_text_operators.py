@@ -55,6 +55,9 @@ def test_odd_rows_and_empty_tables(spark, empty):
     assert quality_classifier.score_quality(docs, model).where("score = 0.5").count() == rows
     pages = docs.selectExpr("doc_id as page_id", "source as url", "text as html")
     assert page_text.extract_main_text(pages).count() == rows
+    sections = token_attribution.count_section_tokens(docs, {bytes([b]): b for b in range(256)})
+    lengths = [len((t or "").encode()) for t in [*ODD, ODD[-1], "a row without an id"]]
+    assert (sections.selectExpr("sum(tokens)").first()[0] or 0) == (0 if empty else sum(lengths))
 
 
 def test_quality_counts_and_limits(spark):

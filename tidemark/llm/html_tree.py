@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", re.I)
+# A quote opens a value only right after an equals sign; anywhere else it is a character like others.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>|<[!?][^>]*>""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NOT_SHOWN = re.compile(r"""display\s*:\s*none""", re.I)
+
+# Elements nested deeper than this are taken as parts of the one at this depth, as browsers do.
+DEEPEST = 150
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title".split())
@@ -31,57 +36,91 @@ class Node:
     items: list = field(default_factory=list)
 
 
+class _Open:
+    """The elements that are open at a point of the page. Those nested too deep share the node of the deepest one."""
+
+    def __init__(self, root: Node):
+        self.stack = [("html", root)]
+        self.counts: Counter[str] = Counter()
+
+    @property
+    def node(self) -> Node:
+        return self.stack[-1][1]
+
+    def start(self, node: Node) -> None:
+        """Open an element. A hidden one gets a node of its own at any depth, unless what holds it is hidden."""
+        parent = self.node
+        shared = len(self.stack) >= DEEPEST and (parent.hidden or not node.hidden)
+        if not shared or node.tag in BLOCKS:
+            parent.items.append(node)  # where it is shared, an empty block keeps the line break
+        self.stack.append((node.tag, parent if shared else node))
+        self.counts[node.tag] += 1
+
+    def end(self, tag: str, scope: frozenset | set = frozenset()) -> None:
+        """End the innermost open ``tag``, unless an element of ``scope`` lies between."""
+        if not self.counts[tag]:
+            return
+        for depth in range(len(self.stack) - 1, 0, -1):
+            name = self.stack[depth][0]
+            if name == tag:
+                ended = self.stack[depth:]
+                del self.stack[depth:]
+                self.counts.subtract(name for name, _ in ended)
+                if ended[0][1] is self.node and tag in BLOCKS:
+                    self.node.items.append(Node(tag))
+                return
+            if name in scope:
+                return
+
+
 def parse(page: str) -> Node:
     """The element tree of a page; missing end tags are supplied, stray ones ignored, and comments, scripts and styles left out."""
     root = Node("html")
-    stack, at, size = [root], 0, len(page)
+    opened = _Open(root)
+    at, size, last = 0, len(page), page.rfind(">")
     while at < size:
-        found = _TAG.search(page, at)
+        found = _TAG.search(page, at) if at <= last else re.compile("<!--.*", re.S).search(page, at)
         if found is None:
-            stack[-1].items.append(html.unescape(page[at:]))
+            opened.node.items.append(html.unescape(page[at:]))
             break
         if found.start() > at:
-            stack[-1].items.append(html.unescape(page[at : found.start()]))
+            opened.node.items.append(html.unescape(page[at : found.start()]))
         at = found.end()
-        tag = found[2]
+        tag = found[2] if found.re is _TAG else None
         if tag is None:
             continue
         tag = tag.lower()
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            opened.end(tag)
             continue
         if tag == "html":
             continue
         if tag in BLOCKS:
-            _close(stack, "p", BLOCKS - {"p"})
+            opened.end("p", BLOCKS - {"p"})
         for open_tag, enders in ENDED_BY.items():
             if tag in enders:
-                _close(stack, open_tag, _SCOPES)
-        attributes = found[3]
-        node = Node(tag)
-        if attributes:
-            node.names = " ".join(("#" if kind.lower() == "id" else "") + "".join(m).strip().lower() for kind, *m in _NAMES.findall(attributes))
-            node.hidden = bool(_HIDDEN.search(attributes))
-        stack[-1].items.append(node)
+                opened.end(open_tag, _SCOPES)
+        node = _element(tag, found[3])
         if tag in RAW:
+            opened.node.items.append(node)
             end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
             at = end.end() if end else size
-        elif tag not in VOID and not attributes.endswith("/"):
-            stack.append(node)
+        elif tag in VOID or found[3].endswith("/"):
+            opened.node.items.append(node)
+        else:
+            opened.start(node)
     return root
 
 
-def _close(stack: list[Node], tag: str, scope: frozenset | set) -> None:
-    """End the innermost open ``tag``, unless an element of ``scope`` lies between."""
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag == tag:
-            del stack[depth:]
-            return
-        if stack[depth].tag in scope:
-            return
+def _element(tag: str, attributes: str) -> Node:
+    node = Node(tag)
+    if attributes and not attributes.isspace():
+        values: dict[str, str] = {}
+        for name, *value in _ATTRIBUTE.findall(attributes):
+            values.setdefault(name.lower(), "".join(value).strip())
+        node.names = " ".join(("#" if kind == "id" else "") + value.lower() for kind, value in values.items() if kind in ("class", "id", "role"))
+        node.hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
+    return node
 
 
 @dataclass(slots=True)

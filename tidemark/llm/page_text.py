@@ -155,12 +155,26 @@ def main_text(page: str, template: frozenset[int] = frozenset(), reference: tupl
     return "\n".join(lines)
 
 
+def _highest_heading(node: Node) -> str:
+    """The tag of the highest heading in an element, ``h7`` if it has none."""
+    inner = (i for i in node.items if not isinstance(i, str))
+    return min((i.tag if i.tag in HEADINGS else _highest_heading(i) for i in inner), default="h7")
+
+
 def _articles(node: Node, wrappers: set[int]) -> list[Node]:
-    """The outermost article or main elements that are not in asides."""
+    """The outermost article or main elements that are not in asides, and a heading just above one that has none as high."""
     found = []
+    above = None
     for item in node.items:
-        if not isinstance(item, str) and id(item) in wrappers:
-            found += [item] if item.tag in ("article", "main") else _articles(item, wrappers)
+        if isinstance(item, str):
+            above = above if item.isspace() else None
+            continue
+        if id(item) in wrappers and item.tag not in HEADINGS:
+            if item.tag not in ("article", "main"):
+                found += _articles(item, wrappers)
+            else:
+                found += [above, item] if above and above.tag < _highest_heading(item) else [item]
+        above = item if item.tag in HEADINGS and not item.hidden else None
     return found
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ from tidemark.llm.texts import blocks
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space that the pattern's search for their end could give up on.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 RULES = ("start", "most", "split")
 
 
@@ -31,6 +35,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Byte-level BPE of whole texts, whatever they hold."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.pieces = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.one_piece = tiktoken.Encoding("one piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text. A long run of white space is one piece but for its last character, which goes with what follows."""
+        ids: list[int] = []
+        start = 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.pieces.encode_ordinary(text[start : run.start()])
+            ids += self.one_piece.encode_ordinary(text[run.start() : end])
+            start = end
+        return ids + self.pieces.encode_ordinary(text[start:])
+
+
 def allocate(ends: np.ndarray, bounds: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section, for tokens that end at ``ends`` and sections between the neighbouring ``bounds``.
 
@@ -64,7 +87,7 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int], doc_id: str =
         raise ValueError(f"rule must be one of {RULES}")
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoder = Encoder(ranks)
         sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         sizes[list(ranks.values())] = [len(token) for token in ranks]
         for rows, texts in blocks(batches, text):
@@ -77,7 +100,7 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int], doc_id: str =
                     continue
                 inner = breaks[np.searchsorted(breaks, begin, "right") : np.searchsorted(breaks, end, "left")]
                 bounds = np.concatenate([[begin], inner, [end]])
-                ends = np.cumsum(sizes[encoding.encode_ordinary(value.as_py())])
+                ends = np.cumsum(sizes[encoder.encode(value.as_py())])
                 docs_of.append(np.full(len(bounds) - 1, i))
                 sections.append(np.arange(len(bounds) - 1, dtype=np.int32))
                 chars.append(np.diff(letters[bounds]))
