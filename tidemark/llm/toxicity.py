@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
-Many voters look for words and word stems in a text: a short built-in lexicon, and
-entries that labelled texts show to be typical of toxic ones. A generative label model
+Many voters look for words and word stems in a text: entries that labelled texts show to be
+typical of toxic ones, and the words of a lexicon, if one is given. A generative label model
 learns from how often the voters agree, over all documents, how accurate each is and which
 of them repeat each other. Its posterior labels train a linear classifier over the single
 entries, whose output is calibrated on the labelled texts.
@@ -9,7 +9,7 @@ entries, whose output is calibrated on the labelled texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import in_fold, labelled_sample, logistic_fit, read_table, sigmoid, staged, text_docs
 from tidemark.llm.texts import NON_LETTERS, Texts, blocks, lowered, owners
 
-# Common insults in English, German, French and Spanish.
-LEXICON = (
-    "clown disgusting idiot loser moron pathetic scum stupid trash worthless "
-    "abschaum dummkopf trottel versager widerlich "
-    "crétin dégoûtant imbécile minable ordure "
-    "asqueroso basura estúpido imbécil inútil"
-).split()
-
 # Patterns looked up for every word: the word itself and its first bytes, if it is longer.
 STEMS = (0, 4, 5)
 VOTERS_PER_STEM = 6
@@ -84,12 +76,12 @@ class ToxicityModel:
         return sigmoid(self.hits(texts) @ self.weights[:-1] + self.weights[-1])
 
 
-def find_entries(sample: DataFrame, most: int = 300, evidence: tuple[float, ...] = (12.0, 8.0, 10.0)) -> tuple[np.ndarray, np.ndarray]:
+def find_entries(sample: DataFrame, lexicon: Sequence[str] = (), most: int = 300, evidence: tuple[float, ...] = (7.0, 8.0, 10.0)) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and voters of the lexicon and of up to ``most`` patterns typical of toxic texts in ``sample (text, toxic)``.
 
     A pattern must occur in more toxic texts than chance allows, and after different words in
     most of them: one that only recurs with a copied passage does not count. ``evidence`` is
-    the least log odds against chance for each of ``STEMS``; short stems are fewer and need less.
+    the least log odds against chance for each of ``STEMS``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +113,7 @@ def find_entries(sample: DataFrame, most: int = 300, evidence: tuple[float, ...]
         varied = F.bit_count("contexts") >= F.greatest(F.lit(3), F.least("toxic", F.lit(64)) * 0.35)
         typical = counted.where((F.col("toxic") > 0) & (F.col("clean") <= 0.02 * F.col("toxic")) & varied).withColumn("against", against).where(F.col("against") >= least)
         chosen = [(r.hash, r.hash & 3) for r in typical.orderBy(F.desc("against"), "hash").limit(most).collect()]
-    voters = {_word_hash(word): 0 for word in LEXICON}
+    voters = {_word_hash(word): 0 for word in lexicon}
     placed = [0] * len(STEMS)
     for value, kind in chosen:
         if (value := value % (1 << 64)) not in voters:
@@ -191,17 +183,17 @@ def fit_label_model(n: int, both: np.ndarray, prior: float) -> LabelModel:
     return LabelModel(prior, toxic, clean, 1 / (1 + extra.sum(1)))
 
 
-def fit_toxicity_model(docs: DataFrame, known: DataFrame, max_per_label: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, known: DataFrame, lexicon: Sequence[str] = (), max_per_label: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
     """Learn from the labels ``known (doc_id, toxic)`` and from the agreement of the voters on all of ``docs``.
 
     Entries, classifier and calibration use at most ``max_per_label`` labelled texts of each
     label, of up to ``max_chars`` characters, drawn by a hash of the id. Without toxic labels the
-    lexicon alone votes.
+    words of ``lexicon`` (in lower case) alone vote.
     """
     shares = {r[0]: r[1] for r in known.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
     prior = (shares.get(1, 0) + 1) / (sum(shares.values()) + 10)
     sample = staged(labelled_sample(docs, known, "toxic", max_per_label, max_chars).select("text", "toxic"), "toxicity-sample")
-    entries, voters = find_entries(sample)
+    entries, voters = find_entries(sample, lexicon)
     model = ToxicityModel(entries, voters, np.zeros(len(entries) + 1))
     label_model = fit_label_model(*agreements(docs, model), prior)
 
@@ -212,7 +204,7 @@ def fit_toxicity_model(docs: DataFrame, known: DataFrame, max_per_label: int = 6
 
     kind = sample.schema["toxic"].dataType.simpleString()
     rows = sample.mapInArrow(hits, f"hits binary, toxic {kind}").groupBy("hits", "toxic").count().collect()
-    found = np.array([np.unpackbits(np.frombuffer(r[0], np.uint8))[: len(entries)] for r in rows], float).reshape(-1, len(entries))
+    found = np.array([np.unpackbits(np.frombuffer(r[0], np.uint8))[: len(entries)] for r in rows], float).reshape(len(rows), len(entries))
     truth, many = np.array([r[1] for r in rows], float), np.array([r[2] for r in rows], float)
     if not len(rows):
         found, truth, many = np.zeros((1, len(entries))), np.zeros(1), np.full(1, 1000.0)
