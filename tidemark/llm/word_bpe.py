@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, text_docs
+from tidemark.llm.common import read_table, staged, text_docs
 from tidemark.llm.texts import mix, running_hash, span_hash
 from tidemark.llm.word_lexicon import compile_lexicon, look_up, pack, unpack
 from tidemark.session import scratch_dir
@@ -255,13 +255,23 @@ def _share(spark: SparkSession, data: bytes, name: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
+def frequent_words(counts: DataFrame, size: int) -> list[str]:
+    """At most ``size`` of the most frequent words: all those above a count, found from the number of words per range of counts."""
+    ranged = staged(counts.where("n > 1"), "word-counts").withColumn("magnitude", F.floor(F.log2("n") * 8))
+    words = {r["magnitude"]: r["count"] for r in ranged.groupBy("magnitude").count().collect()}
+    least, total = max(words, default=0) + 1, 0
+    while words and total + words.get(least - 1, 0) <= size and least > min(words):
+        least -= 1
+        total += words.get(least, 0)
+    return list(ranged.where(F.col("magnitude") >= least).select("word").toPandas()["word"])
+
+
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words of all texts with their ids; returns the name of the file that workers map."""
+    """Compile up to ``size`` of the most frequent words of all texts with their ids; returns the name of the file that workers map."""
     spark = docs.sparkSession
     letters = letter_table()
     counts = count_words(docs, _share(spark, pack([letters]), "letters"), vocabulary.special, text)
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()["word"]
-    words = sorted(w for w in map(str.encode, top) if len(w) <= LONGEST_WORD)
+    words = sorted(w for w in map(str.encode, frequent_words(counts, size)) if len(w) <= LONGEST_WORD)
     sizes, ids = vocabulary.encode_words(words)
     return _share(spark, pack([letters, np.append(0, np.cumsum(sizes)), ids, *compile_lexicon(words)]), "lexicon")
 
