@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
+from tidemark.operators import merge as M
 from tidemark.operators import stateful as S
 from tidemark.operators import versions as V
 from tidemark.plans.apply import APPLY_CHANGES_SQL
@@ -75,16 +76,12 @@ def apply_files(
             commit_batch(store, batch, PRODUCTS.key, source=path, buckets=buckets)
 
 
-def build_history(spark: SparkSession, tables_dir: str, work: str, last: int | None = None) -> SnapshotStore:
-    """Version 1 is the mirror; then one version per product file with a valid change, in arrival order.
-
-    With ``last``, versions after that one are not built.
-    """
+def build_history(spark: SparkSession, tables_dir: str, work: str) -> SnapshotStore:
+    """Version 1 is the mirror; then one version per product file with a valid change, in arrival order."""
     store = _store(spark, work)
     store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
     changes = parsed_changes_table(spark, tables_dir, work)
-    files = _files_in_arrival_order(changes, _objects(spark, tables_dir))
-    apply_files(store, changes, files if last is None else files[: max(last - 1, 0)])
+    apply_files(store, changes, _files_in_arrival_order(changes, _objects(spark, tables_dir)))
     return store
 
 
@@ -133,9 +130,13 @@ def table_versions(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
 
 def time_travel_read(spark: SparkSession, tables_dir: str, version: int = 2, work_dir: str | None = None) -> DataFrame:
-    """The visible rows of an earlier version of the history."""
-    store = build_history(spark, tables_dir, work_dir or scratch_dir(spark, "time-travel"), last=version)
-    return S.visible(store.read(version))
+    """The visible rows of an earlier version of the history: the mirror after the first ``version - 1`` files, applied at once."""
+    changes = parsed_changes_table(spark, tables_dir, work_dir or scratch_dir(spark, "time-travel"))
+    order = staging.arrival_order(_objects(spark, tables_dir), changes.select("file_path"))
+    earlier = order.where(F.col("file_rank") < version).select("file_path")
+    if version < 1 or earlier.count() < version - 1:
+        raise ValueError(f"the history has no version {version}")
+    return M.apply_changes(_mirror(spark, tables_dir), changes.join(earlier, "file_path", "left_semi"), PRODUCTS.key)
 
 
 def prune_table_versions(spark: SparkSession, tables_dir: str, keep: int = 3, work_dir: str | None = None) -> DataFrame:
