@@ -80,6 +80,12 @@ def test_languages_by_codeword(spark):
     assert min((code[i] != code[j]).sum() for i in range(6) for j in range(i)) >= 5
 
 
+def test_a_rare_language_is_judged_by_the_limits_of_all(spark):
+    texts = [(i, prose(i, 60), "xx", "s") for i in range(80)] + [(100, prose(100, 60), "yy", "s"), (101, "### " * 12 + prose(101, 60), "yy", "s")]
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept[100] and not kept[101]
+
+
 def test_toxicity_learns_new_words_and_ignores_copied_ones(spark):
     """Made-up insult ``zorgu..`` in several forms; a clean passage that only recurs with toxic copies."""
     draw, rows, labels = random.Random(5), [], []

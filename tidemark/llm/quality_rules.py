@@ -42,6 +42,10 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return many, later
 
 
+# Signals that mean the same in every language.
+ANY_LANGUAGE = ("symbol_share", "repeat_share", "dup_line_share")
+
+
 def text_counts(texts: Texts) -> dict[str, np.ndarray]:
     """The counts named in ``COUNTS`` for each text of a block."""
     data, offsets = texts.data, texts.offsets
@@ -104,7 +108,8 @@ def group_limits(counted: DataFrame, least_docs: int = 50, reach: float = 3.0) -
 
     A limit lies ``reach`` widths of the middle half outside it. A source with fewer than
     ``least_docs`` documents in a language takes the limits of the whole language, from
-    its merged sketches; a language with fewer has none, and all its documents pass.
+    its merged sketches. A language with fewer takes those of all languages for the
+    signals that do not depend on language, and has no limits for the others.
     """
     sketches = staged(
         counted.select("lang", "source", *(c.alias(n) for n, c in _signals().items()))
@@ -114,10 +119,12 @@ def group_limits(counted: DataFrame, least_docs: int = 50, reach: float = 3.0) -
     )
     merged = sketches.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("all_n"), *(F.kll_merge_agg_double(s).alias(f"all_{s}") for s in SIGNALS))
     both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of_lang")))
+    quartiles = [F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(s), F.lit(q)).alias(f"{s}_{q}") for s in ANY_LANGUAGE for q in (0.25, 0.75)]
+    anywhere = {} if sketches.isEmpty() else sketches.agg(*quartiles).first().asDict()
     limits = []
     for signal, width in SIGNALS.items():
         sketch = F.when(F.col("n") >= least_docs, F.col(signal)).when(F.col("all_n") >= least_docs, F.col(f"all_{signal}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.coalesce(F.kll_sketch_get_quantile_double(sketch, F.lit(q)), F.lit(anywhere.get(f"{signal}_{q}")).cast("double")) for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(width)) * reach
         limits += [(low - spread).alias(f"{signal}_low"), (high + spread).alias(f"{signal}_high")]
     return staged(both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits), "quality-limits")
