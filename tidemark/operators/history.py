@@ -1,18 +1,27 @@
-"""Outcomes of applying a change log one file at a time, computed without a loop where possible.
+"""Outcomes of applying a change log one file at a time, computed for all files in one job.
 
 When each staged file is its own batch, applied in arrival order by the plain
 formula (delete every touched key, then append every upsert), a key's final rows
 are the upserts of the last file that touched it: earlier files are wiped out by
 that file's delete. :func:`literal_by_file` computes that directly with one
 aggregation and one join, instead of one job per file.
+
+With remembered seqs, a key's stored row after a file is the newest of its changes up to
+that file. :func:`rows_by_version` therefore takes a running maximum per key over the files,
+and keeps each row with the range of versions that hold it: every version can be read back,
+and a row that many versions share is stored once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import anti_join_keys, upserts
+from tidemark.operators.merge import ORDER_FIELDS, anti_join_keys, upserts
+from tidemark.operators.stateful import initial_state
+from tidemark.schemas import DELETE
+
+VERSIONS_PER_BLOCK = 100_000
 
 
 def literal_by_file(target: DataFrame, changes: DataFrame, file_order: DataFrame, key: str = "id") -> DataFrame:
@@ -29,3 +38,70 @@ def literal_by_file(target: DataFrame, changes: DataFrame, file_order: DataFrame
     final_upserts = ranked.join(last, on=[key, "file_rank"], how="inner")
     survivors = anti_join_keys(target, last, key)
     return survivors.unionByName(upserts(final_upserts, target.columns))
+
+
+def rows_by_version(target: DataFrame, changes: DataFrame, batches: DataFrame, key: str = "id") -> DataFrame:
+    """Stored rows of every version: the columns of ``stateful.state_schema``, ``from_version`` and ``to_version``.
+
+    Version 1 is ``target``. ``batches`` (``file_path, version``) says which version, from 2 on, each
+    file's changes lead to; a file listed under two versions is applied twice. A row belongs to
+    the versions from ``from_version`` up to, but without, ``to_version``, which is NULL while the row still holds.
+    A change older than the stored one, or applied again, changes nothing. Files missing from ``batches`` are
+    never applied.
+
+    A task holds at most one row per key and version, however many changes a hot key has.
+    """
+    rest = [c for c in changes.columns if c != key and c not in ORDER_FIELDS]
+    applied = changes.join(batches, "file_path")
+    newest = applied.groupBy(key, "version").agg(F.max(F.struct(*ORDER_FIELDS, *rest)).alias("newest"))
+    by_version = Window.partitionBy(key).orderBy("version")
+    stored = newest.withColumn("stored", F.max("newest").over(by_version.rowsBetween(Window.unboundedPreceding, 0)))
+    replaced = stored.withColumn("before", F.lag("stored").over(by_version)).where(~F.col("stored").eqNullSafe(F.col("before")))
+    changed = replaced.select(
+        *[F.col(c) if c == key else F.col(f"stored.{c}") for c in target.columns],
+        F.col("stored.seq").alias("seq"),
+        (F.col("stored.op") == DELETE).alias("deleted"),
+        F.col("stored.file_path").alias("change_file"),
+        F.col("stored.line_no").alias("change_line"),
+        F.col("version").alias("from_version"),
+        F.lead("version").over(by_version).alias("to_version"),
+    )
+    first_change = applied.groupBy(key).agg(F.min("version").alias("to_version"))
+    initial = initial_state(target).withColumn("from_version", F.lit(1)).join(first_change, key, "left")
+    return initial.select(*changed.columns).unionByName(changed)
+
+
+def at_version(rows: DataFrame, version: int | None = None) -> DataFrame:
+    """The stored rows of one version (default: the latest), from :func:`rows_by_version`."""
+    ends = F.col("to_version")
+    held = ends.isNull() if version is None else (F.col("from_version") <= version) & (ends.isNull() | (ends > version))
+    return rows.where(held).drop("from_version", "to_version")
+
+
+def drop_versions(rows: DataFrame, oldest: int) -> DataFrame:
+    """:func:`rows_by_version` without what only versions below ``oldest`` hold; those versions are then empty."""
+    kept = rows.where(F.col("to_version").isNull() | (F.col("to_version") > oldest))
+    return kept.withColumn("from_version", F.greatest("from_version", F.lit(oldest)))
+
+
+def version_sizes(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """``versions`` (a ``version`` column and any others) with ``n_rows``, the visible rows of each.
+
+    Each row counts up where it begins and down where it ends. The sums run within blocks of versions and
+    across the blocks' totals, so no task sorts all versions.
+    """
+    visible = rows.where(~F.col("deleted"))
+    steps = visible.select(
+        F.inline(F.array(
+            F.struct(F.col("from_version").alias("version"), F.lit(1).alias("step")),
+            F.struct(F.col("to_version").alias("version"), F.lit(-1).alias("step")),
+        ))
+    ).where(F.col("version").isNotNull()).groupBy("version").agg(F.sum("step").alias("step"))
+    block = F.floor(F.col("version") / VERSIONS_PER_BLOCK)
+    placed = versions.join(steps, "version", "left").withColumn("step", F.coalesce("step", F.lit(0))).withColumn("block", block)
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("block").agg(F.sum("step").alias("total"))
+    offsets = totals.select("block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("block").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = placed.withColumn("running", F.sum("step").over(within)).join(offsets, "block")
+    return sizes.select(*versions.columns, (F.col("offset") + F.col("running")).alias("n_rows"))

@@ -1,30 +1,27 @@
 """Jobs that apply the change log one staged file at a time, as a stream with one file per
 micro-batch does, and inspect the resulting table history.
 
-The valid changes are parsed once and written to a work table, cutting the
-lineage back to the raw lines; each file's batch is then a filtered read of it
-(the file path filter reaches the Parquet scan). Each applied file publishes one
-version of a :class:`BucketedStore`, rewriting only the key buckets the file
-touches, so every step survives a lost executor and any version can be read back.
-Only the ordered list of file paths (and the buckets each touches) is brought to
-the driver to sequence the commits.
+The valid changes are parsed once and written to a work table, cutting the lineage back to the
+raw lines. One Spark job then finds the rows of all versions (see
+:func:`tidemark.operators.history.rows_by_version`) and stores them with the versions that hold them,
+so the number of files adds no jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as H
 from tidemark.operators import merge as M
+from tidemark.operators import ranking
 from tidemark.operators import stateful as S
 from tidemark.operators import versions as V
 from tidemark.plans.apply import APPLY_CHANGES_SQL
 from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parsed_changes_table
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
+from tidemark.sinks import fs
 from tidemark.sinks.snapshots import BucketedStore, SnapshotStore
 from tidemark.sources import staging, tables
 from tidemark.streaming.apply import commit_batch
@@ -41,7 +38,7 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "staged_objects")
 
 
-# Key range per stored bucket: each per-file commit rewrites only the buckets its keys fall in.
+# Key range per stored bucket: a commit rewrites only the buckets its keys fall in.
 BUCKET_WIDTH = 1_000_000
 
 
@@ -49,61 +46,49 @@ def _store(spark: SparkSession, work: str) -> SnapshotStore:
     return BucketedStore(spark, f"{work}/mirror", S.state_schema(PRODUCTS.target_schema), "id", BUCKET_WIDTH)
 
 
-def _files_in_arrival_order(changes: DataFrame, objects: DataFrame) -> list[str]:
-    """Paths of the files holding valid changes, ascending by (modification_time, path)."""
-    order = staging.arrival_order(objects, changes.select("file_path"))
-    return [r["file_path"] for r in order.orderBy("file_rank").collect()]
+def _stored_versions(spark: SparkSession, tables_dir: str, changes: DataFrame, batches: DataFrame, work: str) -> DataFrame:
+    """The rows of all versions, written to ``<work>/rows``: the mirror, then one version per batch."""
+    H.rows_by_version(_mirror(spark, tables_dir), changes, batches, PRODUCTS.key).write.parquet(f"{work}/rows")
+    return spark.read.parquet(f"{work}/rows")
+
+
+def _in_arrival_order(spark: SparkSession, tables_dir: str, changes: DataFrame) -> DataFrame:
+    """``file_path, version``: each file with a valid change leads to the next version, the first one to version 2."""
+    order = staging.arrival_order(_objects(spark, tables_dir), changes.select("file_path"))
+    return order.select("file_path", (F.col("file_rank") + 1).alias("version"))
 
 
-def apply_files(
-    store: SnapshotStore, changes: DataFrame, files: Iterable[str], times: int = 1
-) -> None:
-    """Apply each file's valid changes as one batch, in the given order; one version per apply.
+def build_history(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all versions, and the list ``version, source_file, n_rows``.
 
-    ``times`` > 1 applies every batch again right after it, as a replay after a failed
-    acknowledgement would. For a bucketed store, the buckets each file touches are
-    found once for all files (one pair per file and bucket).
+    Version 1 is the mirror; each product file with a valid change then adds one, in arrival order.
     """
-    by_file: dict[str, list[int]] = {}
-    if isinstance(store, BucketedStore):
-        pairs = changes.select("file_path", store.bucket_of(F.col(PRODUCTS.key)).alias("b")).distinct()
-        for r in pairs.collect():
-            by_file.setdefault(r["file_path"], []).append(r["b"])
-    for path in files:
-        batch = changes.filter(F.col("file_path") == F.lit(path))
-        buckets = sorted(by_file.get(path, [])) if by_file else None
-        for _ in range(times):
-            commit_batch(store, batch, PRODUCTS.key, source=path, buckets=buckets)
-
-
-def build_history(spark: SparkSession, tables_dir: str, work: str) -> SnapshotStore:
-    """Version 1 is the mirror; then one version per product file with a valid change, in arrival order."""
-    store = _store(spark, work)
-    store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
     changes = parsed_changes_table(spark, tables_dir, work)
-    apply_files(store, changes, _files_in_arrival_order(changes, _objects(spark, tables_dir)))
-    return store
+    batches = _in_arrival_order(spark, tables_dir, changes)
+    rows = _stored_versions(spark, tables_dir, changes, batches, work)
+    first = spark.range(1).select(F.lit(None).cast("string").alias("source_file"), F.lit(1).alias("version"))
+    versions = first.unionByName(batches.withColumnRenamed("file_path", "source_file"))
+    return rows, H.version_sizes(rows, versions).select("version", "source_file", "n_rows")
 
 
 def ignore_stale_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the log file by file in descending path order; late changes cannot undo newer ones."""
     work = work_dir or scratch_dir(spark, "stale-safe")
-    store = _store(spark, work)
-    store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
     changes = parsed_changes_table(spark, tables_dir, work)
-    files = [r["file_path"] for r in changes.select("file_path").distinct().orderBy(F.desc("file_path")).collect()]
-    apply_files(store, changes, files)
-    return S.visible(store.read())
+    files = changes.select("file_path").distinct()
+    backwards = ranking.rank_rows(files, ["file_path"], [F.desc("file_path")], "rank")
+    batches = backwards.select("file_path", (F.col("rank") + 1).cast("int").alias("version"))
+    return S.visible(H.at_version(_stored_versions(spark, tables_dir, changes, batches, work)))
 
 
 def replay_failed_batch(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply each file in arrival order twice in a row; the replays change nothing."""
     work = work_dir or scratch_dir(spark, "replay")
-    store = _store(spark, work)
-    store.commit(S.initial_state(_mirror(spark, tables_dir)), source=None, count_where="NOT deleted")
     changes = parsed_changes_table(spark, tables_dir, work)
-    apply_files(store, changes, _files_in_arrival_order(changes, _objects(spark, tables_dir)), times=2)
-    return S.visible(store.read())
+    once = _in_arrival_order(spark, tables_dir, changes)
+    twice = F.explode(F.array(2 * F.col("version") - 2, 2 * F.col("version") - 1))
+    batches = once.select("file_path", twice.alias("version"))
+    return S.visible(H.at_version(_stored_versions(spark, tables_dir, changes, batches, work)))
 
 
 def product_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -123,10 +108,7 @@ def literal_batches_apply(spark: SparkSession, tables_dir: str, work_dir: str |
 
 def table_versions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """``version, source_file, n_rows`` of the history: one version per file with a valid change."""
-    store = build_history(spark, tables_dir, work_dir or scratch_dir(spark, "versions"))
-    return store.versions().select(
-        F.col("version").cast("int"), F.col("source").alias("source_file"), F.col("n_rows").cast("long")
-    )
+    return build_history(spark, tables_dir, work_dir or scratch_dir(spark, "versions"))[1]
 
 
 def time_travel_read(spark: SparkSession, tables_dir: str, version: int = 2, work_dir: str | None = None) -> DataFrame:
@@ -140,10 +122,19 @@ def time_travel_read(spark: SparkSession, tables_dir: str, version: int = 2, wor
 
 
 def prune_table_versions(spark: SparkSession, tables_dir: str, keep: int = 3, work_dir: str | None = None) -> DataFrame:
-    """Delete all but the newest ``keep`` versions; list the remaining ones."""
-    store = build_history(spark, tables_dir, work_dir or scratch_dir(spark, "prune"))
-    store.prune(keep)
-    return store.refresh().versions().select(F.col("version").cast("int"), F.col("n_rows").cast("long"))
+    """Delete all but the newest ``keep`` versions; list the remaining ones.
+
+    The rows that a remaining version holds are written to ``<work_dir>/kept-rows``, then the full history is deleted.
+    """
+    work = work_dir or scratch_dir(spark, "prune")
+    rows, versions = build_history(spark, tables_dir, work)
+    versions.write.parquet(f"{work}/versions")
+    versions = spark.read.parquet(f"{work}/versions")
+    oldest = max(1, versions.agg(F.max("version")).first()[0] - keep + 1)
+    H.drop_versions(rows, oldest).write.parquet(f"{work}/kept-rows")
+    fs.delete(spark, f"{work}/rows")
+    remaining = versions.where(F.col("version") >= oldest).select("version")
+    return H.version_sizes(spark.read.parquet(f"{work}/kept-rows"), remaining)
 
 
 def tombstone_compaction(
