@@ -223,3 +223,42 @@ def test_lines_of_few_announced_files_are_picked_by_the_scan(spark, work_dir):
     found = N.lines_of_batch(spark.read.parquet(f"{data}/change_lines.parquet"), batch, "/public_products/")
     assert found.count() == 1
     assert "PushedFilters: [In(file_path" in found._jdf.queryExecution().toString() or "EqualTo(file_path" in found._jdf.queryExecution().toString()
+
+
+def backfilled(spark, folder, *extra_lines, objects=("a.jsonl", "b.jsonl")):
+    sent_again = {"read_method": "postgresql-backfill"}
+    files = {
+        "a.jsonl": [line("INSERT", 1, 10, "one"), line("INSERT", 2, 10, "two"), line("INSERT", 3, 10, "three"), line("DELETE", 4, 20)],
+        "b.jsonl": [line("INSERT", 1, 100, "one", **sent_again), line("INSERT", 5, 150, "new"), *extra_lines],
+    }
+    tables(spark, folder, files, mirror=[(2, "two", 1.0), (6, "six", 1.0), (6, "six again", 1.0), (None, "keyless", 1.0)])
+    listed = spark.createDataFrame([(DAY + name, NOW, 1) for name in objects], "path string, modification_time timestamp, length long")
+    listed.write.parquet(f"{folder}/staged_objects.parquet")
+    return folder
+
+
+def test_sweep_removes_rows_that_a_backfill_left_out(spark, work_dir):
+    folder = backfilled(spark, f"{work_dir}/tables")
+    swept = repair.sweep_after_backfill(spark, folder, work_dir=f"{work_dir}/job").select("id", "name", "last_seq", "removed")
+    assert rows(swept) == [(2, "two", 10, True), (3, "three", 10, True), (6, "six again", None, True), (6, "six", None, True)]
+    store = repair._opened(spark, folder, f"{work_dir}/job")
+    assert {r["name"] for r in S.visible(store.read()).collect()} == {"one", "new", "keyless"}
+    late = spark.createDataFrame([("z", 1, 99, "UPDATE", 6, "late", 1.0, None)], "file_path string, line_no long, seq long, op string, id long, name string, price double, updated_at timestamp")
+    assert S.visible(S.apply_with_state(store.read(), late)).where("id = 6").count() == 0
+    assert repair.sweep_after_backfill(spark, folder, work_dir=f"{work_dir}/job").count() == 0
+
+
+@pytest.mark.parametrize("gap", ["rejected", "compressed"])
+def test_sweep_keeps_all_rows_after_an_incomplete_backfill(spark, work_dir, gap):
+    rejected = [line("UPSERT", 2, 100, "two", read_method="postgresql-backfill")] if gap == "rejected" else []
+    objects = ["b.jsonl", "c.jsonl.gz"] if gap == "compressed" else ["b.jsonl"]
+    folder = backfilled(spark, f"{work_dir}/tables", *rejected, objects=objects)
+    swept = repair.sweep_after_backfill(spark, folder, work_dir=f"{work_dir}/job")
+    assert rows(swept.select("id", "removed")) == [(2, False), (3, False), (6, False), (6, False)]
+    assert S.visible(repair._opened(spark, folder, f"{work_dir}/job").read()).count() == 6 + 1
+
+
+def test_no_backfill_leaves_nothing_to_sweep(spark, work_dir):
+    folder = tables(spark, f"{work_dir}/tables", {"a.jsonl": [line("INSERT", 1, 10, "one")]}, mirror=[(2, "two", 1.0)])
+    spark.createDataFrame([], "path string, modification_time timestamp, length long").write.parquet(f"{folder}/staged_objects.parquet")
+    assert repair.sweep_after_backfill(spark, folder, work_dir=f"{work_dir}/job").count() == 0

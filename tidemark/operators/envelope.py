@@ -82,14 +82,16 @@ def _paths(feed: Feed, misplaced: bool = False) -> dict[str, str]:
     return paths
 
 
-def envelope(lines: DataFrame, feed: Feed = PRODUCTS, misplaced: bool = False) -> DataFrame:
+def envelope(
+    lines: DataFrame, feed: Feed = PRODUCTS, misplaced: bool = False, texts: dict[str, str] | None = None
+) -> DataFrame:
     """Lines with their JSON parsed once: ``__is_object`` plus each envelope field and its JSON type.
 
-    Keeps every input column. Field ``f`` appears as ``__f_x`` (VARIANT: SQL NULL when
+    ``texts`` names further fields by JSON path. Keeps every input column. Field ``f`` appears as ``__f_x`` (VARIANT: SQL NULL when
     absent, a variant null for JSON null) and ``__f_t`` (its JSON type name).
     """
     parsed = J.last_name_wins(lines).withColumn(_V, J.parse_object(F.col("line")))
-    paths = _paths(feed, misplaced)
+    paths = _paths(feed, misplaced) | (texts or {})
     with_fields = parsed.select(
         *lines.columns,
         F.col(_V).isNotNull().alias("__is_object"),
@@ -124,14 +126,17 @@ def _typed(name: str, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def classify(lines: DataFrame, feed: Feed = PRODUCTS, lenient: bool = False) -> DataFrame:
+def classify(
+    lines: DataFrame, feed: Feed = PRODUCTS, lenient: bool = False, texts: dict[str, str] | None = None
+) -> DataFrame:
     """Every line with ``reject_reason`` (NULL when valid) and its typed change columns.
 
     Columns: the input columns, ``seq``, ``op``, the key, the feed's fields and ``reject_reason``.
     With ``lenient``, a change type may be written in any case of the letters A to Z, and one
-    that is missing from its place is taken from :data:`MISPLACED_TYPE`.
+    that is missing from its place is taken from :data:`MISPLACED_TYPE`. ``texts`` adds columns, each
+    the JSON string at a path such as ``$.read_method``, or NULL if there is none.
     """
-    env = envelope(lines, feed, lenient)
+    env = envelope(lines, feed, lenient, texts)
     key_x, key_t = _field(feed.key)
     ct_x, ct_t = _field("change_type")
     seq_x, seq_t = _field("seq")
@@ -150,6 +155,7 @@ def classify(lines: DataFrame, feed: Feed = PRODUCTS, lenient: bool = False) ->
         *[values[name].alias(name) for name in values],
         *[J.is_present(F.col(_x(name))).alias(f"__{name}_present") for name in values],
         J.is_present(key_x).alias("__key_present"),
+        *[J.as_string(*_field(name)).alias(name) for name in texts or ()],
     )
     bad_value = F.lit(False)
     for name in feed.field_names:
@@ -171,6 +177,7 @@ def classify(lines: DataFrame, feed: Feed = PRODUCTS, lenient: bool = False) ->
             feed.key,
             *[F.when(~is_delete, F.col(name)).alias(name) for name in feed.field_names],
             reason.alias("reject_reason"),
+            *(texts or ()),
         )
     )
 

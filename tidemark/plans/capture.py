@@ -13,6 +13,7 @@ from tidemark.plans.apply import APPLY_CHANGES_SQL, apply_changes, catch_up
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sinks import changelog
+from tidemark.sinks.archive import LineArchive
 from tidemark.sinks.snapshots import SnapshotStore
 from tidemark.sources import staging, tables
 from tidemark.streaming.apply import ApplyBatch, run_to_end
@@ -57,6 +58,12 @@ def write_change_log(
     return parsed.select(P.folder_to_day(F.col("file_path"), PRODUCTS.folder).alias("folder"), *X.EVENT_COLUMNS)
 
 
+def archive_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The staged lines of all captured tables in one columnar archive, each text once per table."""
+    archive = LineArchive(spark, f"{work_dir or scratch_dir(spark, 'archive')}/archive")
+    return archive.add(tables.change_lines(spark, tables_dir))
+
+
 def reconcile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mirror against the previous source snapshot, key by key."""
     source = X.source_as_target(spark, _table(spark, tables_dir, "products_src_prev"))
@@ -180,3 +187,18 @@ def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RECONCILE_SUMMARY_SQL = f"SELECT status, count(*) AS n_keys FROM ({RECONCILE_AFTER_APPLY_SQL}) GROUP BY status"
+
+ARCHIVE_CHANGE_LOG_SQL = r"""
+WITH staged AS (
+    SELECT *, regexp_extract(file_path, '.*/cdc-staging/([^/]*)', 1) AS source_table FROM change_lines
+    WHERE contains(file_path, '/cdc-staging/')
+), placed AS (
+    SELECT *, count(*) OVER (PARTITION BY source_table, line) AS n_copies,
+           row_number() OVER (PARTITION BY source_table, line ORDER BY file_path DESC, line_no DESC) AS rn
+    FROM staged
+)
+SELECT source_table, CAST(try_strptime(nullif(regexp_extract(file_path,
+           '.*/cdc-staging/[^/]*/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), ''), '%Y/%m/%d') AS DATE) AS day,
+       file_path, line_no, n_copies, line
+FROM placed WHERE rn = 1
+"""

@@ -9,16 +9,19 @@ so the number of files adds no jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import capture as X
+from tidemark.operators import envelope as E
 from tidemark.operators import history as H
+from tidemark.operators import latency as L
 from tidemark.operators import merge as M
 from tidemark.operators import ranking
 from tidemark.operators import stateful as S
 from tidemark.operators import versions as V
 from tidemark.plans.apply import APPLY_CHANGES_SQL
-from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parsed_changes_table
+from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, STAMPED_CHANGES_SQL, parsed_changes_table
 from tidemark.schemas import PRODUCTS, TARGET_COLUMNS
 from tidemark.session import scratch_dir
 from tidemark.sinks import fs
@@ -111,6 +114,29 @@ def table_versions(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return build_history(spark, tables_dir, work_dir or scratch_dir(spark, "versions"))[1]
 
 
+def mirror_change_feed(spark: SparkSession, tables_dir: str, since: int = 1, work_dir: str | None = None) -> DataFrame:
+    """The rows that each version after ``since`` added to and removed from the mirror, for readers that keep a copy."""
+    rows, _ = build_history(spark, tables_dir, work_dir or scratch_dir(spark, "change-feed"))
+    return H.row_changes(rows, since)
+
+
+def daily_catalogue_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per day with a change: the catalogue's size, its added, removed and repriced products and its average price.
+
+    A change counts on the UTC day of its ``source_timestamp``, however late it was staged. Changes without a
+    readable one are left out.
+    """
+    work = work_dir or scratch_dir(spark, "daily-catalogue")
+    lines = E.feed_lines(tables.change_lines(spark, tables_dir), PRODUCTS)
+    valid = L.stamped(E.classify(lines, PRODUCTS, texts=L.TIMESTAMP)).where("reject_reason IS NULL")
+    valid.select("file_path", "line_no", "seq", "op", *TARGET_COLUMNS, "day").write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    version = F.row_number().over(Window.orderBy("day")) + 1
+    days = changes.select("day").distinct().select("day", version.alias("version"))
+    before = X.source_as_target(spark, tables.read_table(spark, tables_dir, "products_src_prev"))
+    return H.daily_figures(H.rows_by_version(before, changes, days, PRODUCTS.key, batch="day"), days)
+
+
 def time_travel_read(spark: SparkSession, tables_dir: str, version: int = 2, work_dir: str | None = None) -> DataFrame:
     """The visible rows of an earlier version of the history: the mirror after the first ``version - 1`` files, applied at once."""
     changes = parsed_changes_table(spark, tables_dir, work_dir or scratch_dir(spark, "time-travel"))
@@ -204,7 +230,7 @@ SELECT * FROM state WHERE NOT (deleted AND (seq IS NULL OR seq < 227023257600000
 # Version 1 is the mirror; version k + 1 is the state after the first k files (in
 # arrival order) that hold a valid change. Its visible rows are the mirror rows no
 # applied change touched plus one row per touched key whose newest change is an upsert.
-TABLE_VERSIONS_SQL = (
+_VERSIONS_SQL = (
     "WITH "
     + CLASSIFIED_PRODUCT_LINES_SQL
     + """, files AS (
@@ -216,7 +242,12 @@ TABLE_VERSIONS_SQL = (
 ), versions AS (
     SELECT 0 AS fr, CAST(NULL AS VARCHAR) AS source_file
     UNION ALL SELECT fr, file_path FROM ranked_files
-), first_touch AS (
+)"""
+)
+
+TABLE_VERSIONS_SQL = (
+    _VERSIONS_SQL
+    + """, first_touch AS (
     SELECT id, min(fr) AS fr FROM changes GROUP BY id
 ), first_touched_rows AS (
     SELECT ft.fr, count(*) AS n FROM mirror_products m JOIN first_touch ft ON m.id = ft.id GROUP BY ft.fr
@@ -262,3 +293,46 @@ WITH {CLASSIFIED_PRODUCT_LINES_SQL}, one AS (
 )
 SELECT id, version, name, price, updated_at, seq AS from_seq, to_seq, to_seq IS NULL AS is_current FROM numbered WHERE opens
 """
+
+MIRROR_CHANGE_FEED_SQL = (
+    _VERSIONS_SQL
+    + """, winners AS (
+    SELECT ver.fr AS upto, c.*, row_number() OVER (PARTITION BY ver.fr, c.id ORDER BY c.seq DESC NULLS LAST, c.file_path DESC,
+                                                 c.line_no DESC) AS rn
+    FROM versions ver JOIN changes c ON c.fr <= ver.fr
+), held AS (
+    SELECT ver.fr AS upto, m.id, m.name, m.price, m.updated_at FROM versions ver CROSS JOIN mirror_products m
+    WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE c.id = m.id AND c.fr <= ver.fr)
+    UNION ALL
+    SELECT upto, id, name, price, updated_at FROM winners WHERE rn = 1 AND op <> 'DELETE'
+), newer AS (SELECT * FROM held WHERE upto > 0),
+older AS (SELECT upto + 1 AS upto, id, name, price, updated_at FROM held WHERE upto < (SELECT max(fr) FROM versions))
+SELECT CAST(upto + 1 AS INTEGER) AS version, 'added' AS change, id, name, price, updated_at FROM (FROM newer EXCEPT ALL FROM older)
+UNION ALL
+SELECT CAST(upto + 1 AS INTEGER), 'removed', id, name, price, updated_at FROM (FROM older EXCEPT ALL FROM newer)
+"""
+)
+
+DAILY_CATALOGUE_REPORT_SQL = f"""
+WITH {STAMPED_CHANGES_SQL}, days AS (
+    SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT day FROM stamped)
+), winners AS (
+    SELECT d.n, c.id, c.op, c.price, row_number() OVER (PARTITION BY d.n, c.id ORDER BY c.seq DESC NULLS LAST, c.file_path DESC,
+                                                        c.line_no DESC) AS rn
+    FROM days d JOIN stamped c ON c.day <= d.day
+), catalogue AS (
+    SELECT 0 AS n, id, CAST(price AS DOUBLE) AS price FROM products_src_prev
+    UNION ALL
+    SELECT d.n, p.id, CAST(p.price AS DOUBLE) FROM days d CROSS JOIN products_src_prev p
+    WHERE NOT EXISTS (SELECT 1 FROM stamped c WHERE c.id = p.id AND c.day <= d.day)
+    UNION ALL
+    SELECT n, id, price FROM winners WHERE rn = 1 AND op <> 'DELETE'
+), compared AS (
+    SELECT coalesce(a.n, b.n + 1) AS n, a.id AS new_id, b.id AS old_id, a.price AS new_price, b.price AS old_price
+    FROM catalogue a FULL JOIN catalogue b ON a.id = b.id AND a.n = b.n + 1
+)
+SELECT d.day, count(new_id) AS n_products, count(*) FILTER (old_id IS NULL) AS n_added, count(*) FILTER (new_id IS NULL) AS n_removed,
+       count(*) FILTER (new_id IS NOT NULL AND old_id IS NOT NULL AND new_price IS DISTINCT FROM old_price) AS n_repriced,
+       avg(new_price) AS avg_price
+FROM days d JOIN compared c ON c.n = d.n GROUP BY d.day
+"""

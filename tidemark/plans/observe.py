@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import capture as X
 from tidemark.operators import envelope as E
-from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, parse_change_events, parsed_changes_table
+from tidemark.operators import latency as L
+from tidemark.plans.parsing import CLASSIFIED_PRODUCT_LINES_SQL, STAMPED_CHANGES_SQL, parse_change_events, parsed_changes_table
 from tidemark.session import scratch_dir
 from tidemark.schemas import PRODUCTS, STAGING_MARKER, URI_SCHEME
 from tidemark.sources import staging, tables
@@ -44,6 +45,13 @@ def capture_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.capture_latency(lines, _objects(spark, tables_dir))
 
 
+def sync_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: how long valid source changes took to reach the mirror, and how many have not reached it yet."""
+    lines = E.feed_lines(tables.change_lines(spark, tables_dir), PRODUCTS)
+    valid = L.stamped(E.classify(lines, PRODUCTS, texts=L.TIMESTAMP)).where("reject_reason IS NULL")
+    return L.sync_latency(valid, tables.read_table(spark, tables_dir, "applied_files"))
+
+
 def late_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Valid changes staged after a newer change to the same key had landed in an earlier file."""
     changes = parsed_changes_table(spark, tables_dir, work_dir or scratch_dir(spark, "late-changes"))
@@ -87,6 +95,20 @@ WITH product_json AS (
 SELECT file_path, count(*) AS n_lines, min(lag_s) AS min_lag_s, max(lag_s) AS max_lag_s FROM lags GROUP BY file_path
 """
 
+SYNC_LATENCY_SQL = f"""
+WITH {STAMPED_CHANGES_SQL}, commits AS (
+    SELECT file_path, min(applied_at) AS applied_at FROM applied_files GROUP BY file_path
+), changes AS (
+    SELECT day, line, (epoch_us(min(applied_at)) - epoch_us(min(made))) / 1000000.0 AS lag
+    FROM stamped LEFT JOIN commits USING (file_path) GROUP BY day, line
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY lag NULLS LAST) AS place, count(lag) OVER (PARTITION BY day) AS n FROM changes
+)
+SELECT day, count(lag) AS n_committed, count(*) - count(lag) AS n_pending, min(lag) FILTER (place * 100 >= n * 50) AS median_lag_s,
+       min(lag) FILTER (place * 100 >= n * 95) AS p95_lag_s, max(lag) AS max_lag_s
+FROM placed GROUP BY day
+"""
+
 LATE_CHANGES_SQL = (
     "WITH "
     + CLASSIFIED_PRODUCT_LINES_SQL

@@ -160,6 +160,19 @@ def classified_product_lines_sql(source: str = "change_lines") -> str:
 
 CLASSIFIED_PRODUCT_LINES_SQL = classified_product_lines_sql()
 
+# The same, then ``stamped``: the valid lines that tell when the change was made, with that instant and its UTC day.
+STAMPED_CHANGES_SQL = (
+    CLASSIFIED_PRODUCT_LINES_SQL
+    + r""", stamped AS (
+    SELECT *, CAST(made AT TIME ZONE 'UTC' AS DATE) AS day FROM (
+        SELECT *, try_cast(json_extract_string(line, '$.source_timestamp') AS TIMESTAMPTZ) AS made
+        FROM classified WHERE reject_reason IS NULL AND json_type(line, '$.source_timestamp') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(line, '$.source_timestamp'),
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+    ) WHERE made IS NOT NULL
+)"""
+)
+
 PARSE_CHANGE_EVENTS_SQL = f"WITH {CLASSIFIED_PRODUCT_LINES_SQL} SELECT * FROM valid"
 
 REJECT_BAD_RECORDS_SQL = (

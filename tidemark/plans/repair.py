@@ -128,6 +128,46 @@ def explain_differences(spark: SparkSession, tables_dir: str, work_dir: str | No
     return X.explained(report.where("status <> 'equal'"), M.latest_per_key(valid, KEY), M.latest_per_key(rejected, KEY), KEY)
 
 
+def sweep_after_backfill(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, read_method: str = "postgresql-backfill"
+) -> DataFrame:
+    """Mirror rows that a backfill of the whole table did not send again, so whose deletion was lost; removes them.
+
+    A row is stale if its newest change is older than the backfill's first. ``removed`` is false for all rows if the
+    backfill is incomplete: one of its lines was rejected, or one of its folders has a compressed file, which is not read.
+    Removed rows stay as tombstones of the backfill's instant, so that late changes from before it cannot revive them.
+    """
+    work = work_dir or scratch_dir(spark, "sweep")
+    store = _opened(spark, tables_dir, work)
+    path = f"{work}/classified"
+    if store.latest_version() == 1:
+        lines = E.feed_lines(tables.change_lines(spark, tables_dir), PRODUCTS)
+        E.classify(lines, PRODUCTS, texts={"read_method": "$.read_method"}).drop("line").write.mode("overwrite").parquet(path)
+        commit_batch(store, E.valid_changes(spark.read.parquet(path), PRODUCTS), KEY, source="log")
+    backfill = spark.read.parquet(path).where(F.col("read_method") == read_method)
+    first, rejected = backfill.agg(
+        F.min(F.when(F.col("reject_reason").isNull(), F.col("seq"))), F.count("reject_reason")
+    ).first()
+    folder = F.regexp_extract("path", "^(.*)/", 1).alias("folder")
+    compressed = tables.read_table(spark, tables_dir, "staged_objects").where(F.col("path").endswith(PRODUCTS.suffix + ".gz")).select(folder)
+    complete = rejected == 0 and compressed.join(backfill.select(F.col("file_path").alias("path")).select(folder), "folder", "left_semi").isEmpty()
+
+    state = store.read()
+    older = F.col("seq").isNull() | (F.col("seq") < F.lit(first))
+    stale = F.lit(first is not None) & ~F.col("deleted") & F.col(KEY).isNotNull() & older
+    if complete and first is not None:
+        swept = {
+            "seq": F.lit(first),
+            "deleted": F.lit(True),
+            "change_file": F.coalesce("change_file", F.lit("")),
+            "change_line": F.coalesce("change_line", F.lit(0)),
+        }
+        marked = state.withColumn("stale", stale)
+        after = marked.withColumns({c: F.when(F.col("stale"), v).otherwise(F.col(c)) for c, v in swept.items()})
+        store.commit(after.drop("stale"), source="sweep", count_where="NOT deleted")
+    return state.where(stale).select(*TARGET_COLUMNS, F.col("seq").alias("last_seq"), F.lit(complete).alias("removed"))
+
+
 def replay_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Recover quarantined changes whose type is only misspelled in case or misplaced, and apply them as one new version.
 
@@ -198,3 +238,24 @@ SELECT id, status, CASE WHEN newer THEN 'rejected' WHEN NOT touched THEN 'untouc
        CASE WHEN newer THEN reject_reason END AS reject_reason
 FROM joined
 """
+
+SWEEP_AFTER_BACKFILL_SQL = f"""
+WITH {CLASSIFIED_PRODUCT_LINES_SQL}, backfill AS (
+    SELECT *, regexp_extract(file_path, '^(.*)/', 1) AS folder FROM classified
+    WHERE reject_reason IS DISTINCT FROM 'malformed_json'
+      AND json_extract_string(CASE WHEN json_valid(line) THEN line END, '$.read_method') = 'postgresql-backfill'
+), facts AS (
+    SELECT min(seq) FILTER (reject_reason IS NULL) AS b, count(reject_reason) = 0 AND NOT EXISTS (
+        SELECT 1 FROM staged_objects o WHERE suffix(o.path, '.jsonl.gz')
+          AND regexp_extract(o.path, '^(.*)/', 1) IN (SELECT folder FROM backfill)) AS complete
+    FROM backfill
+), winners AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST, file_path DESC, line_no DESC) AS rn
+                   FROM valid) WHERE rn = 1
+), target AS (
+    SELECT id, name, price, updated_at, CAST(NULL AS BIGINT) AS last_seq FROM mirror_products
+    WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM winners)
+    UNION ALL SELECT id, name, price, updated_at, seq FROM winners WHERE op <> 'DELETE'
+)
+SELECT target.*, complete AS removed FROM target, facts WHERE b IS NOT NULL AND (last_seq IS NULL OR last_seq < b)
+"""
