@@ -1,8 +1,10 @@
-"""The archive of change lines (all lines are made up for these tests)."""
+"""The archive of change lines, and files restored from lines (all lines are made up for these tests)."""
 
 import datetime as dt
 
 from tidemark.sinks.archive import LineArchive
+from tidemark.sinks.changelog import restore_files
+from tidemark.sources import staging
 
 A = "gs://lake/cdc-staging/public_products/2031/05/06/a.jsonl"
 B = "gs://lake/cdc-staging/public_products/2031/05/07/b.jsonl"
@@ -49,3 +51,20 @@ def test_unfinished_run_does_not_count(spark, work_dir):
     assert archive.latest() == 1
     assert archived(archive.add(lines)) == ARCHIVED
     assert archive.latest() == 3
+
+
+def test_restored_files_stream_under_their_first_paths(spark, work_dir):
+    """Odd names, empty lines and many lines to a file survive; files that arrive later are read by the next run."""
+    odd = "gs://lake/cdc-staging/a b+c%20=é/2031/05/06/x:y+z.jsonl"
+    first = [(odd, n, f"line {n}" if n % 3 else "") for n in range(1, 2001)] + [("gs://lake/x.jsonl.gz", 1, "skipped")]
+    later = [(A, 1, "later"), (B, 1, " and another\t")]
+
+    def run():
+        stream = staging.restored_file_stream(spark, f"{work_dir}/staged", max_files_per_trigger=1)
+        writer = stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True)
+        writer.foreachBatch(lambda batch, _: staging.number_lines(batch).write.mode("append").parquet(f"{work_dir}/read")).start().awaitTermination()
+
+    for lines in ([], first, later):
+        restore_files(spark.createDataFrame(lines, "file_path string, line_no long, line string").orderBy("line"), f"{work_dir}/staged")
+        run()
+    assert sorted(map(tuple, spark.read.parquet(f"{work_dir}/read").collect())) == sorted(first[:-1] + later)

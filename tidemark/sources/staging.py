@@ -122,6 +122,23 @@ def change_file_stream(
     return _lines(reader, root, suffix)
 
 
+def restored_file_stream(
+    spark: SparkSession,
+    root: str,
+    suffix: str = CHANGE_SUFFIX,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """:func:`change_file_stream` for files that :func:`tidemark.sinks.changelog.restore_files` wrote, under their first paths."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = _lines(reader, f"{root}/folder=*/name=*{suffix}", ".txt")
+    folder, name = (
+        F.url_decode(F.replace(F.regexp_extract("file_path", f"/{part}=([^/]*)/", 1), F.lit("+"), F.lit("%2B"))) for part in ("folder", "name")
+    )
+    return lines.withColumn("file_path", F.concat(folder, F.lit("/"), name))
+
+
 def rebase_paths(lines: DataFrame, local_root: str, uri_root: str) -> DataFrame:
     """Rewrite ``file_path`` from a copy of a bucket (``local_root``) to the bucket's URIs.
 
