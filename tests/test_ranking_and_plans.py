@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import capture as X
 from tidemark.operators import envelope as E
 from tidemark.operators import ranking
-from tidemark.plans import apply, catalog, parsing
+from tidemark.plans import apply, catalog, parsing, reports
 from tidemark.sources import tables
 
 
@@ -83,3 +83,12 @@ def test_catalog_set_up_keeps_the_rows_of_an_existing_mirror(spark, data_root):
         set_up(spark, tables_dir).collect()
         named = spark.table(f"{catalog.CATALOG}.{catalog.NAMESPACE}.{catalog.TABLE}")
         assert named.count() == mirror.count() and named.exceptAll(mirror).isEmpty()
+
+
+def test_payload_fields_are_counted_without_sorting_them(spark, data_root):
+    plan = _plan(reports.schema_drift(spark, f"{data_root}/sf0.001"))
+    # The part that reads the lines stands below the plan's last exchange of counts.
+    counting = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "Generate explode" in counting
+    assert "HashAggregate" in counting
+    assert "Sort" not in counting

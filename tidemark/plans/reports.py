@@ -62,9 +62,11 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = F.lit(False)
     for feed in (PRODUCTS, CATEGORIES):
         taken = taken | ((F.col("source_table") == feed.folder.strip("/")) & F.col("field").isin(feed.target_columns))
+    # Counts per file come first: they are kept in a hash table, while the smallest of many texts is found by sorting all rows.
+    per_file = typed.groupBy("source_table", "file_path", "field", "json_type").agg(F.count("*").alias("n"))
     return (
-        typed.groupBy("source_table", "field", "json_type")
-        .agg(F.count("*").alias("n_lines"), F.min("file_path").alias("first_file"))
+        per_file.groupBy("source_table", "field", "json_type")
+        .agg(F.sum("n").alias("n_lines"), F.min("file_path").alias("first_file"))
         .withColumn("in_target", taken)
     )
 
